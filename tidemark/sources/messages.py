@@ -27,14 +27,29 @@ def read_messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_messages(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream of envelopes from landed Parquet files (offline stand-in for a topic)."""
+    """Stream of envelopes from landed Parquet (offline stand-in for a topic).
+
+    A table stored as one file is streamed from its folder with a file-name filter, since a
+    file stream source watches folders.
+    """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
 def read_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
