@@ -23,12 +23,31 @@ def _quoted_member(text: Column, name: str) -> Column:
     return text.rlike(r'"' + name + r'"\s*:\s*"')
 
 
+# A JSON number token (or the non-standard NaN / Infinity tokens) as the member's value.
+_NUMBER_TOKEN = r"(-?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|Infinity))\s*[,}]"
+# How the JSON reader renders a non-integer number read into a text field.
+_RENDERED_FLOAT = r'[.Ee]|^"?-?(NaN|Infinity)"?$'
+
+
+def _literal_number(text: Column, name: str, value: Column) -> Column:
+    """The literal token text of a number read into a text field.
+
+    The reader keeps integers as written but renders other numbers through a double
+    (``1e3`` -> ``1000.0``, ``553.830`` -> ``553.83``, ``NaN`` -> ``"NaN"``). For those values
+    the token is taken from the payload itself; a quoted value never matches the token
+    pattern, so strings stay exactly as sent.
+    """
+    token = F.regexp_extract(text, r'"' + name + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
+    return F.when(value.rlike(_RENDERED_FLOAT), F.coalesce(F.nullif(token, F.lit("")), value)).otherwise(value)
+
+
 def parse_payload(text: Column, schema: T.StructType) -> list[Column]:
     """Columns for each field of ``schema`` parsed from the JSON ``text``.
 
-    JSON readers treat the quoted words "NaN" and "Infinity" as numbers. A quoted value in a
-    number field is a wrong kind of value, so those rare cases are reset to NULL; the text
-    check only runs for the non-finite values.
+    Text fields hold a string's content, or a number's literal text. JSON readers treat the
+    quoted words "NaN" and "Infinity" as numbers; a quoted value in a number field is a wrong
+    kind of value, so those rare cases are reset to NULL (the text check only runs for
+    non-finite values).
     """
     parsed = F.from_json(text, schema)
     columns = []
@@ -37,5 +56,12 @@ def parse_payload(text: Column, schema: T.StructType) -> list[Column]:
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
             value = F.when(non_finite & _quoted_member(text, field.name), F.lit(None)).otherwise(value)
+        elif isinstance(field.dataType, T.StringType):
+            value = _literal_number(text, field.name, value)
         columns.append(value.cast(field.dataType).alias(field.name))
     return columns
+
+
+def is_json_object(text: Column) -> Column:
+    """TRUE when ``text`` is one JSON object (NaN / Infinity tokens allowed)."""
+    return F.from_json(text, "map<string,string>").isNotNull()

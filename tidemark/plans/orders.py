@@ -21,7 +21,7 @@ from tidemark.operators.orders import (
 )
 from tidemark.operators.profiles import order_id_duplicate_profile as _duplicate_profile
 from tidemark.operators.profiles import master_key_profile as _master_key_profile
-from tidemark.functions.payload import as_text
+from tidemark.functions.payload import as_text, is_json_object
 from tidemark.schemas import COORDINATES, ORDER_FIELDS
 from tidemark.session import configure
 from tidemark.sources.messages import ORDER_MESSAGES, read_messages, read_product_master
@@ -239,7 +239,7 @@ def order_message_publish_rows(spark: SparkSession, tables_dir: str) -> DataFram
     from tidemark.sinks.messages import to_order_messages
 
     parsed = parsed_orders(spark, tables_dir)
-    objects = parsed.where(F.json_object_keys("raw_value").isNotNull())
+    objects = parsed.where(is_json_object(F.col("raw_value")))
     return to_order_messages(distinct_messages(objects.select(*COORDINATES, *ORDER_FIELDS)))
 
 

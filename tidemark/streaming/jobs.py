@@ -21,7 +21,7 @@ from tidemark.operators.orders import coerce_orders, parse_orders, reference_val
 from tidemark.operators.ordering import number_rows
 from tidemark.plans.orders import REJECTED_COLUMNS, ROUTED_COLUMNS
 from tidemark.schemas import BRONZE, COORDINATES
-from tidemark.session import configure, new_workspace
+from tidemark.session import configure, ensure_checkpoint_dir, new_workspace
 from tidemark.sources.layers import read_layer, stream_layer
 from tidemark.sources.messages import (
     EVENT_MESSAGES,
@@ -42,6 +42,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, name: str):
         configure(spark)
+        ensure_checkpoint_dir(spark)
         self.spark = spark
         self.root = new_workspace(spark, name)
         self.suffix = self.root.rsplit("-", 1)[-1]

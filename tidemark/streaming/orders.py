@@ -209,3 +209,35 @@ __all__ = [
     "route_orders",
     "upsert_current_state",
 ]
+
+
+def land_typed_orders(spark: SparkSession, messages: DataFrame, path: str, checkpoint: str,
+                      with_channel: bool, trigger: str | None = DRAIN):
+    """Land order payload fields (as text) with coordinates into a typed raw layer.
+
+    Restarting from the same checkpoint with ``with_channel=True`` widens the layer
+    additively: new files carry ``channel``; files written before read it as NULL when the
+    layer is read with the widened schema (``read_typed_orders``).
+    """
+    from tidemark.schemas import ORDER_PAYLOAD, ORDER_PAYLOAD_WITH_CHANNEL
+    from tidemark.functions.payload import as_text, parse_payload
+
+    schema = ORDER_PAYLOAD_WITH_CHANNEL if with_channel else ORDER_PAYLOAD
+    rows = messages.select(*COORDINATES, *parse_payload(as_text("value"), schema))
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    return run(writer, checkpoint, trigger, path=path)
+
+
+def read_typed_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The typed raw layer under its widest schema; columns missing from old files are NULL."""
+    from tidemark.schemas import ORDER_PAYLOAD_WITH_CHANNEL
+
+    schema = T.StructType(
+        [
+            T.StructField("topic", T.StringType()),
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            *ORDER_PAYLOAD_WITH_CHANNEL.fields,
+        ]
+    )
+    return spark.read.schema(schema).parquet(path)
