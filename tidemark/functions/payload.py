@@ -8,7 +8,7 @@ NULL in every field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ def _quoted_member(text: Column, name: str) -> Column:
 # A JSON number token (or the non-standard NaN / Infinity tokens) as the member's value.
 _NUMBER_TOKEN = r"(-?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|Infinity))\s*[,}]"
 # How the JSON reader renders a non-integer number read into a text field.
-_RENDERED_FLOAT = r'[.Ee]|^"?-?(NaN|Infinity)"?$'
+_RENDERED_FLOAT = r'^"?-?(NaN|Infinity)"?$|^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$'
 
 
 def _literal_number(text: Column, name: str, value: Column) -> Column:
@@ -41,7 +41,7 @@ def _literal_number(text: Column, name: str, value: Column) -> Column:
     return F.when(value.rlike(_RENDERED_FLOAT), F.coalesce(F.nullif(token, F.lit("")), value)).otherwise(value)
 
 
-def parse_payload(text: Column, schema: T.StructType) -> list[Column]:
+def parse_payload(text: Column, schema: T.StructType, parsed: Column | None = None) -> list[Column]:
     """Columns for each field of ``schema`` parsed from the JSON ``text``.
 
     Text fields hold a string's content, or a number's literal text. JSON readers treat the
@@ -49,7 +49,8 @@ def parse_payload(text: Column, schema: T.StructType) -> list[Column]:
     kind of value, so those rare cases are reset to NULL (the text check only runs for
     non-finite values).
     """
-    parsed = F.from_json(text, schema)
+    if parsed is None:
+        parsed = F.from_json(text, schema)
     columns = []
     for field in schema.fields:
         value = parsed.getField(field.name)
@@ -62,6 +63,22 @@ def parse_payload(text: Column, schema: T.StructType) -> list[Column]:
     return columns
 
 
+PARSED = "_parsed"
+
+
+def with_payload(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    """Add the fields of ``schema`` parsed from column ``text``.
+
+    The JSON is parsed once per row into a struct column and the fields are read from it.
+    The parse is produced by a one-row ``explode``: filters on the parsed fields then stay
+    above it instead of being pushed below (which would copy the parse into the filter,
+    once per field, and run it where the scan runs).
+    """
+    staged = df.select("*", F.explode(F.array(F.from_json(F.col(text), schema))).alias(PARSED))
+    fields = parse_payload(F.col(text), schema, F.col(PARSED))
+    return staged.select(*[F.col(c) for c in df.columns], *fields)
+
+
 def is_json_object(text: Column) -> Column:
     """TRUE when ``text`` is one JSON object (NaN / Infinity tokens allowed)."""
     return F.from_json(text, "map<string,string>").isNotNull()

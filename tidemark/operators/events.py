@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.convert import finite, iso_instant, utc_date
-from tidemark.functions.payload import as_text, parse_payload
+from tidemark.functions.payload import as_text, with_payload
 from tidemark.functions.rules import Rule, all_pass, failed_rules
 from tidemark.schemas import COORDINATES, EVENT_PAYLOAD, SILVER_EVENT_COLUMNS
 
@@ -18,7 +18,7 @@ LATENESS = "2 minutes"
 
 def parse_events(df: DataFrame, text: str = "raw_event") -> DataFrame:
     """Add the seven typed payload fields parsed from ``text`` (bronze or decoded envelope)."""
-    return df.select("*", *parse_payload(F.col(text), EVENT_PAYLOAD))
+    return with_payload(df, text, EVENT_PAYLOAD)
 
 
 def events_from_messages(df: DataFrame) -> DataFrame:

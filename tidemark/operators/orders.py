@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.convert import finite, strict_double, strict_int
-from tidemark.functions.payload import parse_payload
+from tidemark.functions.payload import with_payload
 from tidemark.functions.rules import Rule, all_pass, failed_rules
 from tidemark.schemas import ORDER_FIELDS, ORDER_PAYLOAD
 
@@ -20,7 +20,7 @@ PRODUCT_FORMAT = r"^P[0-9]{3}\z"
 
 def parse_orders(df: DataFrame, text: str = "value") -> DataFrame:
     """Add the six order fields, each as text exactly as sent (numbers as their literal text)."""
-    return df.select("*", *parse_payload(F.col(text), ORDER_PAYLOAD))
+    return with_payload(df, text, ORDER_PAYLOAD)
 
 
 def coerce_orders(df: DataFrame, in_place: bool = True) -> DataFrame:

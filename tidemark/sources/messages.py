@@ -22,9 +22,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Payload parsing is the CPU-heavy step; a table stored as one file with one row group
+    would otherwise be parsed by a single task. Large inputs already scan in many splits and
+    are left as they are (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch scan of an envelope table under its fixed schema."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, name)))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
