@@ -49,11 +49,13 @@ def product_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
-def user_metrics(silver: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def user_metrics(silver: DataFrame, relative_sd: float = 0.03) -> DataFrame:
     """Per user: events, estimated distinct sessions (HyperLogLog++) and spend over all types.
 
     The estimate keeps a fixed-size sketch per user, so it also runs as a streaming
-    aggregate where exact distinct counts are not available.
+    aggregate where exact distinct counts are not available. At a relative error of 0.03 the
+    sketch holds 2^11 registers (about 1.6 KB of state per user); small counts are counted
+    almost exactly by linear counting.
     """
     return silver.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_events"),
