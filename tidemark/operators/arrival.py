@@ -1,58 +1,32 @@
 """Arrival-order analysis: the event-time frontier each message meets when it arrives.
 
 The frontier of a message is the largest event time among messages that arrived strictly
-before it (arrival order: broker time, partition, offset). This is a running maximum over
-the whole stream. It is computed without a global sort in one task:
-
-1. Messages are cut into fixed broker-time buckets.
-2. Per bucket, the largest event time; a running maximum over the (small) bucket table
-   gives, for each bucket, the frontier left by all earlier buckets.
-3. Inside each bucket, a window ordered by arrival gives the running maximum of the rows
-   before the message.
-
-The frontier is the larger of the two. The bucket table grows with the time span covered,
-not with the number of messages; it is broadcast only after a bounded size check.
+before it (arrival order: broker time, partition, offset, topic - unique per message). It is
+a running maximum over the whole stream, computed with ``ordering.running_max_before``:
+range partitioning on the arrival order, a running maximum inside each partition and the
+maximum carried in from earlier partitions. No task ever holds more than one range split,
+however bursty arrivals are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from tidemark.operators.lookup import bounded_broadcast
+from tidemark.operators.ordering import running_max_before
 
-BUCKET_SECONDS = 10
+ARRIVAL_ORDER = ["timestamp", "partition", "offset", "topic"]
 
 
-def with_frontier(messages: DataFrame, time_column: str = "event_time",
-                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def with_frontier(messages: DataFrame, time_column: str = "event_time") -> DataFrame:
     """Add ``frontier``: the largest ``time_column`` among messages that arrived earlier."""
-    bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    keyed = messages.withColumn("_bucket", bucket)
-    per_bucket = keyed.groupBy("_bucket").agg(F.max(time_column).alias("_bucket_max"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = bounded_broadcast(
-        per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carried"))
-    )
-    before = (
-        Window.partitionBy("_bucket")
-        .orderBy("timestamp", "partition", "offset", "topic")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inside = keyed.withColumn("_inside", F.max(time_column).over(before))
-    return (
-        inside.join(carried, "_bucket")
-        .withColumn("frontier", F.greatest("_carried", "_inside"))
-        .drop("_bucket", "_carried", "_inside")
-    )
+    return running_max_before(messages, [F.col(c).asc() for c in ARRIVAL_ORDER], time_column, "frontier")
 
 
-def late_messages(messages: DataFrame, delay_seconds: int = 120,
-                  time_column: str = "event_time", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def late_messages(messages: DataFrame, delay_seconds: int = 120, time_column: str = "event_time") -> DataFrame:
     """Messages whose event time is at least ``delay_seconds`` behind their frontier,
     with ``lateness_seconds`` (frontier minus event time, with fraction)."""
-    framed = with_frontier(messages, time_column, bucket_seconds)
+    framed = with_frontier(messages, time_column)
     lateness = (F.unix_micros("frontier") - F.unix_micros(time_column)) / F.lit(1_000_000.0)
     return framed.withColumn("lateness_seconds", lateness).where(
         F.col("lateness_seconds") >= F.lit(float(delay_seconds))
