@@ -131,3 +131,56 @@ SELECT CAST(row_number() OVER (ORDER BY events DESC, user_id) AS INTEGER) AS ran
        CAST(events AS BIGINT) AS events, events / (SELECT count(*) FROM silver) AS share
 FROM per_user ORDER BY events DESC, user_id LIMIT 100
 """
+
+SESSION_SUMMARY = "WITH " + PARSED_EVENTS + r"""
+SELECT user_id, session_id, CAST(count(*) AS BIGINT) AS events,
+       min(event_time) AS first_event, max(event_time) AS last_event,
+       (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1000000.0 AS duration_seconds,
+       CAST(count(*) FILTER (WHERE event_type = 'add_to_cart') AS BIGINT) AS carts,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(round(coalesce(sum(CAST(amount AS DECIMAL(38, 6))) FILTER (WHERE event_type = 'purchase'), 0), 2)
+            AS DOUBLE) AS purchase_amount
+FROM silver WHERE session_id IS NOT NULL GROUP BY user_id, session_id
+"""
+
+PRODUCT_CONVERSION_FUNNEL = "WITH " + PARSED_EVENTS + r""",
+funnel AS (
+  SELECT product_id,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'view') AS viewers,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'add_to_cart') AS carters,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers
+  FROM silver WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT product_id, CAST(viewers AS BIGINT) AS viewers, CAST(carters AS BIGINT) AS carters,
+       CAST(buyers AS BIGINT) AS buyers,
+       CASE WHEN viewers > 0 THEN carters / viewers END AS view_to_cart,
+       CASE WHEN carters > 0 THEN buyers / carters END AS cart_to_purchase
+FROM funnel
+"""
+
+DAILY_TOP_PRODUCTS = "WITH " + PARSED_EVENTS + r""",
+per_product AS (
+  SELECT event_date, product_id, sum(CAST(amount AS DECIMAL(38, 6))) AS exact, count(*) AS purchases
+  FROM silver WHERE event_type = 'purchase' AND product_id IS NOT NULL GROUP BY event_date, product_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY exact DESC, product_id) AS rank
+  FROM per_product)
+SELECT event_date, CAST(rank AS INTEGER) AS rank, product_id, CAST(round(exact, 2) AS DOUBLE) AS revenue,
+       CAST(purchases AS BIGINT) AS purchases
+FROM ranked WHERE rank <= 10
+"""
+
+EVENT_RULE_FAILURE_SUMMARY = "WITH " + PARSED_EVENTS + r""",
+rejected AS (
+  SELECT DISTINCT topic, "partition", "offset", event_date,
+    list_filter([
+      CASE WHEN event_id IS NULL THEN 'event_id_present' END,
+      CASE WHEN user_id IS NULL THEN 'user_id_present' END,
+      CASE WHEN NOT coalesce(amount >= 0 AND NOT isnan(amount) AND NOT isinf(amount), false)
+           THEN 'amount_non_negative' END,
+      CASE WHEN NOT coalesce(event_type IN ('view', 'add_to_cart', 'purchase'), false)
+           THEN 'event_type_allowed' END,
+      CASE WHEN event_ts IS NULL THEN 'event_time_valid' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM checked WHERE NOT is_valid)
+SELECT event_date, rule, CAST(count(*) AS BIGINT) AS rejected
+FROM (SELECT event_date, unnest(failed_rules) AS rule FROM rejected) GROUP BY event_date, rule
+"""
