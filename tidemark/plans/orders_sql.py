@@ -8,3 +8,80 @@ SELECT product_id, CAST(count(*) AS BIGINT) AS "rows",
 FROM product_master GROUP BY product_id
 HAVING count(*) > 1 OR NOT regexp_full_match(product_id, 'P[0-9]{3}')
 """
+
+# Order payloads as text fields, converted without failing, with the routing rules.
+ROUTED_ORDERS = r"""
+m AS (
+  SELECT topic, "partition", "offset", "timestamp", decode(value) AS raw_value FROM order_messages),
+o AS (
+  SELECT *, CASE WHEN json_valid(raw_value) AND json_type(raw_value) = 'OBJECT' THEN raw_value END AS j FROM m),
+t AS (
+  SELECT topic, "partition", "offset", "timestamp",
+    CASE WHEN json_type(j, '$.order_id') = 'VARCHAR' THEN j->>'$.order_id'
+         WHEN json_type(j, '$.order_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.order_id')::VARCHAR END AS order_id,
+    CASE WHEN json_type(j, '$.cust_id') = 'VARCHAR' THEN j->>'$.cust_id'
+         WHEN json_type(j, '$.cust_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.cust_id')::VARCHAR END AS cust_id,
+    CASE WHEN json_type(j, '$.region') = 'VARCHAR' THEN j->>'$.region'
+         WHEN json_type(j, '$.region') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.region')::VARCHAR END AS region,
+    CASE WHEN json_type(j, '$.product_id') = 'VARCHAR' THEN j->>'$.product_id'
+         WHEN json_type(j, '$.product_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.product_id')::VARCHAR END AS product_id,
+    CASE WHEN json_type(j, '$.quantity') = 'VARCHAR' THEN j->>'$.quantity'
+         WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.quantity')::VARCHAR END AS quantity,
+    CASE WHEN json_type(j, '$.amount') = 'VARCHAR' THEN j->>'$.amount'
+         WHEN json_type(j, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.amount')::VARCHAR END AS amount
+  FROM o),
+c AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(order_id, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(order_id) AS INTEGER) END AS order_num,
+    CASE WHEN regexp_full_match(cust_id, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(cust_id) AS INTEGER) END AS customer_id,
+    CASE WHEN regexp_full_match(quantity, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(quantity) AS INTEGER) END AS quantity_num,
+    CASE WHEN regexp_full_match(amount, ' *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *')
+         THEN TRY_CAST(trim(amount) AS DOUBLE) END AS amount_num,
+    EXISTS (SELECT 1 FROM product_master pm WHERE pm.product_id = t.product_id) AS product_known
+  FROM t),
+routed AS (
+  SELECT *, coalesce(order_num IS NOT NULL AND customer_id IS NOT NULL
+                     AND region IN ('US', 'UK', 'IN', 'AU', 'CA')
+                     AND regexp_full_match(product_id, 'P[0-9]{3}') AND product_known
+                     AND quantity_num > 0 AND amount_num > 0 AND NOT isnan(amount_num)
+                     AND NOT isinf(amount_num), false) AS is_valid
+  FROM c),
+valid AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_num ORDER BY "timestamp", "partition", "offset") AS arrival
+    FROM routed WHERE is_valid) WHERE arrival = 1)
+"""
+
+ORDER_ROUTING_VALID = "WITH " + ROUTED_ORDERS + r"""
+SELECT order_num AS order_id, customer_id, region, product_id, quantity_num AS quantity, amount_num AS amount,
+       topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
+FROM valid
+"""
+
+ORDER_ROW_ACCOUNTING = "WITH " + ROUTED_ORDERS + r""",
+msgs AS (SELECT DISTINCT topic, "partition", "offset", is_valid FROM routed),
+counts AS (
+  SELECT (SELECT count(*) FROM order_messages) AS input_rows, count(*) AS distinct_messages,
+         count(*) FILTER (WHERE is_valid) AS passing_messages, (SELECT count(*) FROM valid) AS valid_orders,
+         count(*) FILTER (WHERE NOT is_valid) AS rejected
+  FROM msgs)
+SELECT CAST(input_rows AS BIGINT) AS input_rows, CAST(distinct_messages AS BIGINT) AS distinct_messages,
+       CAST(passing_messages AS BIGINT) AS passing_messages, CAST(valid_orders AS BIGINT) AS valid_orders,
+       CAST(passing_messages - valid_orders AS BIGINT) AS duplicates, CAST(rejected AS BIGINT) AS rejected
+FROM counts
+"""
+
+REGION_ORDER_REVENUE = "WITH " + ROUTED_ORDERS + r"""
+SELECT region, CAST(timezone('UTC', "timestamp") AS DATE) AS order_date, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(quantity_num) AS BIGINT) AS units,
+       CAST(round(sum(CAST(amount_num AS DECIMAL(38, 6))), 2) AS DOUBLE) AS revenue
+FROM valid GROUP BY region, order_date
+"""
+
+CUSTOMER_ORDER_SUMMARY = "WITH " + ROUTED_ORDERS + r"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(quantity_num) AS BIGINT) AS units,
+       CAST(round(sum(CAST(amount_num AS DECIMAL(38, 6))), 2) AS DOUBLE) AS revenue,
+       timezone('UTC', min("timestamp")) AS first_order, timezone('UTC', max("timestamp")) AS last_order,
+       CAST(count(DISTINCT region) AS BIGINT) AS regions
+FROM valid GROUP BY customer_id
+"""
