@@ -74,13 +74,13 @@ def test_duplicates_and_reused_ids(spark, tmp_path):
     assert [(r.event_id, r.times, r.messages) for r in reused] == [("dup", 2, 3)]
 
 
-def test_reference_filters_partition_the_rows(spark, tmp_path):
+def test_legacy_filters_partition_the_rows(spark, tmp_path):
     payloads = [event("a"), event("b", amount=None), event("c", event_type=None), event(None),
                 event("d", event_type="VIEW"), event("e", amount=-5, event_type=None),
                 '{"event_id":"n","user_id":1,"event_type":"view","amount":NaN}', "junk"]
     path = _tables(spark, tmp_path, payloads)
-    valid = {r.offset for r in clickstream.reference_valid_events(spark, path).collect()}
-    invalid = {r.offset for r in clickstream.reference_invalid_events(spark, path).collect()}
+    valid = {r.offset for r in clickstream.legacy_valid_events(spark, path).collect()}
+    invalid = {r.offset for r in clickstream.legacy_invalid_events(spark, path).collect()}
     neither = {r.offset for r in clickstream.unrouted_events(spark, path).collect()}
     assert valid == {0, 6}
     assert invalid == {3, 4, 5, 7}

@@ -21,10 +21,10 @@ def test_event_accounting_law(spark, folder):
     assert clickstream.silver_events(spark, folder).count() == acc.silver_rows
 
 
-def test_reference_filters_cover_input(spark, folder):
+def test_legacy_filters_cover_input(spark, folder):
     total = clickstream.event_payload_parse(spark, folder).count()
     parts = sum(q(spark, folder).count() for q in (
-        clickstream.reference_valid_events, clickstream.reference_invalid_events, clickstream.unrouted_events))
+        clickstream.legacy_valid_events, clickstream.legacy_invalid_events, clickstream.unrouted_events))
     assert parts == total
 
 

@@ -58,7 +58,7 @@ def test_routing_rules(spark, tmp_path):
     assert acc.distinct_messages == acc.valid_orders + acc.duplicates + acc.rejected
 
 
-def test_reference_tables(spark, tmp_path):
+def test_legacy_tables(spark, tmp_path):
     names = list(CASES)
     path = _tables(spark, tmp_path, list(CASES.values()))
     keys = orders.product_keys(spark, path)
@@ -79,8 +79,8 @@ def test_reference_tables(spark, tmp_path):
 def test_known_and_unknown_cover_every_message(spark, tmp_path):
     path = _tables(spark, tmp_path, list(CASES.values()))
     known = orders.known_product_orders(spark, path).count()
-    reference_valid = orders.reference_valid_orders(spark, path).count()
-    assert known <= reference_valid
+    legacy_valid = orders.legacy_valid_orders(spark, path).count()
+    assert known <= legacy_valid
     unknown = {r.offset for r in orders.unknown_product_orders(spark, path).collect()}
     names = list(CASES)
     assert {"null_product", "empty_product", "unknown", "junk"} <= {names[o] for o in unknown}

@@ -1,4 +1,4 @@
-"""Clickstream transforms: payload parse, event time, validation rules and the reference filters."""
+"""Clickstream transforms: payload parse, event time, validation rules and the legacy filters."""
 
 from __future__ import annotations
 
@@ -56,8 +56,8 @@ def silver_columns(df: DataFrame, instant: str = "event_ts") -> DataFrame:
     return renamed.select(*SILVER_EVENT_COLUMNS)
 
 
-# The reference filters, kept exact with SQL three-valued logic: a NULL test drops the row.
-def reference_valid_condition():
+# The legacy filters, kept exact with SQL three-valued logic: a NULL test drops the row.
+def legacy_valid_condition():
     return (
         F.col("event_id").isNotNull()
         & F.col("user_id").isNotNull()
@@ -66,7 +66,7 @@ def reference_valid_condition():
     )
 
 
-def reference_invalid_condition():
+def legacy_invalid_condition():
     return (
         F.col("event_id").isNull()
         | F.col("user_id").isNull()
@@ -75,18 +75,18 @@ def reference_invalid_condition():
     )
 
 
-def reference_valid_events(df: DataFrame) -> DataFrame:
-    """Rows the reference keeps as valid (NaN counts as the largest number, so it passes)."""
-    return df.filter(reference_valid_condition())
+def legacy_valid_events(df: DataFrame) -> DataFrame:
+    """Rows the legacy valid filter keeps (NaN counts as the largest number, so it passes)."""
+    return df.filter(legacy_valid_condition())
 
 
-def reference_invalid_events(df: DataFrame) -> DataFrame:
-    """Rows the reference keeps as invalid; not the complement of the valid filter."""
-    return df.filter(reference_invalid_condition())
+def legacy_invalid_events(df: DataFrame) -> DataFrame:
+    """Rows the legacy invalid filter keeps; not the complement of the valid filter."""
+    return df.filter(legacy_invalid_condition())
 
 
 def unrouted_events(df: DataFrame) -> DataFrame:
-    """Rows neither reference filter keeps (NULL amount or NULL type on an otherwise good row)."""
-    valid = F.coalesce(reference_valid_condition(), F.lit(False))
-    invalid = F.coalesce(reference_invalid_condition(), F.lit(False))
+    """Rows neither legacy filter keeps (NULL amount or NULL type on an otherwise good row)."""
+    valid = F.coalesce(legacy_valid_condition(), F.lit(False))
+    invalid = F.coalesce(legacy_invalid_condition(), F.lit(False))
     return df.filter(~valid & ~invalid)

@@ -1,4 +1,4 @@
-"""Order transforms: text payload parse, conversions, reference filters and routing rules."""
+"""Order transforms: text payload parse, conversions, legacy filters and routing rules."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from tidemark.schemas import ORDER_FIELDS, ORDER_PAYLOAD
 
 # Regions accepted by validation, compared exactly.
 REGIONS = ["US", "UK", "IN", "AU", "CA"]
-# The reference product pattern ^P\d{3}$ also accepts one trailing line feed.
-REFERENCE_PRODUCT = r"^P[0-9]{3}\n?\z"
+# The legacy product pattern ^P\d{3}$ also accepts one trailing line feed.
+LEGACY_PRODUCT = r"^P[0-9]{3}\n?\z"
 # Routing accepts P and exactly three ASCII digits, nothing after.
 PRODUCT_FORMAT = r"^P[0-9]{3}\z"
 
@@ -41,8 +41,8 @@ def coerce_orders(df: DataFrame, in_place: bool = True) -> DataFrame:
     return df.withColumns({"amount_num": strict_double("amount"), "quantity_num": strict_int("quantity")})
 
 
-def reference_valid_condition() -> Column:
-    """The reference valid-order filter over converted ``amount`` / ``quantity`` and raw texts.
+def legacy_valid_condition() -> Column:
+    """The legacy valid-order filter over converted ``amount`` / ``quantity`` and raw texts.
 
     Expects the text fields plus ``amount_num`` and ``quantity_num``. NaN passes ``> 0``.
     """
@@ -55,13 +55,13 @@ def reference_valid_condition() -> Column:
         & (F.col("product_id") != "")
         & (F.col("amount_num") > 0)
         & (F.col("quantity_num") > 0)
-        & F.col("product_id").rlike(REFERENCE_PRODUCT)
+        & F.col("product_id").rlike(LEGACY_PRODUCT)
         & F.col("region").isin(REGIONS)
     )
 
 
 def suspect_condition() -> Column:
-    """The reference suspect-order filter: any one broken rule qualifies (a NULL region
+    """The legacy suspect-order filter: any one broken rule qualifies (a NULL region
     alone or a NaN amount does not)."""
     def t(c: Column) -> Column:
         return F.coalesce(c, F.lit(False))
@@ -70,7 +70,7 @@ def suspect_condition() -> Column:
     return (
         product.isNull()
         | t(product == "")
-        | t(~product.rlike(REFERENCE_PRODUCT))
+        | t(~product.rlike(LEGACY_PRODUCT))
         | t(~F.col("region").isin(REGIONS))
         | F.col("amount_num").isNull()
         | t(F.col("amount_num") <= 0)
@@ -80,15 +80,15 @@ def suspect_condition() -> Column:
     )
 
 
-def reference_valid_orders(parsed: DataFrame) -> DataFrame:
-    """Parsed orders passing the reference filter, converted, ``cust_id`` -> ``customer_id``."""
+def legacy_valid_orders(parsed: DataFrame) -> DataFrame:
+    """Parsed orders passing the legacy filter, converted, ``cust_id`` -> ``customer_id``."""
     with_nums = coerce_orders(parsed, in_place=False)
-    kept = with_nums.filter(reference_valid_condition())
+    kept = with_nums.filter(legacy_valid_condition())
     return coerce_orders(kept.drop("amount_num", "quantity_num"), in_place=True)
 
 
 def suspect_orders(parsed: DataFrame) -> DataFrame:
-    """Parsed orders breaking at least one reference rule, with ``amount_num``/``quantity_num``."""
+    """Parsed orders breaking at least one legacy rule, with ``amount_num``/``quantity_num``."""
     return coerce_orders(parsed, in_place=False).filter(suspect_condition())
 
 

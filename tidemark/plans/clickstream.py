@@ -10,8 +10,8 @@ from tidemark.operators.dedup import first_by_arrival
 from tidemark.operators.envelope import bronze, distinct_messages, peek
 from tidemark.operators.events import (
     events_from_messages,
-    reference_invalid_events as _reference_invalid,
-    reference_valid_events as _reference_valid,
+    legacy_invalid_events as _legacy_invalid,
+    legacy_valid_events as _legacy_valid,
     silver_columns,
     unrouted_events as _unrouted,
     validate_events,
@@ -25,7 +25,7 @@ QUARANTINE_COLUMNS = [
     "topic", "partition", "offset", "raw_event", "event_id", "user_id", "session_id",
     "event_time", "event_type", "product_id", "amount", "event_date", "failed_rules",
 ]
-REFERENCE_COLUMNS = [
+LEGACY_COLUMNS = [
     "topic", "partition", "offset", "event_id", "user_id", "session_id", "event_time",
     "event_type", "product_id", "amount", "event_date",
 ]
@@ -73,12 +73,12 @@ def valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_messages(narrow)
 
 
-def _reference_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _legacy_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parsed_events(spark, tables_dir)
     return parsed.drop("event_time").withColumnRenamed("event_ts", "event_time")
 
 
-# ---- parsing and reference behaviour ---------------------------------------------------
+# ---- parsing and legacy behaviour ---------------------------------------------------
 
 def event_payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_events(spark, tables_dir).select(
@@ -100,7 +100,7 @@ def bronze_user_peek(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference dedup: one row per (event_id, event time) over all messages, valid or not,
+    """Legacy dedup: one row per (event_id, event time) over all messages, valid or not,
     NULLs equal; the first copy by arrival is kept."""
     rows = parsed_events(spark, tables_dir).select(
         "event_id", "event_ts", "user_id", "session_id", "event_type", "product_id", "amount",
@@ -110,16 +110,16 @@ def event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.drop("timestamp")
 
 
-def reference_valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _reference_valid(_reference_rows(spark, tables_dir)).select(*REFERENCE_COLUMNS)
+def legacy_valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _legacy_valid(_legacy_rows(spark, tables_dir)).select(*LEGACY_COLUMNS)
 
 
-def reference_invalid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _reference_invalid(_reference_rows(spark, tables_dir)).select(*REFERENCE_COLUMNS)
+def legacy_invalid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _legacy_invalid(_legacy_rows(spark, tables_dir)).select(*LEGACY_COLUMNS)
 
 
 def unrouted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _unrouted(_reference_rows(spark, tables_dir)).select(*REFERENCE_COLUMNS)
+    return _unrouted(_legacy_rows(spark, tables_dir)).select(*LEGACY_COLUMNS)
 
 
 # ---- silver, quarantine and accounting -------------------------------------------------

@@ -1,4 +1,4 @@
-"""Order queries: text parse, conversions, the reference filters, explicit routing and
+"""Order queries: text parse, conversions, the legacy filters, explicit routing and
 order-level aggregates."""
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tidemark.operators.orders import (
     PRODUCT_FORMAT,
     coerce_orders,
     parse_orders,
-    reference_valid_orders as _reference_valid_orders,
+    legacy_valid_orders as _legacy_valid_orders,
     suspect_orders as _suspect_orders,
     validate_orders,
 )
@@ -92,10 +92,10 @@ def order_field_coercion(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---- the reference filters -------------------------------------------------------------
+# ---- the legacy filters -------------------------------------------------------------
 
-def reference_valid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = _reference_valid_orders(parsed_orders(spark, tables_dir))
+def legacy_valid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept = _legacy_valid_orders(parsed_orders(spark, tables_dir))
     return kept.select(
         *COORDINATES, "timestamp", "order_id", "customer_id", "region", "product_id", "quantity", "amount"
     )
@@ -107,8 +107,8 @@ def suspect_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def known_product_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference-valid orders whose product is in the master (semi join: never multiplied)."""
-    return keep_known(reference_valid_orders(spark, tables_dir), product_keys(spark, tables_dir)).select(
+    """Legacy-valid orders whose product is in the master (semi join: never multiplied)."""
+    return keep_known(legacy_valid_orders(spark, tables_dir), product_keys(spark, tables_dir)).select(
         *COORDINATES, "timestamp", "order_id", "customer_id", "region", "product_id", "quantity", "amount"
     )
 
@@ -122,18 +122,18 @@ def unknown_product_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference-valid orders, one per converted order id (NULL ids one group), first arrival."""
-    return first_by_arrival(reference_valid_orders(spark, tables_dir), ["order_id"])
+    """Legacy-valid orders, one per converted order id (NULL ids one group), first arrival."""
+    return first_by_arrival(legacy_valid_orders(spark, tables_dir), ["order_id"])
 
 
 def order_invalid_rows(parsed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Reference invalid orders: a broken rule and a product missing from the master."""
+    """Legacy invalid orders: a broken rule and a product missing from the master."""
     return keep_unknown(_suspect_orders(parsed), keys)
 
 
 def order_valid_rows(parsed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Reference valid orders: filter, dedup by converted id (first arrival), then lookup."""
-    valid = _reference_valid_orders(parsed)
+    """Legacy valid orders: filter, dedup by converted id (first arrival), then lookup."""
+    valid = _legacy_valid_orders(parsed)
     return keep_known(first_by_arrival(valid, ["order_id"]), keys)
 
 

@@ -17,7 +17,7 @@ from tidemark.operators import metrics
 from tidemark.operators.dedup import dedup_orders
 from tidemark.operators.envelope import stamp
 from tidemark.operators.lookup import master_keys
-from tidemark.operators.orders import coerce_orders, parse_orders, reference_valid_condition
+from tidemark.operators.orders import coerce_orders, parse_orders, legacy_valid_condition
 from tidemark.operators.ordering import number_rows
 from tidemark.plans.orders import REJECTED_COLUMNS, ROUTED_COLUMNS
 from tidemark.schemas import BRONZE, COORDINATES
@@ -196,10 +196,10 @@ def order_rebuild_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _routed_output(spark, ws, "orders_valid", ROUTED_COLUMNS)
 
 
-def _reference_tables(spark: SparkSession, tables_dir: str, ws: Workspace) -> None:
+def _legacy_tables(spark: SparkSession, tables_dir: str, ws: Workspace) -> None:
     raw = _land_orders(spark, tables_dir, ws)
     keys = master_keys(read_product_master(spark, tables_dir))
-    orders.reference_silver_orders(
+    orders.legacy_silver_orders(
         spark, raw, keys, ws.path("orders_silver_valid"), ws.path("orders_silver_invalid"),
         ws.path("orders_silver_seen"),
         (ws.checkpoint("orders_silver_valid"), ws.checkpoint("orders_silver_invalid")),
@@ -209,13 +209,13 @@ def _reference_tables(spark: SparkSession, tables_dir: str, ws: Workspace) -> No
 
 def order_valid_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "orders-silver")
-    _reference_tables(spark, tables_dir, ws)
+    _legacy_tables(spark, tables_dir, ws)
     return spark.read.parquet(ws.path("orders_silver_valid")).select(*orders.VALID_SILVER_COLUMNS)
 
 
 def order_invalid_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "orders-silver")
-    _reference_tables(spark, tables_dir, ws)
+    _legacy_tables(spark, tables_dir, ws)
     return spark.read.parquet(ws.path("orders_silver_invalid")).select(*orders.INVALID_SILVER_COLUMNS)
 
 
@@ -241,12 +241,12 @@ def order_current_state_upsert(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def order_dedup_within_horizon(spark: SparkSession, tables_dir: str, horizon: str = "1 hour") -> DataFrame:
-    """Reference-valid orders deduplicated on order id within ``horizon`` of their silver load
+    """Legacy-valid orders deduplicated on order id within ``horizon`` of their silver load
     time; keys older than the horizon are released from state."""
     ws = Workspace(spark, "orders-horizon")
     raw = _land_orders(spark, tables_dir, ws)
     parsed = coerce_orders(parse_orders(spark.readStream.table(raw), "value"), in_place=False)
-    kept = parsed.where(reference_valid_condition()).drop("amount_num", "quantity_num")
+    kept = parsed.where(legacy_valid_condition()).drop("amount_num", "quantity_num")
     converted = stamp(coerce_orders(kept, in_place=True), "silver", SILVER_JOB_ID)
     deduped = dedup_orders(converted, "order_id", horizon, "silver_load_Time").select(
         *COORDINATES, "timestamp", "order_id", "customer_id", "region", "product_id", "quantity", "amount",

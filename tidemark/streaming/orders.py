@@ -6,7 +6,7 @@
   order id wins (an aggregation, not a sort); across micro-batches an order id already
   committed is never written again. Rejects are written in the same ``foreachBatch``.
   Outputs of batch N go to ``batch_id=N`` folders, so a replayed batch rewrites itself.
-* ``reference_silver_orders``: the original valid / invalid tables, kept for comparison.
+* ``legacy_silver_orders``: the original valid / invalid tables, kept for comparison.
 * ``upsert_current_state``: a current-state table per order id; each batch merges into the
   previous version and writes a new one.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidemark.operators.dedup import first_by_arrival
 from tidemark.operators.envelope import decode_envelope, distinct_messages, stamp
 from tidemark.operators.lookup import keep_known, keep_unknown, mark_known
-from tidemark.operators.orders import coerce_orders, parse_orders, reference_valid_condition, suspect_condition, validate_orders
+from tidemark.operators.orders import coerce_orders, parse_orders, legacy_valid_condition, suspect_condition, validate_orders
 from tidemark.plans.orders import REJECTED_COLUMNS, ROUTED_COLUMNS, current_state
 from tidemark.schemas import COORDINATES, ORDER_FIELDS
 from tidemark.session import configure
@@ -100,13 +100,13 @@ def read_routed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return None if rows is None else rows.select(*columns)
 
 
-def reference_silver_orders(spark: SparkSession, raw_table: str, keys: DataFrame, valid_path: str,
+def legacy_silver_orders(spark: SparkSession, raw_table: str, keys: DataFrame, valid_path: str,
                             invalid_path: str, seen_path: str, checkpoints: tuple[str, str],
                             job_id: str, trigger: str | None = DRAIN,
                             now: dt.datetime | None = None):
     """The original valid and invalid order tables.
 
-    Valid: reference filter and conversions, dedup on the converted order id across all
+    Valid: legacy filter and conversions, dedup on the converted order id across all
     input (first arrival), THEN the master lookup, so a first copy with an unknown product
     still blocks later copies. Invalid: a broken rule AND a product missing from the master.
     """
@@ -114,7 +114,7 @@ def reference_silver_orders(spark: SparkSession, raw_table: str, keys: DataFrame
 
     def valid_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = coerce_orders(_parsed(batch), in_place=False)
-        kept = parsed.where(reference_valid_condition()).drop("amount_num", "quantity_num")
+        kept = parsed.where(legacy_valid_condition()).drop("amount_num", "quantity_num")
         converted = coerce_orders(kept, in_place=True).withColumnRenamed("job_id", "raw_job_id")
         stamped = stamp(converted, "silver", job_id, now)
         first = first_by_arrival(
@@ -205,7 +205,7 @@ __all__ = [
     "current_state",
     "land_raw_orders",
     "read_current_state",
-    "reference_silver_orders",
+    "legacy_silver_orders",
     "route_orders",
     "upsert_current_state",
 ]
