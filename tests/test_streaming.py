@@ -123,3 +123,25 @@ def test_payment_routing(spark, tmp_path):
     assert [(r.payment_id, r.paid_at.second) for r in silver] == [("p1", 0)]
     q = {r.payment_id: r.failed_rules for r in spark.read.parquet(str(tmp_path / "q")).collect()}
     assert q == {"p2": ["amount_positive"], "p3": ["status_allowed"]}
+
+
+def test_legacy_order_tables(spark, tmp_path):
+    tables = write_tables(spark, str(tmp_path / "tables"), master=["P001", "P002"])
+    keys = master_keys(read_product_master(spark, tables))
+    payloads = [order("5", product_id="P070"), order("5", product_id="P001"), order("X1"), order("Y2"),
+                order("6"), order("7", product_id="P7"), order("8", product_id="P001", amount="ABC")]
+    source = str(tmp_path / "source")
+    spark.createDataFrame(envelopes(payloads, topic="order-events"), ENVELOPE).coalesce(1).write.parquet(source)
+    raw_table = "raw_orders_legacy_test"
+    spark.sql(f"DROP TABLE IF EXISTS {raw_table}")
+    orders.land_raw_orders(spark, spark.readStream.schema(ENVELOPE).parquet(source), raw_table,
+                           str(tmp_path / "raw"), str(tmp_path / "cp_raw"), "job-1")
+    valid, invalid = str(tmp_path / "valid"), str(tmp_path / "invalid")
+    orders.legacy_silver_orders(spark, raw_table, keys, valid, invalid, str(tmp_path / "seen"),
+                                (str(tmp_path / "cp_v"), str(tmp_path / "cp_i")), "silver-1")
+    kept = sorted(((r.order_id, r.product_id) for r in spark.read.parquet(valid).collect()), key=repr)
+    # order 5 is blocked by its first copy (unknown product); X1 and Y2 collapse to one NULL id
+    assert kept == [(6, "P001"), (None, "P001")]
+    bad = sorted(r.order_id for r in spark.read.parquet(invalid).collect())
+    # a broken rule with an unknown product is invalid; a broken rule with a known product is not
+    assert bad == ["7"]
