@@ -95,18 +95,18 @@ def test_order_routing_first_arrival_wins_across_batches(spark, tmp_path):
     first = envelopes([order("1", amount=10), order("1", amount=11), "junk"], topic="order-events")
     later = envelopes([order("1", amount=12), order("2"), "junk"], topic="order-events",
                       start=dt.datetime(2026, 3, 6, tzinfo=UTC), coords=[(0, 10), (0, 11), (0, 2)])
-    valid, rejected, cp = str(tmp_path / "valid"), str(tmp_path / "rejected"), str(tmp_path / "cp")
+    root, cp = str(tmp_path / "routed"), str(tmp_path / "cp")
     source = str(tmp_path / "source")
     for n, batch in enumerate((first, later)):
         # new messages arrive in the landing job's source folder; the job restarts each time
         spark.createDataFrame(batch, ENVELOPE).coalesce(1).write.parquet(f"{source}/arrival={n}")
         stream = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(source)
         orders.land_raw_orders(spark, stream, raw_table, raw_path, str(tmp_path / "cp_raw"), "job-1")
-        orders.route_orders(spark, raw_table, keys, valid, rejected, cp)
-    got = sorted((r.order_id, r.amount) for r in spark.read.parquet(valid).collect())
+        orders.route_orders(spark, raw_table, keys, root, cp)
+    got = sorted((r.order_id, r.amount) for r in orders.read_valid(spark, root).collect())
     assert got == [(1, 10.0), (2, 100.0)]
     # the replayed "junk" message (same coordinate) is rejected once
-    assert spark.read.parquet(rejected).count() == 1
+    assert orders.read_rejected(spark, root).count() == 1
 
 
 def test_payment_routing(spark, tmp_path):
@@ -118,10 +118,10 @@ def test_payment_routing(spark, tmp_path):
 
     bronze = str(tmp_path / "bronze")
     clickstream.land_bronze(stream_messages(spark, tables, "payment_messages"), bronze, str(tmp_path / "cpb"))
-    payments.route_payments(spark, bronze, str(tmp_path / "silver"), str(tmp_path / "q"), str(tmp_path / "cps"))
-    silver = payments.read_payment_silver(spark, str(tmp_path / "silver")).collect()
+    payments.route_payments(spark, bronze, str(tmp_path / "routed"), str(tmp_path / "cps"))
+    silver = payments.read_payment_silver(spark, str(tmp_path / "routed")).collect()
     assert [(r.payment_id, r.paid_at.second) for r in silver] == [("p1", 0)]
-    q = {r.payment_id: r.failed_rules for r in spark.read.parquet(str(tmp_path / "q")).collect()}
+    q = {r.payment_id: r.failed_rules for r in payments.read_payment_quarantine(spark, str(tmp_path / "routed")).collect()}
     assert q == {"p2": ["amount_positive"], "p3": ["status_allowed"]}
 
 
@@ -137,7 +137,7 @@ def test_legacy_order_tables(spark, tmp_path):
     orders.land_raw_orders(spark, spark.readStream.schema(ENVELOPE).parquet(source), raw_table,
                            str(tmp_path / "raw"), str(tmp_path / "cp_raw"), "job-1")
     valid, invalid = str(tmp_path / "valid"), str(tmp_path / "invalid")
-    orders.legacy_silver_orders(spark, raw_table, keys, valid, invalid, str(tmp_path / "seen"),
+    orders.legacy_silver_orders(spark, raw_table, keys, valid, invalid,
                                 (str(tmp_path / "cp_v"), str(tmp_path / "cp_i")), "silver-1")
     kept = sorted(((r.order_id, r.product_id) for r in spark.read.parquet(valid).collect()), key=repr)
     # order 5 is blocked by its first copy (unknown product); X1 and Y2 collapse to one NULL id

@@ -19,7 +19,6 @@ from tidemark.operators.envelope import stamp
 from tidemark.operators.lookup import master_keys
 from tidemark.operators.orders import coerce_orders, parse_orders, legacy_valid_condition
 from tidemark.operators.ordering import number_rows
-from tidemark.plans.orders import REJECTED_COLUMNS, ROUTED_COLUMNS
 from tidemark.schemas import BRONZE, COORDINATES
 from tidemark.session import configure, ensure_checkpoint_dir, new_workspace
 from tidemark.sources.layers import read_layer, stream_layer
@@ -31,7 +30,7 @@ from tidemark.sources.messages import (
     stream_messages,
 )
 from tidemark.streaming import clickstream, orders, payments
-from tidemark.streaming.runner import DRAIN, register_table, remove_own_folder, run
+from tidemark.streaming.runner import DRAIN, remove_own_folder, run
 
 JOB_ID = "orders-load"
 SILVER_JOB_ID = "orders-silver"
@@ -158,42 +157,33 @@ def latest_raw_orders(spark: SparkSession, tables_dir: str, n: int = 50) -> Data
 
 def _route(spark: SparkSession, tables_dir: str, ws: Workspace, raw_table: str) -> None:
     keys = master_keys(read_product_master(spark, tables_dir))
-    orders.route_orders(spark, raw_table, keys, ws.path("orders_valid"), ws.path("orders_rejected"),
-                        ws.checkpoint("orders_routing"), valid_table=ws.table("orders_valid"),
-                        rejected_table=ws.table("orders_rejected"))
-
-
-def _routed_output(spark: SparkSession, ws: Workspace, name: str, columns: list[str]) -> DataFrame:
-    rows = orders.read_routed(spark, ws.path(name), columns)
-    if rows is None:
-        raise RuntimeError(f"no output was written to {ws.path(name)}")
-    return rows
+    orders.route_orders(spark, raw_table, keys, ws.path("orders_routed"), ws.checkpoint("orders_routing"),
+                        table=ws.table("orders_routed"))
 
 
 def order_routing_valid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "orders-routing")
     _route(spark, tables_dir, ws, _land_orders(spark, tables_dir, ws))
-    return _routed_output(spark, ws, "orders_valid", ROUTED_COLUMNS)
+    return orders.read_valid(spark, ws.path("orders_routed"))
 
 
 def order_routing_rejected_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "orders-routing")
     _route(spark, tables_dir, ws, _land_orders(spark, tables_dir, ws))
-    return _routed_output(spark, ws, "orders_rejected", REJECTED_COLUMNS)
+    return orders.read_rejected(spark, ws.path("orders_routed"))
 
 
 def order_rebuild_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route once, then drop both routed tables and their checkpoint together and replay all
-    raw rows into fresh tables; the rebuilt valid table is returned."""
+    """Route once, then drop the routed table (valid and rejected rows) and its checkpoint
+    together and replay all raw rows into a fresh table; the rebuilt valid rows are returned."""
     ws = Workspace(spark, "orders-rebuild")
     raw = _land_orders(spark, tables_dir, ws)
     _route(spark, tables_dir, ws, raw)
-    for name in ("orders_valid", "orders_rejected"):
-        spark.sql(f"DROP TABLE IF EXISTS {ws.table(name)}")
-        remove_own_folder(spark, ws.path(name))
+    spark.sql(f"DROP TABLE IF EXISTS {ws.table('orders_routed')}")
+    remove_own_folder(spark, ws.path("orders_routed"))
     remove_own_folder(spark, ws.checkpoint("orders_routing"))
     _route(spark, tables_dir, ws, raw)
-    return _routed_output(spark, ws, "orders_valid", ROUTED_COLUMNS)
+    return orders.read_valid(spark, ws.path("orders_routed"))
 
 
 def _legacy_tables(spark: SparkSession, tables_dir: str, ws: Workspace) -> None:
@@ -201,7 +191,6 @@ def _legacy_tables(spark: SparkSession, tables_dir: str, ws: Workspace) -> None:
     keys = master_keys(read_product_master(spark, tables_dir))
     orders.legacy_silver_orders(
         spark, raw, keys, ws.path("orders_silver_valid"), ws.path("orders_silver_invalid"),
-        ws.path("orders_silver_seen"),
         (ws.checkpoint("orders_silver_valid"), ws.checkpoint("orders_silver_invalid")),
         SILVER_JOB_ID,
     )
@@ -263,8 +252,10 @@ def order_stream_to_gold_end_to_end(spark: SparkSession, tables_dir: str) -> Dat
     ws = Workspace(spark, "orders-gold")
     raw = _land_orders(spark, tables_dir, ws)
     _route(spark, tables_dir, ws, raw)
-    routed_schema = spark.read.parquet(ws.path("orders_valid")).schema
-    valid_stream = stream_layer(spark, ws.path("orders_valid"), routed_schema)
+    routed_schema = spark.read.parquet(ws.path("orders_routed")).schema
+    valid_stream = stream_layer(spark, ws.path("orders_routed"), routed_schema).where(
+        F.col("status") == orders.VALID
+    )
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(ws.path("gold/region_revenue"))
@@ -280,7 +271,5 @@ def payment_silver_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "payments")
     clickstream.land_bronze(stream_messages(spark, tables_dir, PAYMENT_MESSAGES), ws.path("bronze"),
                             ws.checkpoint("bronze"))
-    payments.route_payments(spark, ws.path("bronze"), ws.path("silver"), ws.path("quarantine"),
-                            ws.checkpoint("silver"))
-    register_table(spark, ws.table("payments_silver"), ws.path("silver"))
-    return payments.read_payment_silver(spark, ws.path("silver"))
+    payments.route_payments(spark, ws.path("bronze"), ws.path("payments_routed"), ws.checkpoint("silver"))
+    return payments.read_payment_silver(spark, ws.path("payments_routed"))

@@ -2,13 +2,13 @@
 
 * ``land_raw_orders``: drain-and-stop landing of decoded messages with load lineage into a
   named table, through Spark's file sink (exactly-once across restarts).
-* ``route_orders``: explicit routing rules. Within a micro-batch the first arrival of each
-  order id wins (an aggregation, not a sort); across micro-batches an order id already
-  committed is never written again. Rejects are written in the same ``foreachBatch``.
-  Outputs of batch N go to ``batch_id=N`` folders, so a replayed batch rewrites itself.
+* ``route_orders``: explicit routing rules. The first arrival of each order id wins, across
+  all micro-batches (``keyed.first_arrival``, a stateful operator); valid rows and rejects go
+  to one file sink partitioned by ``status``, committed together.
 * ``legacy_silver_orders``: the original valid / invalid tables, kept for comparison.
-* ``upsert_current_state``: a current-state table per order id; each batch merges into the
-  previous version and writes a new one.
+* ``upsert_current_state``: a current-state table per order id; each micro-batch merges into
+  the previous version and writes a new one (``batch_id``/``version`` folders make a replayed
+  micro-batch rewrite itself).
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.dedup import first_by_arrival
 from tidemark.operators.envelope import decode_envelope, distinct_messages, stamp
 from tidemark.operators.lookup import keep_known, keep_unknown, mark_known
 from tidemark.operators.orders import coerce_orders, parse_orders, legacy_valid_condition, suspect_condition, validate_orders
@@ -27,7 +26,8 @@ from tidemark.plans.orders import REJECTED_COLUMNS, ROUTED_COLUMNS, current_stat
 from tidemark.schemas import COORDINATES, ORDER_FIELDS
 from tidemark.session import configure
 from tidemark.streaming.batches import earlier, unseen, write_batch
-from tidemark.streaming.runner import DRAIN, read_or_none, register_table, run, versions_below
+from tidemark.streaming.keyed import first_arrival
+from tidemark.streaming.runner import DRAIN, run, versions_below
 
 VALID_SILVER_COLUMNS = [
     "product_id", "order_id", "customer_id", "region", "quantity", "amount", "load_Time",
@@ -37,7 +37,6 @@ INVALID_SILVER_COLUMNS = [
     "product_id", "order_id", "cust_id", "region", "quantity", "amount", "load_Time", "job_id",
     "amount_num", "quantity_num",
 ]
-ORDER_KEY = T.StructType([T.StructField("order_id", T.IntegerType())])
 COORDINATE_KEY = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -61,77 +60,80 @@ def _parsed(raw: DataFrame) -> DataFrame:
     return parse_orders(raw.withColumnRenamed("value", "raw_value"), "raw_value")
 
 
-def route_batch(batch: DataFrame, batch_id: int, *, keys: DataFrame, valid_path: str,
-                rejected_path: str) -> None:
-    """Route one micro-batch of raw rows into the valid and rejected outputs."""
-    spark = batch.sparkSession
-    routed = validate_orders(mark_known(_parsed(batch), keys)).persist()
-    try:
-        passing = coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS)
-        first = first_by_arrival(passing, ["order_id"])
-        committed = earlier(spark, valid_path, batch_id, ["order_id"], ORDER_KEY)
-        write_batch(unseen(first, committed, ["order_id"]), valid_path, batch_id)
-
-        rejected = distinct_messages(routed.where(~F.col("is_valid")).select(*REJECTED_COLUMNS))
-        seen = earlier(spark, rejected_path, batch_id, COORDINATES, COORDINATE_KEY)
-        write_batch(unseen(rejected, seen, COORDINATES), rejected_path, batch_id)
-    finally:
-        routed.unpersist()
+VALID = "valid"
+REJECTED = "rejected"
+# Rejected rows keep the payload texts; where a valid row holds the converted value under the
+# same name, the text is stored under its own name in the shared table.
+TEXT_NAMES = {"order_id": "order_id_text", "quantity": "quantity_text", "amount": "amount_text"}
 
 
-def route_orders(spark: SparkSession, raw_table: str, keys: DataFrame, valid_path: str,
-                 rejected_path: str, checkpoint: str, trigger: str | None = DRAIN,
-                 valid_table: str | None = None, rejected_table: str | None = None):
-    """Stream the raw table through the routing rules into valid and rejected tables."""
+def routed_orders(raw_stream: DataFrame, keys: DataFrame) -> DataFrame:
+    """Raw rows -> valid orders (first arrival per order id, ever) and rejects, with ``status``.
+
+    The master lookup happens before deduplication. Rejects carry no state; a replayed
+    landing batch can add a second copy of a reject, which ``read_rejected`` collapses.
+    """
+    routed = validate_orders(mark_known(_parsed(raw_stream), keys))
+    passing = coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS)
+    valid = first_arrival(passing, ["order_id"]).withColumn("status", F.lit(VALID))
+    rejected = routed.where(~F.col("is_valid")).select(
+        *[F.col(c).alias(TEXT_NAMES.get(c, c)) for c in REJECTED_COLUMNS]
+    ).withColumn("status", F.lit(REJECTED))
+    return valid.unionByName(rejected, allowMissingColumns=True)
+
+
+def route_orders(spark: SparkSession, raw_table: str, keys: DataFrame, root: str, checkpoint: str,
+                 trigger: str | None = DRAIN, table: str | None = None):
+    """Stream the raw table through the routing rules into one table partitioned by
+    ``status``: valid orders and rejects are committed together, once per trigger."""
     configure(spark)
+    writer = (
+        routed_orders(spark.readStream.table(raw_table), keys)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("status")
+    )
+    if table:
+        return run(writer, checkpoint, trigger, table=table, path=root)
+    return run(writer, checkpoint, trigger, path=root)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        route_batch(batch, batch_id, keys=keys, valid_path=valid_path, rejected_path=rejected_path)
 
-    query = run(spark.readStream.table(raw_table).writeStream.foreachBatch(each), checkpoint, trigger)
-    for name, path in ((valid_table, valid_path), (rejected_table, rejected_path)):
-        if name and read_or_none(spark, path) is not None:
-            register_table(spark, name, path)
-    return query
+def read_valid(spark: SparkSession, root: str) -> DataFrame:
+    """Committed valid orders (partition ``status=valid``)."""
+    return spark.read.parquet(root).where(F.col("status") == VALID).select(*ROUTED_COLUMNS)
 
 
-def read_routed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    rows = read_or_none(spark, path)
-    return None if rows is None else rows.select(*columns)
+def read_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Committed rejects, one row per message coordinate."""
+    rows = spark.read.parquet(root).where(F.col("status") == REJECTED).select(
+        *[F.col(TEXT_NAMES.get(c, c)).alias(c) for c in REJECTED_COLUMNS]
+    )
+    return distinct_messages(rows)
 
 
 def legacy_silver_orders(spark: SparkSession, raw_table: str, keys: DataFrame, valid_path: str,
-                            invalid_path: str, seen_path: str, checkpoints: tuple[str, str],
-                            job_id: str, trigger: str | None = DRAIN,
-                            now: dt.datetime | None = None):
+                         invalid_path: str, checkpoints: tuple[str, str], job_id: str,
+                         trigger: str | None = DRAIN, now: dt.datetime | None = None):
     """The original valid and invalid order tables.
 
-    Valid: legacy filter and conversions, dedup on the converted order id across all
-    input (first arrival), THEN the master lookup, so a first copy with an unknown product
-    still blocks later copies. Invalid: a broken rule AND a product missing from the master.
+    Valid: legacy filter and conversions, dedup on the converted order id across all input
+    (first arrival; NULL ids are one key), THEN the master lookup, so a first copy with an
+    unknown product still blocks later copies. Invalid: a broken rule AND a product missing
+    from the master.
     """
     configure(spark)
-
-    def valid_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = coerce_orders(_parsed(batch), in_place=False)
-        kept = parsed.where(legacy_valid_condition()).drop("amount_num", "quantity_num")
-        converted = coerce_orders(kept, in_place=True).withColumnRenamed("job_id", "raw_job_id")
-        stamped = stamp(converted, "silver", job_id, now)
-        first = first_by_arrival(
-            stamped.select(*VALID_SILVER_COLUMNS, *COORDINATES, "timestamp"), ["order_id"]
-        ).persist()
-        try:
-            seen = earlier(spark, seen_path, batch_id, ["order_id"], ORDER_KEY)
-            fresh = unseen(first, seen, ["order_id"]).persist()
-            write_batch(fresh.select("order_id"), seen_path, batch_id)
-            write_batch(keep_known(fresh, keys).select(*VALID_SILVER_COLUMNS), valid_path, batch_id)
-            fresh.unpersist()
-        finally:
-            first.unpersist()
-
-    valid_query = run(
-        spark.readStream.table(raw_table).writeStream.foreachBatch(valid_batch), checkpoints[0], trigger
+    raw = spark.readStream.table(raw_table)
+    parsed = coerce_orders(_parsed(raw), in_place=False)
+    kept = parsed.where(legacy_valid_condition()).drop("amount_num", "quantity_num")
+    converted = coerce_orders(kept, in_place=True).withColumnRenamed("job_id", "raw_job_id")
+    candidates = converted.select(
+        "product_id", "order_id", "customer_id", "region", "quantity", "amount", "load_Time", "raw_job_id",
+        *COORDINATES, "timestamp",
     )
+    first = first_arrival(candidates, ["order_id"])
+    valid = stamp(keep_known(first, keys), "silver", job_id, now).select(*VALID_SILVER_COLUMNS)
+    valid_query = run(valid.writeStream.format("parquet").outputMode("append"), checkpoints[0], trigger,
+                      path=valid_path)
     suspects = coerce_orders(_parsed(spark.readStream.table(raw_table)), in_place=False).where(
         suspect_condition()
     )
@@ -206,6 +208,8 @@ __all__ = [
     "land_raw_orders",
     "read_current_state",
     "legacy_silver_orders",
+    "read_rejected",
+    "read_valid",
     "route_orders",
     "upsert_current_state",
 ]

@@ -1,63 +1,65 @@
 """Payment jobs: topic -> payment bronze -> silver payments + quarantine.
 
-Silver keeps one row per payment id, the first arrival; a payment id committed by an earlier
-micro-batch is never written again. Rejected messages are kept once per coordinate with the
-names of the rules they fail. Both outputs of micro-batch N go to ``batch_id=N`` folders
-(silver further partitioned by ``payment_date``), so a replayed batch rewrites itself.
+Silver keeps one row per payment id, the first arrival across all micro-batches
+(``keyed.first_arrival``); rejected messages are kept with the names of the rules they fail.
+Both go to one file sink partitioned by ``status`` and ``payment_date``, committed together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tidemark.operators.envelope import distinct_messages
 from tidemark.operators.payments import parse_payments, validate_payments
-from tidemark.plans.payments import quarantine_from_validated, silver_from_validated
+from tidemark.plans.payments import PAYMENT_FIELDS, QUARANTINE_COLUMNS, SILVER_PAYMENT_COLUMNS
 from tidemark.schemas import BRONZE, COORDINATES
 from tidemark.session import configure
 from tidemark.sources.layers import stream_layer
-from tidemark.streaming.batches import earlier, unseen, write_batch
+from tidemark.streaming.keyed import first_arrival
 from tidemark.streaming.runner import DRAIN, run
 
-PAYMENT_KEY = T.StructType([T.StructField("payment_id", T.StringType())])
-COORDINATE_KEY = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
-
-
-def route_payment_batch(batch: DataFrame, batch_id: int, *, silver_path: str, quarantine_path: str) -> None:
-    spark = batch.sparkSession
-    validated = validate_payments(parse_payments(batch.withColumnRenamed("raw_event", "raw_value"))).persist()
-    try:
-        first = silver_from_validated(validated)
-        committed = earlier(spark, silver_path, batch_id, ["payment_id"], PAYMENT_KEY)
-        write_batch(unseen(first, committed, ["payment_id"]), silver_path, batch_id, ["payment_date"])
-        rejected = quarantine_from_validated(validated)
-        seen = earlier(spark, quarantine_path, batch_id, COORDINATES, COORDINATE_KEY)
-        write_batch(unseen(rejected, seen, COORDINATES), quarantine_path, batch_id)
-    finally:
-        validated.unpersist()
-
-
-def route_payments(spark: SparkSession, bronze_layer: str, silver_path: str, quarantine_path: str,
-                   checkpoint: str, trigger: str | None = DRAIN, max_files_per_trigger: int | None = None):
-    """Stream payment bronze into silver payments and the payment quarantine."""
-    configure(spark)
+SILVER = "silver"
+QUARANTINE = "quarantine"
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        route_payment_batch(batch, batch_id, silver_path=silver_path, quarantine_path=quarantine_path)
 
-    source = stream_layer(spark, bronze_layer, BRONZE, max_files_per_trigger)
-    return run(source.writeStream.foreachBatch(each), checkpoint, trigger)
+def routed_payments(bronze_stream: DataFrame) -> DataFrame:
+    validated = validate_payments(parse_payments(bronze_stream.withColumnRenamed("raw_event", "raw_value")))
+    candidates = validated.where("is_valid").select(*PAYMENT_FIELDS, *COORDINATES, "timestamp")
+    silver = first_arrival(candidates, ["payment_id"]).select(
+        *PAYMENT_FIELDS,
+        F.col("timestamp").alias("paid_at"),
+        F.to_date("timestamp").alias("payment_date"),
+        F.lit(SILVER).alias("status"),
+    )
+    rejected = validated.where(~F.col("is_valid")).select(*QUARANTINE_COLUMNS).withColumn(
+        "status", F.lit(QUARANTINE)
+    )
+    return silver.unionByName(rejected, allowMissingColumns=True)
 
 
-def read_payment_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    return spark.read.parquet(silver_path).select(
-        "payment_id", "user_id", "amount", "payment_method", "payment_status", "paid_at",
-        F.col("payment_date").cast("date").alias("payment_date"),
+def route_payments(spark: SparkSession, bronze_layer: str, root: str, checkpoint: str,
+                   trigger: str | None = DRAIN, max_files_per_trigger: int | None = None):
+    """Stream payment bronze into silver payments and the payment quarantine under ``root``."""
+    configure(spark)
+    source = stream_layer(spark, bronze_layer, BRONZE, max_files_per_trigger)
+    writer = (
+        routed_payments(source)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("status", "payment_date")
     )
+    return run(writer, checkpoint, trigger, path=root)
+
+
+def read_payment_silver(spark: SparkSession, root: str) -> DataFrame:
+    rows = spark.read.parquet(root).where(F.col("status") == SILVER)
+    return rows.select(*PAYMENT_FIELDS, "paid_at", F.col("payment_date").cast("date").alias("payment_date"))
+
+
+def read_payment_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    rows = spark.read.parquet(root).where(F.col("status") == QUARANTINE).select(*QUARANTINE_COLUMNS)
+    return distinct_messages(rows)
+
+
+__all__ = ["SILVER_PAYMENT_COLUMNS", "read_payment_quarantine", "read_payment_silver", "route_payments"]
