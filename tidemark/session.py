@@ -26,6 +26,8 @@ RUNTIME_SETTINGS = {
     # number of keys; RocksDB keeps it off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit only the changes of a micro-batch instead of a full state snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -49,20 +49,25 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_messages(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream of envelopes from landed Parquet (offline stand-in for a topic).
 
     A table stored as one file is streamed from its folder with a file-name filter, since a
-    file stream source watches folders.
+    file stream source watches folders. ``min_partitions`` plays the part of the Kafka
+    source's ``minPartitions``: micro-batches are spread over at least that many tasks, so
+    the layers written from them are read back in parallel.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, name)
     if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+        stream = reader.parquet(path)
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def read_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +82,14 @@ def kafka_options(
     username: str | None = None,
     password: str | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source.
 
     Ingest jobs start at ``earliest`` and tolerate offsets lost to retention
     (``failOnDataLoss=false``); a tail job passes ``latest``. With a username, the client
-    logs in with SASL_SSL / PLAIN. ``maxOffsetsPerTrigger`` bounds micro-batch size.
+    logs in with SASL_SSL / PLAIN. ``maxOffsetsPerTrigger`` bounds micro-batch size;
+    ``minPartitions`` splits offset ranges over more tasks than the topic has partitions.
     """
     options = {
         "kafka.bootstrap.servers": servers,
@@ -104,6 +111,8 @@ def kafka_options(
         )
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 

@@ -56,11 +56,16 @@ class Workspace:
         return f"{name}_{self.suffix}"
 
 
+def _messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A topic's messages as a stream, spread over the session's cores."""
+    return stream_messages(spark, tables_dir, name, min_partitions=spark.sparkContext.defaultParallelism)
+
+
 # ---- clickstream ---------------------------------------------------------------------------
 
 def _event_layers(spark: SparkSession, tables_dir: str) -> Workspace:
     ws = Workspace(spark, "clickstream")
-    clickstream.land_bronze(stream_messages(spark, tables_dir, EVENT_MESSAGES), ws.path("bronze"),
+    clickstream.land_bronze(_messages(spark, tables_dir, EVENT_MESSAGES), ws.path("bronze"),
                             ws.checkpoint("bronze"))
     clickstream.refine_events(spark, ws.path("bronze"), ws.path("silver"), ws.checkpoint("silver"))
     return ws
@@ -68,14 +73,14 @@ def _event_layers(spark: SparkSession, tables_dir: str) -> Workspace:
 
 def event_bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "event-bronze")
-    clickstream.land_bronze(stream_messages(spark, tables_dir, EVENT_MESSAGES), ws.path("bronze"),
+    clickstream.land_bronze(_messages(spark, tables_dir, EVENT_MESSAGES), ws.path("bronze"),
                             ws.checkpoint("bronze"))
     return read_layer(spark, ws.path("bronze"), BRONZE)
 
 
 def payment_bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "payment-bronze")
-    clickstream.land_bronze(stream_messages(spark, tables_dir, PAYMENT_MESSAGES), ws.path("bronze"),
+    clickstream.land_bronze(_messages(spark, tables_dir, PAYMENT_MESSAGES), ws.path("bronze"),
                             ws.checkpoint("bronze"))
     return read_layer(spark, ws.path("bronze"), BRONZE)
 
@@ -133,7 +138,7 @@ def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _land_orders(spark: SparkSession, tables_dir: str, ws: Workspace,
                  now: dt.datetime | None = None) -> str:
     table = ws.table("orders_raw")
-    orders.land_raw_orders(spark, stream_messages(spark, tables_dir, ORDER_MESSAGES), table,
+    orders.land_raw_orders(spark, _messages(spark, tables_dir, ORDER_MESSAGES), table,
                            ws.path("orders_raw"), ws.checkpoint("orders_raw"), JOB_ID, now=now)
     return table
 
@@ -269,7 +274,7 @@ def order_stream_to_gold_end_to_end(spark: SparkSession, tables_dir: str) -> Dat
 
 def payment_silver_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "payments")
-    clickstream.land_bronze(stream_messages(spark, tables_dir, PAYMENT_MESSAGES), ws.path("bronze"),
+    clickstream.land_bronze(_messages(spark, tables_dir, PAYMENT_MESSAGES), ws.path("bronze"),
                             ws.checkpoint("bronze"))
     payments.route_payments(spark, ws.path("bronze"), ws.path("payments_routed"), ws.checkpoint("silver"))
     return payments.read_payment_silver(spark, ws.path("payments_routed"))
