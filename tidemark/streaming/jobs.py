@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import metrics
@@ -154,8 +154,6 @@ def latest_raw_orders(spark: SparkSession, tables_dir: str, n: int = 50) -> Data
     raw = spark.read.table(_land_orders(spark, tables_dir, ws))
     order = [F.col("load_Time").desc(), F.col("offset").desc(), F.col("topic").asc(), F.col("partition").asc()]
     top = raw.orderBy(*order).limit(n)
-    from pyspark.sql import Window
-
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", "key", "value", "topic", "partition", "offset", "timestamp", "load_Time", "job_id")
 
