@@ -145,3 +145,27 @@ def test_legacy_order_tables(spark, tmp_path):
     bad = sorted(r.order_id for r in spark.read.parquet(invalid).collect())
     # a broken rule with an unknown product is invalid; a broken rule with a known product is not
     assert bad == ["7"]
+
+
+def test_current_state_merges_runs_and_ignores_replays(spark, tmp_path):
+    tables = write_tables(spark, str(tmp_path / "tables"), master=["P001"])
+    keys = master_keys(read_product_master(spark, tables))
+    day1 = dt.datetime(2026, 3, 5, tzinfo=UTC)
+    first = envelopes([order("1", amount=100), order("2", amount=5)], topic="order-events", start=day1)
+    # a day later: order 1 republished with a new amount, a replay of order 2's message,
+    # and a failing copy of order 1 that must change nothing
+    later = envelopes([order("1", amount=120), order("1", amount="XYZ")], topic="order-events",
+                      start=day1 + dt.timedelta(days=1), coords=[(0, 5), (0, 6)])
+    later.append(first[1])
+    source, raw_table = str(tmp_path / "source"), "raw_orders_state_test"
+    spark.sql(f"DROP TABLE IF EXISTS {raw_table}")
+    changes, cp = str(tmp_path / "current"), str(tmp_path / "cp_state")
+    for n, batch in enumerate((first, later)):
+        spark.createDataFrame(batch, ENVELOPE).coalesce(1).write.parquet(f"{source}/arrival={n}")
+        stream = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(source)
+        orders.land_raw_orders(spark, stream, raw_table, str(tmp_path / "raw"), str(tmp_path / "cp_raw"), "job-1")
+        orders.upsert_current_state(spark, raw_table, keys, changes, cp)
+    state = {r.order_id: r for r in orders.read_current_state(spark, changes).collect()}
+    assert state[1].amount == 120.0 and state[1].messages == 2
+    assert state[1].first_seen < state[1].last_updated
+    assert state[2].amount == 5.0 and state[2].messages == 1

@@ -1,18 +1,13 @@
 """Idempotent micro-batch outputs for ``foreachBatch`` jobs.
 
-Each micro-batch writes its rows into its own folder ``batch_id=N`` (replacing that folder
-if the batch is replayed after a failure), and reads what earlier batches committed through
-the ``batch_id < N`` partition filter. A replay therefore rewrites the same rows instead of
-appending them twice, and a batch never sees its own partial output.
+Each micro-batch writes its rows into its own folder ``batch_id=N``, replacing that folder if
+the batch is replayed after a failure, so a replay rewrites the same rows instead of
+appending them twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tidemark.streaming.runner import read_or_none
+from pyspark.sql import DataFrame
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -24,18 +19,3 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_folder(path, batch_id))
-
-
-def earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str],
-            schema: T.StructType) -> DataFrame:
-    """Selected columns of all rows committed by batches before ``batch_id``."""
-    existing = read_or_none(spark, path)
-    if existing is None:
-        return spark.createDataFrame([], schema)
-    return existing.where(F.col("batch_id") < batch_id).select(*columns)
-
-
-def unseen(candidates: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``candidates`` whose keys no earlier batch committed (NULL keys compare equal)."""
-    condition = [candidates[k].eqNullSafe(seen[k]) for k in keys]
-    return candidates.join(seen, condition, "left_anti")

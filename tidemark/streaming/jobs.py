@@ -224,12 +224,8 @@ def order_current_state_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     ws = Workspace(spark, "orders-state")
     raw = _land_orders(spark, tables_dir, ws)
     keys = master_keys(read_product_master(spark, tables_dir))
-    orders.upsert_current_state(spark, raw, keys, ws.path("orders_current"), ws.path("orders_current_coords"),
-                                ws.checkpoint("orders_current"))
-    state = orders.read_current_state(spark, ws.path("orders_current"))
-    if state is None:
-        raise RuntimeError("the current-state table was never written")
-    return state
+    orders.upsert_current_state(spark, raw, keys, ws.path("orders_current"), ws.checkpoint("orders_current"))
+    return orders.read_current_state(spark, ws.path("orders_current"))
 
 
 def order_dedup_within_horizon(spark: SparkSession, tables_dir: str, horizon: str = "1 hour") -> DataFrame:

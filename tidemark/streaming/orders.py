@@ -6,9 +6,8 @@
   all micro-batches (``keyed.first_arrival``, a stateful operator); valid rows and rejects go
   to one file sink partitioned by ``status``, committed together.
 * ``legacy_silver_orders``: the original valid / invalid tables, kept for comparison.
-* ``upsert_current_state``: a current-state table per order id; each micro-batch merges into
-  the previous version and writes a new one (``batch_id``/``version`` folders make a replayed
-  micro-batch rewrite itself).
+* ``upsert_current_state``: a current-state table per order id, kept in the state store and
+  written as per-micro-batch change rows that are merged on read.
 """
 
 from __future__ import annotations
@@ -25,9 +24,9 @@ from tidemark.operators.orders import coerce_orders, parse_orders, legacy_valid_
 from tidemark.plans.orders import REJECTED_COLUMNS, ROUTED_COLUMNS, current_state
 from tidemark.schemas import COORDINATES
 from tidemark.session import configure
-from tidemark.streaming.batches import earlier, unseen, write_batch
+from tidemark.streaming.batches import write_batch
 from tidemark.streaming.keyed import first_arrival
-from tidemark.streaming.runner import DRAIN, run, versions_below
+from tidemark.streaming.runner import DRAIN, run
 
 VALID_SILVER_COLUMNS = [
     "product_id", "order_id", "customer_id", "region", "quantity", "amount", "load_Time",
@@ -144,36 +143,23 @@ def legacy_silver_orders(spark: SparkSession, raw_table: str, keys: DataFrame, v
     return valid_query, invalid_query
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, *, keys: DataFrame, state_path: str,
-                 coordinates_path: str) -> None:
-    """Merge one micro-batch of raw rows into the current-state table (new version N)."""
-    spark = batch.sparkSession
-    routed = validate_orders(mark_known(_parsed(batch), keys))
-    passing = distinct_messages(coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS))
-    seen = earlier(spark, coordinates_path, batch_id, COORDINATES, COORDINATE_KEY)
-    fresh = unseen(passing, seen, COORDINATES).persist()
-    try:
-        write_batch(fresh.select(*COORDINATES), coordinates_path, batch_id)
-        incoming = _state_rows(fresh)
-        previous = versions_below(spark, state_path, "version", batch_id)
-        if previous:
-            before = spark.read.parquet(f"{state_path}/version={previous[-1]}")
-            incoming = before.unionByName(incoming)
-        merged = incoming.groupBy("order_id").agg(
-            F.max("_latest").alias("_latest"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_updated").alias("last_updated"),
-            F.sum("messages").alias("messages"),
-        )
-        merged.write.mode("overwrite").parquet(f"{state_path}/version={batch_id}")
-    finally:
-        fresh.unpersist()
-
-
-def _state_rows(passing: DataFrame) -> DataFrame:
-    latest = F.struct("timestamp", "partition", "offset", "customer_id", "region", "product_id",
-                      "quantity", "amount")
-    return passing.groupBy("order_id").agg(
+# Replayed copies of a message repeat its broker time; within this horizon they are removed by
+# state, later ones fall behind the broker-time watermark and are dropped as late.
+REPLAY_HORIZON = "1 hour"
+STATE_FIELDS = ["customer_id", "region", "product_id", "quantity", "amount"]
+
+
+def current_state_updates(raw_stream: DataFrame, keys: DataFrame, replay_horizon: str = REPLAY_HORIZON) -> DataFrame:
+    """Per order id, the running current state, emitted for the keys a micro-batch changed.
+
+    Passing messages are deduplicated by coordinate (replays), then aggregated per order id in
+    the state store: the latest message by arrival, first and last arrival, message count.
+    """
+    routed = validate_orders(mark_known(_parsed(raw_stream), keys))
+    passing = coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS)
+    once = passing.withWatermark("timestamp", replay_horizon).dropDuplicates([*COORDINATES, "timestamp"])
+    latest = F.struct("timestamp", "partition", "offset", *STATE_FIELDS)
+    return once.groupBy("order_id").agg(
         F.max(latest).alias("_latest"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_updated"),
@@ -181,40 +167,34 @@ def _state_rows(passing: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current_state(spark: SparkSession, raw_table: str, keys: DataFrame, state_path: str,
-                         coordinates_path: str, checkpoint: str, trigger: str | None = DRAIN):
+def upsert_current_state(spark: SparkSession, raw_table: str, keys: DataFrame, changes_path: str,
+                         checkpoint: str, trigger: str | None = DRAIN):
+    """Merge each micro-batch into the keyed current-state table.
+
+    The table is kept as change rows (merge on read): micro-batch N writes the new state of the
+    order ids it touched to ``batch_id=N``, replacing that folder if the batch is replayed, and
+    ``read_current_state`` takes each order id's row from its latest batch. A trigger costs work
+    in proportion to its own messages, not to the size of the table.
+    """
     configure(spark)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, keys=keys, state_path=state_path, coordinates_path=coordinates_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, changes_path, batch_id)
 
-    return run(spark.readStream.table(raw_table).writeStream.foreachBatch(each), checkpoint, trigger)
+    updates = current_state_updates(spark.readStream.table(raw_table), keys)
+    return run(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
-def read_current_state(spark: SparkSession, state_path: str) -> DataFrame | None:
-    versions = versions_below(spark, state_path, "version", 2**62)
-    if not versions:
-        return None
-    state = spark.read.parquet(f"{state_path}/version={versions[-1]}")
-    return state.select(
-        "order_id",
-        *[F.col(f"_latest.{c}").alias(c) for c in ("customer_id", "region", "product_id", "quantity", "amount")],
-        "first_seen", "last_updated", "messages",
+def read_current_state(spark: SparkSession, changes_path: str) -> DataFrame:
+    changes = spark.read.parquet(changes_path)
+    record = F.struct("_latest", "first_seen", "last_updated", "messages")
+    current = changes.groupBy("order_id").agg(F.max_by(record, "batch_id").alias("_s")).select("order_id", "_s.*")
+    return current.select(
+        "order_id", *[F.col(f"_latest.{c}").alias(c) for c in STATE_FIELDS], "first_seen", "last_updated",
+        "messages",
     )
 
 
-__all__ = [
-    "current_state",
-    "land_raw_orders",
-    "read_current_state",
-    "legacy_silver_orders",
-    "read_rejected",
-    "read_valid",
-    "route_orders",
-    "upsert_current_state",
-]
-
-
 def land_typed_orders(spark: SparkSession, messages: DataFrame, path: str, checkpoint: str,
                       with_channel: bool, trigger: str | None = DRAIN):
     """Land order payload fields (as text) with coordinates into a typed raw layer.
