@@ -184,3 +184,40 @@ rejected AS (
 SELECT event_date, rule, CAST(count(*) AS BIGINT) AS rejected
 FROM (SELECT event_date, unnest(failed_rules) AS rule FROM rejected) GROUP BY event_date, rule
 """
+
+# Valid messages before deduplication, one per coordinate, with the frontier each meets.
+FRONTIER = r""",
+valid_msgs AS (
+  SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS arrived, event_id,
+         event_ts AS event_time, event_date
+  FROM checked WHERE is_valid),
+framed AS (
+  SELECT *, max(event_time) OVER (ORDER BY arrived, "partition", "offset", topic
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+  FROM valid_msgs),
+lateness AS (
+  SELECT *, (epoch_us(frontier) - epoch_us(event_time)) / 1000000.0 AS lateness_seconds FROM framed)
+"""
+
+LATE_EVENT_AUDIT = "WITH " + PARSED_EVENTS + FRONTIER + r"""
+SELECT topic, "partition", "offset", event_id, event_time, arrived, frontier, lateness_seconds
+FROM lateness WHERE lateness_seconds >= 120
+"""
+
+LATE_EVENT_DAILY_RATE = "WITH " + PARSED_EVENTS + FRONTIER + r"""
+SELECT event_date, CAST(count(*) AS BIGINT) AS valid_messages,
+       CAST(count(*) FILTER (WHERE lateness_seconds >= 120) AS BIGINT) AS late_messages,
+       count(*) FILTER (WHERE lateness_seconds >= 120) / count(*) AS late_share,
+       max(lateness_seconds) FILTER (WHERE lateness_seconds >= 120) AS max_lateness_seconds
+FROM lateness GROUP BY event_date
+"""
+
+EVENT_DEDUP = "WITH " + PARSED_EVENTS + r""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id, event_ts
+                               ORDER BY "timestamp", "partition", "offset") AS arrival
+  FROM checked)
+SELECT event_id, event_ts, user_id, session_id, event_type, product_id, amount, event_date,
+       topic, "partition", "offset"
+FROM ranked WHERE arrival = 1
+"""

@@ -85,3 +85,69 @@ SELECT customer_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(quantity_num) A
        CAST(count(DISTINCT region) AS BIGINT) AS regions
 FROM valid GROUP BY customer_id
 """
+
+ORDER_CHANGES = "WITH " + ROUTED_ORDERS + r""",
+passing AS (SELECT DISTINCT * EXCLUDE (product_known, is_valid) FROM routed WHERE is_valid),
+versions AS (
+  SELECT order_num,
+         count(DISTINCT {'c': customer_id, 'r': region, 'p': product_id, 'q': quantity_num, 'a': amount_num}) AS versions,
+         arg_min({'a': amount_num, 'q': quantity_num}, {'t': "timestamp", 'p': "partition", 'o': "offset"}) AS f,
+         arg_max({'a': amount_num, 'q': quantity_num}, {'t': "timestamp", 'p': "partition", 'o': "offset"}) AS l
+  FROM passing GROUP BY order_num)
+SELECT order_num AS order_id, CAST(versions AS BIGINT) AS versions, f.a AS first_amount, l.a AS last_amount,
+       f.q AS first_quantity, l.q AS last_quantity
+FROM versions WHERE versions >= 2
+"""
+
+ORDER_CURRENT_STATE = "WITH " + ROUTED_ORDERS + r""",
+passing AS (SELECT DISTINCT * EXCLUDE (product_known, is_valid) FROM routed WHERE is_valid),
+state AS (
+  SELECT order_num,
+         arg_max({'c': customer_id, 'r': region, 'p': product_id, 'q': quantity_num, 'a': amount_num},
+                 {'t': "timestamp", 'p': "partition", 'o': "offset"}) AS s,
+         min("timestamp") AS first_seen, max("timestamp") AS last_updated, count(*) AS messages
+  FROM passing GROUP BY order_num)
+SELECT order_num AS order_id, s.c AS customer_id, s.r AS region, s.p AS product_id, s.q AS quantity,
+       s.a AS amount, timezone('UTC', first_seen) AS first_seen, timezone('UTC', last_updated) AS last_updated,
+       CAST(messages AS BIGINT) AS messages
+FROM state
+"""
+
+# The legacy valid-order filter over all rows (repeats kept), with conversions.
+LEGACY_VALID_ROWS = r""",
+legacy AS (
+  SELECT * FROM c
+  WHERE order_id IS NOT NULL AND cust_id IS NOT NULL AND region IS NOT NULL AND product_id IS NOT NULL
+    AND quantity IS NOT NULL AND amount IS NOT NULL AND product_id <> ''
+    AND amount_num > 0 AND quantity_num > 0
+    AND regexp_full_match(product_id, 'P[0-9]{3}\n?') AND region IN ('US', 'UK', 'IN', 'AU', 'CA'))
+"""
+
+LEGACY_VALID_ORDERS = "WITH " + ROUTED_ORDERS + LEGACY_VALID_ROWS + r"""
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", order_num AS order_id,
+       customer_id, region, product_id, quantity_num AS quantity, amount_num AS amount
+FROM legacy
+"""
+
+KNOWN_PRODUCT_ORDERS = "WITH " + ROUTED_ORDERS + LEGACY_VALID_ROWS + r"""
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", order_num AS order_id,
+       customer_id, region, product_id, quantity_num AS quantity, amount_num AS amount
+FROM legacy WHERE product_known
+"""
+
+ORDER_DEDUP = "WITH " + ROUTED_ORDERS + LEGACY_VALID_ROWS + r""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_num ORDER BY "timestamp", "partition", "offset") AS arrival
+  FROM legacy)
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", order_num AS order_id,
+       customer_id, region, product_id, quantity_num AS quantity, amount_num AS amount
+FROM ranked WHERE arrival = 1
+"""
+
+MASTER_COVERAGE_GAPS = "WITH " + ROUTED_ORDERS + r""",
+msgs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", order_id, product_id FROM c
+         WHERE regexp_full_match(product_id, 'P[0-9]{3}') AND NOT product_known)
+SELECT product_id, CAST(count(*) AS BIGINT) AS messages, CAST(count(DISTINCT order_id) AS BIGINT) AS order_ids,
+       timezone('UTC', min("timestamp")) AS first_arrival, timezone('UTC', max("timestamp")) AS last_arrival
+FROM msgs GROUP BY product_id
+"""
