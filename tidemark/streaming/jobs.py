@@ -196,19 +196,20 @@ def _legacy_tables(spark: SparkSession, tables_dir: str, ws: Workspace) -> None:
         spark, raw, keys, ws.path("orders_silver_valid"), ws.path("orders_silver_invalid"),
         (ws.checkpoint("orders_silver_valid"), ws.checkpoint("orders_silver_invalid")),
         SILVER_JOB_ID,
+        tables=(ws.table("orders_silver_valid"), ws.table("orders_silver_invalid")),
     )
 
 
 def order_valid_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "orders-silver")
     _legacy_tables(spark, tables_dir, ws)
-    return spark.read.parquet(ws.path("orders_silver_valid")).select(*orders.VALID_SILVER_COLUMNS)
+    return spark.read.table(ws.table("orders_silver_valid")).select(*orders.VALID_SILVER_COLUMNS)
 
 
 def order_invalid_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "orders-silver")
     _legacy_tables(spark, tables_dir, ws)
-    return spark.read.parquet(ws.path("orders_silver_invalid")).select(*orders.INVALID_SILVER_COLUMNS)
+    return spark.read.table(ws.table("orders_silver_invalid")).select(*orders.INVALID_SILVER_COLUMNS)
 
 
 def valid_orders_in_load_order(spark: SparkSession, tables_dir: str) -> DataFrame:

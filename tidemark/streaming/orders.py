@@ -112,7 +112,8 @@ def read_rejected(spark: SparkSession, root: str) -> DataFrame:
 
 def legacy_silver_orders(spark: SparkSession, raw_table: str, keys: DataFrame, valid_path: str,
                          invalid_path: str, checkpoints: tuple[str, str], job_id: str,
-                         trigger: str | None = DRAIN, now: dt.datetime | None = None):
+                         trigger: str | None = DRAIN, now: dt.datetime | None = None,
+                         tables: tuple[str, str] | None = None):
     """The original valid and invalid order tables.
 
     Valid: legacy filter and conversions, dedup on the converted order id across all input
@@ -131,14 +132,16 @@ def legacy_silver_orders(spark: SparkSession, raw_table: str, keys: DataFrame, v
     )
     first = first_arrival(candidates, ["order_id"])
     valid = stamp(keep_known(first, keys), "silver", job_id, now).select(*VALID_SILVER_COLUMNS)
+    valid_table, invalid_table = tables or (None, None)
     valid_query = run(valid.writeStream.format("parquet").outputMode("append"), checkpoints[0], trigger,
-                      path=valid_path)
+                      table=valid_table, path=valid_path)
     suspects = coerce_orders(_parsed(spark.readStream.table(raw_table)), in_place=False).where(
         suspect_condition()
     )
     invalid = keep_unknown(suspects, keys).select(*INVALID_SILVER_COLUMNS)
     invalid_query = run(
-        invalid.writeStream.format("parquet").outputMode("append"), checkpoints[1], trigger, path=invalid_path
+        invalid.writeStream.format("parquet").outputMode("append"), checkpoints[1], trigger,
+        table=invalid_table, path=invalid_path,
     )
     return valid_query, invalid_query
 
