@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.payload import as_text
+from tidemark.functions.payload import as_text, parse_payload
 from tidemark.schemas import COORDINATES
 
 LOAD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -60,7 +60,8 @@ def peek(df: DataFrame, column: str, member: str, alias: str | None = None) -> C
     payload that is not a complete JSON object gives NULL.
     """
     one = T.StructType([T.StructField(member, T.StringType())])
-    return F.from_json(F.col(column), one).getField(member).alias(alias or member)
+    (value,) = parse_payload(F.col(column), one)
+    return value.alias(alias or member)
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

@@ -221,3 +221,74 @@ SELECT event_id, event_ts, user_id, session_id, event_type, product_id, amount,
        topic, "partition", "offset"
 FROM ranked WHERE arrival = 1
 """
+
+SILVER_EVENTS = "WITH " + PARSED_EVENTS + r"""
+SELECT event_id, user_id, session_id, event_time, event_type, product_id, amount, event_date FROM silver
+"""
+
+EVENT_QUARANTINE = "WITH " + PARSED_EVENTS + r"""
+SELECT DISTINCT topic, "partition", "offset", raw_event, event_id, user_id, session_id, event_ts AS event_time,
+  event_type, product_id, amount, event_date,
+  list_filter([
+    CASE WHEN event_id IS NULL THEN 'event_id_present' END,
+    CASE WHEN user_id IS NULL THEN 'user_id_present' END,
+    CASE WHEN NOT coalesce(amount >= 0 AND NOT isnan(amount) AND NOT isinf(amount), false)
+         THEN 'amount_non_negative' END,
+    CASE WHEN NOT coalesce(event_type IN ('view', 'add_to_cart', 'purchase'), false) THEN 'event_type_allowed' END,
+    CASE WHEN event_ts IS NULL THEN 'event_time_valid' END], lambda x: x IS NOT NULL) AS failed_rules
+FROM checked WHERE NOT is_valid
+"""
+
+# Every parsed row with its instant and date (the legacy filters' input).
+_LEGACY_ROWS = r"""
+SELECT topic, "partition", "offset", event_id, user_id, session_id, event_ts AS event_time, event_type,
+       product_id, amount, event_date
+FROM checked
+"""
+
+LEGACY_VALID_EVENTS = "WITH " + PARSED_EVENTS + _LEGACY_ROWS + r"""
+WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND (amount >= 0 OR isnan(amount))
+  AND event_type IN ('view', 'add_to_cart', 'purchase')
+"""
+
+LEGACY_INVALID_EVENTS = "WITH " + PARSED_EVENTS + _LEGACY_ROWS + r"""
+WHERE event_id IS NULL OR user_id IS NULL OR (amount < 0 AND NOT isnan(amount))
+   OR (event_type IS NOT NULL AND event_type NOT IN ('view', 'add_to_cart', 'purchase'))
+"""
+
+UNROUTED_EVENTS = "WITH " + PARSED_EVENTS + _LEGACY_ROWS + r"""
+WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND NOT coalesce(amount < 0 AND NOT isnan(amount), false)
+  AND (event_type IS NULL OR event_type IN ('view', 'add_to_cart', 'purchase'))
+  AND (amount IS NULL OR event_type IS NULL)
+"""
+
+EVENT_PAYLOAD_PARSE = "WITH " + PARSED_EVENTS + r"""
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", raw_event, event_id, user_id,
+       session_id, event_time, event_type, product_id, amount
+FROM parsed
+"""
+
+EVENT_TIME_NORMALIZATION = "WITH " + PARSED_EVENTS + r"""
+SELECT topic, "partition", "offset", event_id, event_time, event_ts, CAST(event_ts AS DATE) AS event_date FROM parsed
+"""
+
+HOURLY_EVENT_COUNTS = "WITH " + PARSED_EVENTS + r"""
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end, event_type,
+       CAST(count(*) AS BIGINT) AS events, CAST(round(sum(CAST(amount AS DECIMAL(38, 6))), 2) AS DOUBLE) AS amount
+FROM silver GROUP BY ALL
+"""
+
+EVENT_BRONZE = r"""
+SELECT decode(value) AS raw_event, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
+FROM event_messages
+"""
+
+BRONZE_USER_PEEK = r"""
+SELECT CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN
+         CASE WHEN json_type(decode(value), '$.user_id') = 'VARCHAR' THEN decode(value)->>'$.user_id'
+              WHEN json_type(decode(value), '$.user_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract(decode(value), '$.user_id')::VARCHAR END END AS user_id,
+       "partition", "offset"
+FROM event_messages
+"""

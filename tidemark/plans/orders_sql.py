@@ -151,3 +151,12 @@ SELECT product_id, CAST(count(*) AS BIGINT) AS messages, CAST(count(DISTINCT ord
        timezone('UTC', min("timestamp")) AS first_arrival, timezone('UTC', max("timestamp")) AS last_arrival
 FROM msgs GROUP BY product_id
 """
+
+ORDER_ID_DUPLICATE_PROFILE = "WITH " + ROUTED_ORDERS + r"""
+SELECT CAST((SELECT count(*) FROM order_messages) AS BIGINT) AS input_rows,
+       CAST(count(DISTINCT {'t': topic, 'p': "partition", 'o': "offset"}) AS BIGINT) AS distinct_messages,
+       CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS null_order_ids,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS distinct_order_texts,
+       CAST(count(DISTINCT order_num) AS BIGINT) AS distinct_order_ids
+FROM c
+"""

@@ -47,3 +47,8 @@ SELECT user_id, CAST(succeeded AS BIGINT) AS succeeded, CAST(failed AS BIGINT) A
        CAST(round(paid, 2) AS DOUBLE) AS paid, failed / (succeeded + failed) AS failure_rate
 FROM totals
 """
+
+PAYMENT_BRONZE = r"""
+SELECT decode(value) AS raw_event, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
+FROM payment_messages
+"""

@@ -20,3 +20,20 @@ SELECT topic, "partition", "offset", CAST(count(*) AS BIGINT) AS copies,
        count(DISTINCT {'k': key, 'v': value, 't': "timestamp"}) = 1 AS identical
 FROM all_messages GROUP BY topic, "partition", "offset" HAVING count(*) > 1
 """
+
+MESSAGE_ENVELOPE_DECODE = "WITH " + ALL_MESSAGES + """
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", decode(key) AS key_text,
+       decode(value) AS payload
+FROM all_messages
+"""
+
+RESENT_PAYLOADS = "WITH " + ALL_MESSAGES + """,
+msgs AS (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM all_messages WHERE value IS NOT NULL),
+grouped AS (
+  SELECT topic, value, count(*) AS copies, min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
+  FROM msgs GROUP BY topic, value HAVING count(*) > 1)
+SELECT topic, decode(value) AS payload, CAST(copies AS BIGINT) AS copies,
+       timezone('UTC', first_arrival) AS first_arrival, timezone('UTC', last_arrival) AS last_arrival,
+       (epoch_us(last_arrival) - epoch_us(first_arrival)) / 1000000.0 AS span_seconds
+FROM grouped
+"""
