@@ -160,3 +160,19 @@ SELECT CAST((SELECT count(*) FROM order_messages) AS BIGINT) AS input_rows,
        CAST(count(DISTINCT order_num) AS BIGINT) AS distinct_order_ids
 FROM c
 """
+
+ORDER_FIELD_COERCION = "WITH " + ROUTED_ORDERS + r"""
+SELECT topic, "partition", "offset", order_num AS order_id, customer_id, region, product_id,
+       quantity_num AS quantity, amount_num AS amount
+FROM c
+"""
+
+PRODUCT_ORDER_VOLUME = "WITH " + ROUTED_ORDERS + r""",
+categories AS (
+  SELECT product_id, (arg_max({'c': category}, updated_at)).c AS category FROM product_master GROUP BY product_id)
+SELECT v.product_id, categories.category, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(quantity_num) AS BIGINT) AS units,
+       CAST(round(sum(CAST(amount_num AS DECIMAL(38, 6))), 2) AS DOUBLE) AS revenue
+FROM valid v LEFT JOIN categories USING (product_id)
+GROUP BY v.product_id, categories.category
+"""
