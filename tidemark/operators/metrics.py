@@ -314,3 +314,21 @@ def user_activity_with_payments(silver: DataFrame, payments: DataFrame) -> DataF
         F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
         rounded_money(F.coalesce("_paid", zero)).alias("paid"),
     )
+
+
+def daily_session_conversion(silver: DataFrame) -> DataFrame:
+    """Per UTC day: user sessions seen, sessions with at least one purchase, and their ratio.
+
+    A session is a (user, session id) pair with a non-NULL session id; a session that spans
+    midnight counts on each day it has events. Sessions are collapsed first, so a long session
+    never holds its events in one place.
+    """
+    per_session = (
+        silver.where(F.col("session_id").isNotNull())
+        .groupBy("event_date", "user_id", "session_id")
+        .agg(F.max(_is("purchase").cast("int")).alias("bought"))
+    )
+    daily = per_session.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("bought").cast("long").alias("converting_sessions")
+    )
+    return daily.withColumn("conversion_rate", F.col("converting_sessions") / F.col("sessions"))

@@ -275,3 +275,8 @@ def user_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_event_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.hourly_event_counts(silver_events(spark, tables_dir))
+
+
+def daily_session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's user sessions that contain a purchase."""
+    return metrics.daily_session_conversion(silver_events(spark, tables_dir))

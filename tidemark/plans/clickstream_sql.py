@@ -292,3 +292,13 @@ SELECT CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJEC
        "partition", "offset"
 FROM event_messages
 """
+
+DAILY_SESSION_CONVERSION = "WITH " + PARSED_EVENTS + r""",
+per_session AS (
+  SELECT event_date, user_id, session_id, bool_or(event_type = 'purchase') AS bought
+  FROM silver WHERE session_id IS NOT NULL GROUP BY event_date, user_id, session_id)
+SELECT event_date, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS converting_sessions,
+       count(*) FILTER (WHERE bought) / count(*) AS conversion_rate
+FROM per_session GROUP BY event_date
+"""
