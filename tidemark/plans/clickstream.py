@@ -139,20 +139,34 @@ def event_rule_failure_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def event_row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row reconciling input with silver, quarantine and dropped duplicates."""
+    """One row reconciling input with silver, quarantine and dropped duplicates.
+
+    Rows are first collapsed per message coordinate (copies are identical, so any copy
+    carries the verdict); every count then reads that narrow per-message table, whose shuffle
+    Spark reuses, instead of expanding each input row once per distinct count.
+    """
     v = validated_events(spark, tables_dir)
-    coords = F.struct(*[F.col(c) for c in COORDINATES])
-    counts = v.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_distinct(coords).alias("distinct_messages"),
-        F.count_distinct(F.when(F.col("is_valid"), coords)).alias("valid_messages"),
-        F.count_distinct(F.when(F.col("is_valid"), F.struct("event_id", "event_ts"))).alias("silver_rows"),
-        F.count_distinct(F.when(~F.col("is_valid"), coords)).alias("rejected"),
+    per_message = v.groupBy(*COORDINATES).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.first("is_valid").alias("_valid"),
+        F.first("event_id").alias("event_id"),
+        F.first("event_ts").alias("event_ts"),
+    )
+    messages = per_message.agg(
+        F.sum("_rows").alias("input_rows"),
+        F.count(F.lit(1)).alias("distinct_messages"),
+        F.count(F.when(F.col("_valid"), F.lit(1))).alias("valid_messages"),
+        F.count(F.when(~F.col("_valid"), F.lit(1))).alias("rejected"),
+    )
+    silver = (
+        per_message.where("_valid").groupBy("event_id", "event_ts").agg(F.lit(1).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("silver_rows"))
     )
+    counts = messages.withColumn("_one", F.lit(1)).join(F.broadcast(silver.withColumn("_one", F.lit(1))), "_one")
     return counts.select(
-        "input_rows",
+        F.col("input_rows").cast("long").alias("input_rows"),
         "distinct_messages",
-        (F.col("input_rows") - F.col("distinct_messages")).alias("replayed_rows"),
+        (F.col("input_rows") - F.col("distinct_messages")).cast("long").alias("replayed_rows"),
         "valid_messages",
         "silver_rows",
         (F.col("valid_messages") - F.col("silver_rows")).alias("duplicates"),

@@ -150,18 +150,31 @@ def order_routing_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row reconciling input with routed valid orders, rejects and dropped duplicates.
+
+    Collapses rows per message coordinate first (copies are identical), then counts from that
+    narrow table; valid orders are the distinct converted ids among passing messages.
+    """
     routed = route_orders(parsed_orders(spark, tables_dir), product_keys(spark, tables_dir))
-    coords = F.struct(*[F.col(c) for c in COORDINATES])
-    counts = routed.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_distinct(coords).alias("distinct_messages"),
-        F.count_distinct(F.when(F.col("is_valid"), coords)).alias("passing_messages"),
-        F.count_distinct(F.when(F.col("is_valid"), strict_int("order_id"))).alias("valid_orders"),
-        F.count_distinct(F.when(~F.col("is_valid"), coords)).alias("rejected"),
+    per_message = routed.groupBy(*COORDINATES).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.first("is_valid").alias("_valid"),
+        F.first(strict_int("order_id")).alias("_order"),
+    )
+    messages = per_message.agg(
+        F.sum("_rows").alias("input_rows"),
+        F.count(F.lit(1)).alias("distinct_messages"),
+        F.count(F.when(F.col("_valid"), F.lit(1))).alias("passing_messages"),
+        F.count(F.when(~F.col("_valid"), F.lit(1))).alias("rejected"),
+    )
+    valid = (
+        per_message.where("_valid").groupBy("_order").agg(F.lit(1).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("valid_orders"))
     )
+    counts = messages.withColumn("_one", F.lit(1)).join(F.broadcast(valid.withColumn("_one", F.lit(1))), "_one")
     return counts.select(
-        "input_rows", "distinct_messages", "passing_messages", "valid_orders",
-        (F.col("passing_messages") - F.col("valid_orders")).alias("duplicates"), "rejected",
+        F.col("input_rows").cast("long").alias("input_rows"), "distinct_messages", "passing_messages",
+        "valid_orders", (F.col("passing_messages") - F.col("valid_orders")).alias("duplicates"), "rejected",
     )
 
 
