@@ -169,3 +169,26 @@ def test_current_state_merges_runs_and_ignores_replays(spark, tmp_path):
     assert state[1].amount == 120.0 and state[1].messages == 2
     assert state[1].first_seen < state[1].last_updated
     assert state[2].amount == 5.0 and state[2].messages == 1
+
+
+def test_first_in_batch_keeps_first_arrival_per_key(spark):
+    from tidemark.streaming.keyed import first_in_batch
+
+    t = dt.datetime(2026, 3, 5, tzinfo=UTC)
+    rows = [
+        (1, t, 2, 10, "late copy"), (1, t, 1, 99, "first: lower partition"), (2, t, 0, 5, "only"),
+        (None, t + dt.timedelta(seconds=1), 0, 1, "second null"), (None, t, 0, 2, "first null"),
+    ]
+    df = spark.createDataFrame(rows, "k int, timestamp timestamp, partition int, offset long, note string")
+    got = sorted((r.k if r.k is not None else -1, r.note) for r in first_in_batch(df, ["k"]).collect())
+    assert got == [(-1, "first null"), (1, "first: lower partition"), (2, "only")]
+
+
+def test_quarantine_reader_collapses_a_message_landed_twice(spark, tmp_path):
+    bronze, root, cp = str(tmp_path / "bronze"), str(tmp_path / "silver"), str(tmp_path / "cp")
+    # the same broken message (same coordinate) arrives in two landing files
+    _bronze_batch(spark, bronze, 0, ["junk", event("a")])
+    _bronze_batch(spark, bronze, 0, ["junk"])
+    clickstream.refine_events(spark, bronze, root, cp)
+    assert clickstream.read_quarantine(spark, root).count() == 1
+    assert clickstream.read_silver(spark, root).count() == 1
