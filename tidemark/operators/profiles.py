@@ -60,14 +60,12 @@ def replayed_message_copies(messages: DataFrame) -> DataFrame:
 def resent_payloads(messages: DataFrame) -> DataFrame:
     """Identical payloads (byte for byte) delivered under more than one coordinate.
 
-    Groups on a 64-bit hash of the payload next to the payload itself, so the shuffle key is
-    cheap to compare while equality stays exact.
+    One grouping by (topic, payload) with a distinct count of coordinates: Spark plans it as a
+    partial aggregation on (topic, payload, coordinate), so replayed copies collapse map-side
+    and payloads cross the network once.
     """
-    distinct = messages.where(F.col("value").isNotNull()).groupBy(*COORDINATES).agg(
-        F.first("value").alias("value"), F.min("timestamp").alias("timestamp")
-    )
-    grouped = distinct.groupBy("topic", F.xxhash64("value").alias("_h"), "value").agg(
-        F.count(F.lit(1)).alias("copies"),
+    grouped = messages.where(F.col("value").isNotNull()).groupBy("topic", "value").agg(
+        F.count_distinct(F.struct("partition", "offset")).alias("copies"),
         F.min("timestamp").alias("first_arrival"),
         F.max("timestamp").alias("last_arrival"),
     )
