@@ -77,3 +77,46 @@ def test_text_fields_keep_literal_number_text(spark):
         "order_id", "amount", "quantity").collect()]
     assert got == [("7", "1e3", "-2"), ("7", "553.830", " 3"), ("1.5", "NaN", "1e3"),
                    (None, "12345678.9", None), (None, "12345678.9", None)]
+
+
+def _int_rule(text):
+    import re
+
+    if text is None or not re.fullmatch(r" *[+-]?[0-9]+ *", text):
+        return None
+    value = int(text.strip())
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def _double_rule(text):
+    import math
+    import re
+
+    if text is None or not re.fullmatch(r" *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity) *", text):
+        return None
+    value = float(text.strip())
+    return "NaN" if math.isnan(value) else value
+
+
+def test_conversions_match_a_plain_statement_of_the_rules(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789 +-.eE") + ["NaN", "Infinity", "x", "1_0", "\n", "2147483648"])
+    texts = st.lists(alphabet, min_size=0, max_size=8).map("".join)
+    samples = []
+
+    @settings(max_examples=400, suppress_health_check=list(HealthCheck), deadline=None)
+    @given(texts)
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    samples += ["2147483647", "-2147483648", "2147483648", " 007 ", "1e3", ".5", "5.", "+NaN", None]
+    df = spark.createDataFrame([(t,) for t in samples], "s string")
+    rows = df.select("s", strict_int("s").alias("i"), strict_double("s").alias("d")).collect()
+    for r in rows:
+        assert r.i == _int_rule(r.s), r.s
+        want = _double_rule(r.s)
+        got = "NaN" if r.d is not None and r.d != r.d else r.d
+        assert got == want, r.s
