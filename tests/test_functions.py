@@ -120,3 +120,32 @@ def test_conversions_match_a_plain_statement_of_the_rules(spark):
         want = _double_rule(r.s)
         got = "NaN" if r.d is not None and r.d != r.d else r.d
         assert got == want, r.s
+
+
+def test_iso_instant_matches_python_on_a_grid(spark):
+    import itertools
+    import re
+
+    ensure_utc(spark)
+    dates = ["2026-03-05", "2024-02-29", "2026-02-30", "2026-13-01", "026-03-05"]
+    times = ["00:00:00", "23:59:59", "24:00:00", "12:60:00", "7:00:00"]
+    fractions = ["", ".1", ".123456", ".1234567", "."]
+    zones = ["", "Z", "+05:30", "-11:00", "+0530", "z", " UTC"]
+    texts = [d + "T" + t + f + z for d, t, f, z in itertools.product(dates, times, fractions, zones)]
+    texts += ["2026-03-05 10:00:00", "2026-03-05", "1772409600", ""]
+
+    def rule(text):
+        pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+        if not re.fullmatch(pattern, text):
+            return None
+        try:
+            parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+        except ValueError:
+            return None
+        if parsed.tzinfo is None:
+            parsed = parsed.replace(tzinfo=dt.timezone.utc)
+        return parsed.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r.s: r.t for r in df.select("s", F.date_format(iso_instant("s"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).collect()}
+    assert got == {t: rule(t) for t in texts}
