@@ -149,3 +149,46 @@ def test_iso_instant_matches_python_on_a_grid(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = {r.s: r.t for r in df.select("s", F.date_format(iso_instant("s"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).collect()}
     assert got == {t: rule(t) for t in texts}
+
+
+def test_payload_parse_matches_python_json(spark):
+    import json
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # made-up payloads: every field may be missing, null, text, an integer, a float or nested
+    value = st.one_of(
+        st.none(), st.text(alphabet="abcP 7.-", max_size=6), st.integers(-(2**40), 2**40),
+        st.floats(allow_nan=False, allow_infinity=False, width=32), st.just({"n": 1}),
+    )
+    payload = st.dictionaries(st.sampled_from(EVENT_PAYLOAD.fieldNames()), value, max_size=7)
+    samples = []
+
+    @settings(max_examples=300, suppress_health_check=list(HealthCheck), deadline=None)
+    @given(payload)
+    def collect(p):
+        samples.append(json.dumps(p))
+
+    collect()
+
+    def expected(raw):
+        data = json.loads(raw)
+        row = {}
+        for field in EVENT_PAYLOAD.fields:
+            v = data.get(field.name)
+            kind = field.dataType.simpleString()
+            if v is None or isinstance(v, bool):
+                row[field.name] = None
+            elif kind == "string":
+                row[field.name] = v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+            elif kind == "int":
+                row[field.name] = v if isinstance(v, int) and -(2**31) <= v < 2**31 else None
+            else:
+                row[field.name] = float(v) if isinstance(v, (int, float)) else None
+        return row
+
+    df = spark.createDataFrame([(s,) for s in samples], "raw string")
+    rows = df.select("raw", *parse_payload(F.col("raw"), EVENT_PAYLOAD)).collect()
+    for r in rows:
+        assert {k: r[k] for k in EVENT_PAYLOAD.fieldNames()} == expected(r.raw), r.raw
