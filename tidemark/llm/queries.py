@@ -3,9 +3,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import simhash
+from tidemark.llm import embeddings, simhash, toxicity
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -17,3 +18,27 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash fingerprints."""
     ensure_checkpoint_dir(spark)
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings among those of equal label."""
+    ensure_checkpoint_dir(spark)
+    return embeddings.near_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of all documents, chosen by their id: their labels are never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.SentenceModel:
+    """The sentence model fitted on labelled documents that aren't held out."""
+    labels = _table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.fit(_table(spark, tables_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, with its offending sentences."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity_model(spark, tables_dir)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "offending")
