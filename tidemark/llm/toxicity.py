@@ -57,30 +57,46 @@ class SentenceModel:
         return odds
 
 
+def telling_features(features: np.ndarray, document: np.ndarray, toxic: np.ndarray, least: float = 4.0) -> np.ndarray:
+    """Which features occur in clearly more (or fewer) toxic than clean documents, by ``least``
+    standard errors. The rest are mostly rare words, by which a model would learn texts by heart."""
+    pairs = np.unique(features.astype(np.int64) * toxic.size + document)
+    bad = toxic[pairs % toxic.size] == 1
+    in_toxic, in_clean = (np.bincount(pairs[x] // toxic.size, minlength=FEATURES) for x in (bad, ~bad))
+    n_toxic = max(int(toxic.sum()), 1)
+    n_clean = max(toxic.size - n_toxic, 1)
+    share = (in_toxic + in_clean) / max(toxic.size, 1)
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n_toxic + 1 / n_clean))
+    return np.abs(in_toxic / n_toxic - in_clean / n_clean) >= least * error
+
+
 def fit_noisy_or(features: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray,
-                 steps: int = 200, rate: float = 0.15, decay: float = 1e-4) -> SentenceModel:
+                 steps: int = 300, rate: float = 0.15, decay: float = 1e-5, toxic_weight: float = 0.3) -> SentenceModel:
     """Fit sentence weights to document labels by full-batch Adam.
 
     ``features[k]`` occurs in sentence ``sentence[k]``, sentence ``s`` belongs to ``document[s]``
-    and ``toxic`` is 0 or 1 per document. With ``z`` a sentence's log-odds, a document is clean with
-    probability ``exp(-sum(log(1 + exp(z))))``. Without both labels present every score stays near 0.
+    and ``toxic`` is 0 or 1 per document; the toxic ones together weigh ``toxic_weight`` of 1. With
+    ``z`` a sentence's log-odds, a document is clean with probability
+    ``exp(-sum(log(1 + exp(z))))``. Without both labels present every score stays near 0.
     """
-    used, column = np.unique(features, return_inverse=True)
-    value = np.zeros(used.size + 1)
-    value[-1] = -7.0
-    if toxic.any() and not toxic.all():
-        balance = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / toxic.size
-        first, second = np.zeros_like(value), np.zeros_like(value)
-        for step in range(1, steps + 1):
-            odds = value[-1] + np.bincount(sentence, value[column], minlength=document.size)
-            doubt = np.bincount(document, np.logaddexp(0, odds), minlength=toxic.size)
-            slope = balance * np.where(toxic == 1, -1 / np.expm1(np.clip(doubt, 1e-6, 500)), 1.0)
-            pull = slope[document] / (1 + np.exp(-np.clip(odds, -500, 500)))
-            gradient = np.append(np.bincount(column, pull[sentence], minlength=used.size) + decay * value[:-1] / used.size, pull.sum())
-            first = 0.9 * first + 0.1 * gradient
-            second = 0.99 * second + 0.01 * gradient**2
-            value -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(FEATURES, dtype=np.float32)
+    weights, bias = np.zeros(FEATURES, dtype=np.float32), -7.0
+    if not toxic.any() or toxic.all():
+        return SentenceModel(weights, bias)
+    kept = telling_features(features, document[sentence], toxic)[features]
+    sentence = sentence[kept]
+    used, column = np.unique(features[kept], return_inverse=True)
+    value = np.append(np.zeros(used.size), bias)
+    balance = np.where(toxic == 1, toxic_weight / toxic.mean(), (1 - toxic_weight) / (1 - toxic.mean())) / toxic.size
+    first, second = np.zeros_like(value), np.zeros_like(value)
+    for step in range(1, steps + 1):
+        odds = value[-1] + np.bincount(sentence, value[column], minlength=document.size)
+        doubt = np.bincount(document, np.logaddexp(0, odds), minlength=toxic.size)
+        slope = balance * np.where(toxic == 1, -1 / np.expm1(np.clip(doubt, 1e-6, 500)), 1.0)
+        pull = slope[document] / (1 + np.exp(-np.clip(odds, -500, 500)))
+        gradient = np.append(np.bincount(column, pull[sentence], minlength=used.size) + decay * value[:-1], pull.sum())
+        first = 0.9 * first + 0.1 * gradient
+        second = 0.99 * second + 0.01 * gradient**2
+        value -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     weights[used] = value[:-1]
     return SentenceModel(weights, float(value[-1]))
 
