@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import embeddings, simhash, toxicity
+from tidemark.llm import embeddings, mixing, simhash, toxicity
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -42,3 +42,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return toxicity.score(docs, toxicity_model(spark, tables_dir)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "offending")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    ensure_checkpoint_dir(spark)
+    return mixing.plan_mix(_table(spark, tables_dir, "documents")).drop("text_hash")
