@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import embeddings, mixing, simhash, toxicity
+from tidemark.llm import bpe, embeddings, mixing, simhash, toxicity
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -48,3 +50,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     ensure_checkpoint_dir(spark)
     return mixing.plan_mix(_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def byte_bpe_file() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ensure_checkpoint_dir(spark)
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokens = bpe.decode(bpe.encode(docs, byte_bpe_file()), byte_bpe_file())
+    return tokens.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
