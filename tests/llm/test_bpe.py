@@ -6,36 +6,41 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tidemark.llm import bpe
 
-FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+VOCABULARY = bpe.Vocabulary.read(FILE)
 PARTS = ["a", "the", "ab" * 30, " ", "   ", "\n", "\n\n", " ", "'", "'ll", "!'s", "''", "12", "9", "é", "ß", "漢字", "😀", "👩‍👩‍👧", "<|endoftext|>",
          "<|endof", "text|>", "\x00", "İ", ".", "...", "====", "_", "x" * 50]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    with open(FILE, encoding="utf-8") as file:
-        return bpe.load(file.read())
+    """Another library's tokenizer of the same vocabulary, which encodes texts whole."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def in_pieces(text, size):
+    parts = [text[k:k + size] for k in range(0, len(text), size)]
+    starts = [len(text[:k].encode()) for k in range(0, len(text), size)]
+    return bpe.join_all(VOCABULARY, text.encode(), [bpe.encode_part(VOCABULARY, p, s) for p, s in zip(parts, starts)]).ids.tolist()
 
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=60), st.integers(1, 40))
 def test_joined_pieces_equal_whole_encoding(tokenizer, parts, size):
     text = "".join(parts)
-    pieces = [bpe.encode_part(tokenizer, text[k:k + size], k) for k in range(0, len(text), size)]
-    if pieces:
-        got = bpe.join_all(tokenizer, text, pieces).ids.tolist()
-        assert got == tokenizer.encode(text, add_special_tokens=False).ids
+    if text:
+        assert in_pieces(text, size) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_long_unsplit_runs(tokenizer):
     rng = random.Random(6)
     for alphabet in ("ab", "etaoin", "é漢", " ", "=", "0123456789", "'s!"):
         text = "".join(rng.choices(alphabet, k=6000))
-        pieces = [bpe.encode_part(tokenizer, text[k:k + 701], k) for k in range(0, len(text), 701)]
-        assert bpe.join_all(tokenizer, text, pieces).ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert in_pieces(text, 701) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_documents_round_trip(spark, tokenizer):

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tidemark.llm.running import BUCKETS, hash_bucket, running_start
+
 # Neighbouring Fibonacci numbers: slot i lies at (i * STEP mod PERIOD) / PERIOD.
 PERIOD = 1_134_903_170
 STEP = 701_408_733
-BUCKETS = 4096
 # Equal parts of [0, 1) by which slots find the stretches of the sources.
 CELLS = 1024
 WORD = "[^ \\t-\\r]+"
@@ -35,21 +36,6 @@ def first_words(text: Column, words: Column) -> Column:
     return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"[ \\t-\\r]*{WORD}"), F.lit(0)), F.lit(1), words.cast("int")), "")
 
 
-def running_start(rows: DataFrame, group: str, bucket: str, order: list[Column], amount: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over the rows before, within ``group``.
-
-    Rows come in the order of ``bucket``, then ``order``. Only one bucket of a group is sorted in
-    one task; the totals of the buckets are summed up separately.
-    """
-    rows = rows.withColumn("_amount", amount)
-    before = F.sum("_total").over(W.partitionBy(group).orderBy(bucket).rowsBetween(W.unboundedPreceding, -1))
-    totals = (rows.groupBy(group, bucket).agg(F.sum("_amount").alias("_total"))
-              .select(group, bucket, F.coalesce(before, F.lit(0)).alias("_before")))
-    inside = F.sum("_amount").over(W.partitionBy(group, bucket).orderBy(*order).rowsBetween(W.unboundedPreceding, -1))
-    return (rows.withColumn(name, F.coalesce(inside, F.lit(0))).join(totals, [group, bucket])
-            .withColumn(name, F.col(name) + F.col("_before")).drop("_amount", "_before"))
-
-
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total: float, most: float) -> DataFrame:
     """Words to take from each source: ``source``, ``source_size``, ``rank``, ``target``.
 
@@ -126,7 +112,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         return rows.select(*key, "size", "source_size", "target", F.lit(0).cast("bigint").alias("taken"),
                            F.expr("cast(array() AS array<struct<slot: bigint, words: bigint>>)").alias("takes"))
     shuffled = rows.where("size > 0").withColumn("_order", F.xxhash64(F.lit(seed), *key))
-    shuffled = running_start(shuffled.withColumn("bucket", F.shiftrightunsigned("_order", 52)), "rank", "bucket",
+    shuffled = running_start(shuffled.withColumn("bucket", hash_bucket(F.col("_order"))), "rank", "bucket",
                              [F.col("_order"), *map(F.col, key)], F.col("size"), "start")
     copies = (shuffled.where("start < line")
               .withColumn("at", F.explode(F.expr("sequence(start, line - 1, source_size)")))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, embeddings, mixing, simhash, toxicity
+from tidemark.llm import bpe, embeddings, kd_sharding, mixing, simhash, toxicity
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -54,7 +54,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_file() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +65,9 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def metadata_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of eight shards of near equal bytes."""
+    ensure_checkpoint_dir(spark)
+    return kd_sharding.assign(_table(spark, tables_dir, "documents"), shards=8)
