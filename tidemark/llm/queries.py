@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, embeddings, kd_sharding, mixing, simhash, toxicity
+from tidemark.llm import bpe, embeddings, kd_sharding, mixing, simhash, surrogates, toxicity
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -71,3 +71,10 @@ def metadata_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in one of eight shards of near equal bytes."""
     ensure_checkpoint_dir(spark)
     return kd_sharding.assign(_table(spark, tables_dir, "documents"), shards=8)
+
+
+def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: str = "change this key for each release") -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    ensure_checkpoint_dir(spark)
+    docs = surrogates.replace_entities(_table(spark, tables_dir, "documents"), key)
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -27,7 +27,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 # Texts without any of this hold nothing to replace; most texts are settled by this cheap test.
-HINT = rf"[@\d]|(?i:secret|passw|api_?key|token)|(?<!\p{{L}})(?:{TITLES})\.? "
+HINT = rf"[@\d]|[=:]\s?[\"']|(?=[MHFSГ])(?:{TITLES})\.? \p{{Lu}}"
 GIVEN_NAMES = {
     "female": "Alice Anna Carla Clara Diana Elena Emma Eva Flora Greta Helen Ida Irene Julia Laura Lena Lucia Maria Nina Olivia Paula Rosa Sofia Vera".split(),
     "male": "Adam Albert Anton Bruno Carlos David Erik Felix George Hugo Ivan Jakob John Karl Leo Louis Martin Oscar Paul Peter Robert Simon Thomas Victor".split(),
@@ -38,7 +38,7 @@ GIVEN_NAMES = {
 ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
 # Draws after which a surrogate may grow by a character, so that short names never run out.
-PATIENCE = 8
+PATIENCE = 3
 
 
 def kind_of(entity: Column) -> Column:
