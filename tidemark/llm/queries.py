@@ -12,6 +12,10 @@ from tidemark.llm import bpe, embeddings, kd_sharding, mixing, simhash, surrogat
 from tidemark.session import ensure_checkpoint_dir
 
 
+# Surrogates follow from this key; a release of data should use its own and keep it secret.
+SURROGATE_KEY = "change this key for each release"
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -57,14 +61,19 @@ def byte_bpe_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def with_token_digests(docs: DataFrame) -> DataFrame:
+    """Add ``tokens``, ``n_tokens`` and digests of the ids and of the text decoded from them."""
+    tokens = bpe.decode(bpe.encode(docs, byte_bpe_file()), byte_bpe_file())
+    return tokens.select(*docs.columns, "tokens", F.size("tokens").cast("bigint").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ensure_checkpoint_dir(spark)
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    tokens = bpe.decode(bpe.encode(docs, byte_bpe_file()), byte_bpe_file())
-    return tokens.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
-                         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                         F.sha2("decoded", 256).alias("decoded_sha256"))
+    return with_token_digests(docs).drop("text", "tokens")
 
 
 def metadata_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +82,7 @@ def metadata_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kd_sharding.assign(_table(spark, tables_dir, "documents"), shards=8)
 
 
-def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: str = "change this key for each release") -> DataFrame:
+def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: str = SURROGATE_KEY) -> DataFrame:
     """All documents with personal data and secrets replaced by surrogates."""
     ensure_checkpoint_dir(spark)
     docs = surrogates.replace_entities(_table(spark, tables_dir, "documents"), key)
