@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, embeddings, kd_sharding, mixing, simhash, surrogates, toxicity
+from tidemark.llm import bpe, embeddings, kd_sharding, mixing, pseudo_likelihood, simhash, surrogates, toxicity
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -87,3 +87,9 @@ def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: str = SU
     ensure_checkpoint_dir(spark)
     docs = surrogates.replace_entities(_table(spark, tables_dir, "documents"), key)
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a network trained on all of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs))
