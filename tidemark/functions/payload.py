@@ -34,11 +34,31 @@ def _literal_number(text: Column, name: str, value: Column) -> Column:
 
     The reader keeps integers as written but renders other numbers through a double
     (``1e3`` -> ``1000.0``, ``553.830`` -> ``553.83``, ``NaN`` -> ``"NaN"``). For those values
-    the token is taken from the payload itself; a quoted value never matches the token
-    pattern, so strings stay exactly as sent.
+    the token is taken from the payload itself: the first number token under the member's name
+    that equals the value, so strings and members of nested objects stay out of it.
     """
-    token = F.regexp_extract(text, r'"' + name + r'"\s*:\s*' + _NUMBER_TOKEN, 1)
-    return F.when(value.rlike(_RENDERED_FLOAT), F.coalesce(F.nullif(token, F.lit("")), value)).otherwise(value)
+    tokens = F.regexp_extract_all(text, F.lit(r'"' + name + r'"\s*:\s*' + _NUMBER_TOKEN), F.lit(1))
+    number = F.replace(value, F.lit('"'), F.lit("")).try_cast("double")
+    equal = F.filter(tokens, lambda t: t.try_cast("double") == number)
+    return F.when(value.rlike(_RENDERED_FLOAT), F.coalesce(F.get(equal, F.lit(0)), value)).otherwise(value)
+
+
+# Single quotes are not JSON.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
+
+def parse_object(text: Column, schema: T.DataType) -> Column:
+    """``text`` parsed under ``schema`` if it is exactly one JSON object, else NULL.
+
+    A JSON reader stops after the first value and ignores what follows. Here the text is the first
+    member of an object that must also reach its second one, so text after the payload makes
+    the whole unreadable; further members are only looked for where the text could hold some.
+    """
+    wrapped = F.concat(F.lit('{"payload":'), text, F.lit(',"end":1}'))
+    outer = T.StructType([T.StructField("payload", schema), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(wrapped, outer, JSON_OPTIONS)
+    alone = F.when(text.rlike(r"\}\s*,"), F.size(F.json_object_keys(wrapped)) == 2).otherwise(True)
+    return F.when((parsed["end"] == 1) & text.rlike(r"^\s*\{") & alone, parsed["payload"])
 
 
 def parse_payload(text: Column, schema: T.StructType, parsed: Column | None = None) -> list[Column]:
@@ -50,7 +70,7 @@ def parse_payload(text: Column, schema: T.StructType, parsed: Column | None = No
     non-finite values).
     """
     if parsed is None:
-        parsed = F.from_json(text, schema)
+        parsed = parse_object(text, schema)
     columns = []
     for field in schema.fields:
         value = parsed.getField(field.name)
@@ -74,11 +94,11 @@ def with_payload(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     above it instead of being pushed below (which would copy the parse into the filter,
     once per field, and run it where the scan runs).
     """
-    staged = df.select("*", F.explode(F.array(F.from_json(F.col(text), schema))).alias(PARSED))
+    staged = df.select("*", F.explode(F.array(parse_object(F.col(text), schema))).alias(PARSED))
     fields = parse_payload(F.col(text), schema, F.col(PARSED))
     return staged.select(*[F.col(c) for c in df.columns], *fields)
 
 
 def is_json_object(text: Column) -> Column:
     """TRUE when ``text`` is one JSON object (NaN / Infinity tokens allowed)."""
-    return F.from_json(text, "map<string,string>").isNotNull()
+    return parse_object(text, T.MapType(T.StringType(), T.StringType())).isNotNull()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tidemark.functions.money import as_money, money_total, rounded_money
+from tidemark.functions.money import exact_sum, money_total, rounded_money, sum_of_totals
 
 
 def _is(event_type: str) -> Column:
@@ -71,12 +71,12 @@ def user_sessions_exact(silver: DataFrame) -> DataFrame:
     sessions never holds a set of session ids in memory.
     """
     per_session = silver.groupBy("user_id", "session_id").agg(
-        F.count(F.lit(1)).alias("events"), F.sum(as_money("amount")).alias("spend")
+        F.count(F.lit(1)).alias("events"), exact_sum("amount").alias("spend")
     )
     return per_session.groupBy("user_id").agg(
         F.sum("events").alias("total_events"),
         F.count("session_id").alias("total_sessions"),
-        rounded_money(F.sum("spend")).alias("total_spend"),
+        rounded_money(sum_of_totals("spend")).alias("total_spend"),
     )
 
 
@@ -137,12 +137,12 @@ def daily_top_products(silver: DataFrame, top: int = 10) -> DataFrame:
     per_product = (
         silver.where(_is("purchase") & F.col("product_id").isNotNull())
         .groupBy("event_date", "product_id")
-        .agg(F.sum(as_money("amount")).alias("exact"), F.count(F.lit(1)).alias("purchases"))
+        .agg(exact_sum("amount").alias("total"), F.count(F.lit(1)).alias("purchases"))
     )
-    w = Window.partitionBy("event_date").orderBy(F.col("exact").desc(), F.col("product_id").asc())
+    w = Window.partitionBy("event_date").orderBy(rounded_money("total").desc(), F.col("total.exact").desc(), F.col("product_id").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select(
-        "event_date", "rank", "product_id", rounded_money("exact").alias("revenue"), "purchases"
+        "event_date", "rank", "product_id", rounded_money("total").alias("revenue"), "purchases"
     )
 
 
@@ -163,7 +163,7 @@ def daily_active_users_approx(silver: DataFrame, relative_sd: float = 0.01) -> D
 
 
 def session_summary(silver: DataFrame) -> DataFrame:
-    purchase_amount = F.sum(F.when(_is("purchase"), as_money("amount")))
+    purchase_amount = money_total(F.when(_is("purchase"), F.col("amount")))
     return (
         silver.where(F.col("session_id").isNotNull())
         .groupBy("user_id", "session_id")
@@ -173,9 +173,7 @@ def session_summary(silver: DataFrame) -> DataFrame:
             F.max("event_time").alias("last_event"),
             _count_if(_is("add_to_cart")).alias("carts"),
             _count_if(_is("purchase")).alias("purchases"),
-            rounded_money(F.coalesce(purchase_amount, F.lit(0).cast("decimal(38,6)"))).alias(
-                "purchase_amount"
-            ),
+            F.coalesce(purchase_amount, F.lit(0.0)).alias("purchase_amount"),
         )
         .withColumn("duration_seconds", _seconds_between(F.col("first_event"), F.col("last_event")))
         .select(
@@ -246,8 +244,9 @@ def customer_order_summary(valid_orders: DataFrame) -> DataFrame:
 
 
 def latest_category(master: DataFrame) -> DataFrame:
-    """Per master product: the category of its most recently updated row."""
-    return master.groupBy("product_id").agg(F.max_by("category", "updated_at").alias("category"))
+    """Per master product: the category of its most recently updated row; a row that was never
+    updated counts only if there is no other."""
+    return master.groupBy("product_id").agg(F.max_by("category", F.struct("updated_at")).alias("category"))
 
 
 def product_order_volume(valid_orders: DataFrame, categories: DataFrame) -> DataFrame:
@@ -283,13 +282,13 @@ def user_payment_totals(payments: DataFrame) -> DataFrame:
     totals = payments.groupBy("user_id").agg(
         _count_if(success).alias("succeeded"),
         _count_if(F.col("payment_status") == "FAILED").alias("failed"),
-        F.sum(F.when(success, as_money("amount"))).alias("_paid"),
+        money_total(F.when(success, F.col("amount"))).alias("_paid"),
     )
     return totals.select(
         "user_id",
         "succeeded",
         "failed",
-        rounded_money(F.coalesce(F.col("_paid"), F.lit(0).cast("decimal(38,6)"))).alias("paid"),
+        F.coalesce("_paid", F.lit(0.0)).alias("paid"),
         (F.col("failed") / (F.col("succeeded") + F.col("failed"))).alias("failure_rate"),
     )
 
@@ -297,22 +296,22 @@ def user_payment_totals(payments: DataFrame) -> DataFrame:
 def user_activity_with_payments(silver: DataFrame, payments: DataFrame) -> DataFrame:
     """Full outer join of per-user clickstream and payment totals (one row per user a side,
     so the join never multiplies rows)."""
-    zero = F.lit(0).cast("decimal(38,6)")
+    zero = F.lit(0.0)
     activity = silver.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(F.when(_is("purchase"), as_money("amount"))).alias("_bought"),
+        money_total(F.when(_is("purchase"), F.col("amount"))).alias("_bought"),
     )
     paid = payments.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("payments"),
-        F.sum(F.when(F.col("payment_status") == "SUCCESS", as_money("amount"))).alias("_paid"),
+        money_total(F.when(F.col("payment_status") == "SUCCESS", F.col("amount"))).alias("_paid"),
     )
     joined = activity.join(paid, "user_id", "full_outer")
     return joined.select(
         "user_id",
         F.coalesce("events", F.lit(0)).cast("long").alias("events"),
-        rounded_money(F.coalesce("_bought", zero)).alias("purchase_amount"),
+        F.coalesce("_bought", zero).alias("purchase_amount"),
         F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
-        rounded_money(F.coalesce("_paid", zero)).alias("paid"),
+        F.coalesce("_paid", zero).alias("paid"),
     )
 
 

@@ -169,7 +169,7 @@ FROM c
 
 PRODUCT_ORDER_VOLUME = "WITH " + ROUTED_ORDERS + r""",
 categories AS (
-  SELECT product_id, (arg_max({'c': category}, updated_at)).c AS category FROM product_master GROUP BY product_id)
+  SELECT product_id, (arg_max({'c': category}, coalesce(updated_at, TIMESTAMP '0001-01-01'))).c AS category FROM product_master GROUP BY product_id)
 SELECT v.product_id, categories.category, CAST(count(*) AS BIGINT) AS orders,
        CAST(sum(quantity_num) AS BIGINT) AS units,
        CAST(round(sum(CAST(amount_num AS DECIMAL(38, 6))), 2) AS DOUBLE) AS revenue
