@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing files and folders that match a path or glob, asked of the path's own file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def read_layer(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Batch scan of a layer. A folder written by a streaming file sink is read through its
-    commit log, so only committed files count."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    commit log, so only committed files count. A layer that nothing was written to is empty."""
+    if not matching_paths(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_layer(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """New files of a layer as a stream; partition columns (``event_date``) are recovered
     from directory names when they are part of ``schema``."""

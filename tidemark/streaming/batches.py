@@ -7,7 +7,10 @@ appending them twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tidemark.sources.layers import matching_paths
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -19,3 +22,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_folder(path, batch_id))
+
+
+def read_latest_batch(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The newest complete micro-batch under ``path``; empty if there is none yet.
+
+    A snapshot whose every trigger writes a folder of its own can be read at any time: a folder
+    counts once its ``_SUCCESS`` file is there, and until then the one before it is read.
+    """
+    complete = [p.rsplit("/", 1)[0] for p in matching_paths(spark, f"{path.rstrip('/')}/batch_id=*/_SUCCESS")]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(max(complete, key=lambda p: int(p.rsplit("=", 1)[1])))

@@ -19,7 +19,9 @@ from tidemark.operators.envelope import stamp
 from tidemark.operators.lookup import master_keys
 from tidemark.operators.orders import coerce_orders, parse_orders, legacy_valid_condition
 from tidemark.operators.ordering import number_rows
-from tidemark.schemas import BRONZE, COORDINATES
+from tidemark.operators.events import LATENESS
+from tidemark.plans.orders import order_message_publish_rows
+from tidemark.schemas import BRONZE, COORDINATES, ENVELOPE
 from tidemark.session import configure, ensure_checkpoint_dir, new_workspace
 from tidemark.sources.layers import read_layer, stream_layer
 from tidemark.sources.messages import (
@@ -29,7 +31,9 @@ from tidemark.sources.messages import (
     read_product_master,
     stream_messages,
 )
+from tidemark.sinks.messages import publish
 from tidemark.streaming import clickstream, orders, payments
+from tidemark.streaming.batches import read_latest_batch, write_batch
 from tidemark.streaming.runner import DRAIN, remove_own_folder, run
 
 JOB_ID = "orders-load"
@@ -105,7 +109,7 @@ def _snapshot(spark: SparkSession, tables_dir: str, metric, name: str) -> DataFr
     ws = _event_layers(spark, tables_dir)
     clickstream.maintain_snapshot(spark, ws.path("silver"), metric, ws.path(f"gold/{name}"),
                                   ws.checkpoint(f"gold_{name}"))
-    return spark.read.parquet(ws.path(f"gold/{name}"))
+    return clickstream.read_snapshot(spark, ws.path(f"gold/{name}"), metric)
 
 
 def daily_revenue_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,11 +130,15 @@ def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _event_layers(spark, tables_dir)
     clickstream.stream_hourly_event_counts(spark, ws.path("silver"), ws.path("gold/hourly"),
                                            ws.checkpoint("gold_hourly"))
-    emitted = spark.read.parquet(ws.path("gold/hourly"))
-    everything = metrics.hourly_event_counts(clickstream.read_silver(spark, ws.path("silver")))
-    still_open = everything.join(emitted.select("window_start", "event_type"),
-                                 ["window_start", "event_type"], "left_anti")
-    return emitted.unionByName(still_open)
+    silver = clickstream.read_silver(spark, ws.path("silver"))
+    emitted = read_layer(spark, ws.path("gold/hourly"), metrics.hourly_event_counts(silver).schema)
+    newest = silver.agg(F.max("event_time")).first()[0]
+    if newest is None:
+        return emitted
+    # windows that end after the final watermark are open; their rows begin less than an hour before it
+    watermark = F.lit(newest) - F.expr(f"INTERVAL {LATENESS}")
+    still_open = silver.where(F.col("event_time") >= F.date_trunc("hour", watermark))
+    return emitted.unionByName(metrics.hourly_event_counts(still_open))
 
 
 # ---- orders --------------------------------------------------------------------------------
@@ -243,7 +251,15 @@ def order_dedup_within_horizon(spark: SparkSession, tables_dir: str, horizon: st
     )
     run(deduped.writeStream.format("parquet").outputMode("append"), ws.checkpoint("horizon"), DRAIN,
         path=ws.path("orders_horizon"))
-    return spark.read.parquet(ws.path("orders_horizon"))
+    return read_layer(spark, ws.path("orders_horizon"), deduped.schema)
+
+
+def order_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish parsed orders as envelope files and read their keys and payloads back."""
+    ws = Workspace(spark, "orders-publish")
+    publish(order_message_publish_rows(spark, tables_dir), "orders-parsed", ws.path("published"))
+    return spark.read.schema(ENVELOPE).parquet(ws.path("published")).select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def order_stream_to_gold_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,17 +268,17 @@ def order_stream_to_gold_end_to_end(spark: SparkSession, tables_dir: str) -> Dat
     ws = Workspace(spark, "orders-gold")
     raw = _land_orders(spark, tables_dir, ws)
     _route(spark, tables_dir, ws, raw)
-    routed_schema = spark.read.parquet(ws.path("orders_routed")).schema
-    valid_stream = stream_layer(spark, ws.path("orders_routed"), routed_schema).where(
+    valid_stream = stream_layer(spark, ws.path("orders_routed"), orders.ROUTED_ORDERS).where(
         F.col("status") == orders.VALID
     )
+    revenue = metrics.region_order_revenue(valid_stream)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(ws.path("gold/region_revenue"))
+        write_batch(batch, ws.path("gold/region_revenue"), batch_id)
 
-    writer = metrics.region_order_revenue(valid_stream).writeStream.outputMode("complete").foreachBatch(replace)
+    writer = revenue.writeStream.outputMode("complete").foreachBatch(replace)
     run(writer, ws.checkpoint("gold_region_revenue"), DRAIN)
-    return spark.read.parquet(ws.path("gold/region_revenue"))
+    return read_latest_batch(spark, ws.path("gold/region_revenue"), revenue.schema)
 
 
 # ---- payments ------------------------------------------------------------------------------

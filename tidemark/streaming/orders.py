@@ -24,6 +24,7 @@ from tidemark.operators.orders import coerce_orders, parse_orders, legacy_valid_
 from tidemark.plans.orders import REJECTED_COLUMNS, ROUTED_COLUMNS
 from tidemark.schemas import COORDINATES
 from tidemark.session import configure
+from tidemark.sources.layers import read_layer
 from tidemark.streaming.batches import write_batch
 from tidemark.streaming.keyed import first_arrival
 from tidemark.streaming.runner import DRAIN, run
@@ -36,13 +37,6 @@ INVALID_SILVER_COLUMNS = [
     "product_id", "order_id", "cust_id", "region", "quantity", "amount", "load_Time", "job_id",
     "amount_num", "quantity_num",
 ]
-COORDINATE_KEY = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
 
 
 def land_raw_orders(spark: SparkSession, messages: DataFrame, table: str, path: str,
@@ -66,6 +60,13 @@ REJECTED = "rejected"
 TEXT_NAMES = {"order_id": "order_id_text", "quantity": "quantity_text", "amount": "amount_text"}
 
 
+ROUTED_ORDERS = (
+    "order_id int, customer_id int, region string, product_id string, quantity int, amount double, topic string,"
+    " partition int, offset bigint, timestamp timestamp, raw_value string, order_id_text string, cust_id string,"
+    " quantity_text string, amount_text string, failed_rules array<string>, status string"
+)
+
+
 def routed_orders(raw_stream: DataFrame, keys: DataFrame) -> DataFrame:
     """Raw rows -> valid orders (first arrival per order id, ever) and rejects, with ``status``.
 
@@ -99,12 +100,12 @@ def route_orders(spark: SparkSession, raw_table: str, keys: DataFrame, root: str
 
 def read_valid(spark: SparkSession, root: str) -> DataFrame:
     """Committed valid orders (partition ``status=valid``)."""
-    return spark.read.parquet(root).where(F.col("status") == VALID).select(*ROUTED_COLUMNS)
+    return read_layer(spark, root, ROUTED_ORDERS).where(F.col("status") == VALID).select(*ROUTED_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Committed rejects, one row per message coordinate."""
-    rows = spark.read.parquet(root).where(F.col("status") == REJECTED).select(
+    rows = read_layer(spark, root, ROUTED_ORDERS).where(F.col("status") == REJECTED).select(
         *[F.col(TEXT_NAMES.get(c, c)).alias(c) for c in REJECTED_COLUMNS]
     )
     return distinct_messages(rows)
@@ -146,27 +147,29 @@ def legacy_silver_orders(spark: SparkSession, raw_table: str, keys: DataFrame, v
     return valid_query, invalid_query
 
 
-# Replayed copies of a message repeat its broker time; within this horizon they are removed by
-# state, later ones fall behind the broker-time watermark and are dropped as late.
-REPLAY_HORIZON = "1 hour"
 STATE_FIELDS = ["customer_id", "region", "product_id", "quantity", "amount"]
+CURRENT_STATE = (
+    "order_id int, _latest struct<timestamp: timestamp, partition: int, offset: bigint, customer_id: int, region: string,"
+    " product_id: string, quantity: int, amount: double>, first_seen timestamp, last_updated timestamp, messages bigint, batch_id bigint"
+)
 
 
-def current_state_updates(raw_stream: DataFrame, keys: DataFrame, replay_horizon: str = REPLAY_HORIZON) -> DataFrame:
+def current_state_updates(raw_stream: DataFrame, keys: DataFrame) -> DataFrame:
     """Per order id, the running current state, emitted for the keys a micro-batch changed.
 
-    Passing messages are deduplicated by coordinate (replays), then aggregated per order id in
-    the state store: the latest message by arrival, first and last arrival, message count.
+    Passing messages are aggregated per order id in the state store: the latest message by
+    arrival, first and last arrival, and the set of message coordinates. The set makes a replayed
+    copy count once whenever it comes, and no message is too late: topic partitions are read
+    independently, so one may lag hours behind the others.
     """
     routed = validate_orders(mark_known(_parsed(raw_stream), keys))
     passing = coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS)
-    once = passing.withWatermark("timestamp", replay_horizon).dropDuplicates([*COORDINATES, "timestamp"])
     latest = F.struct("timestamp", "partition", "offset", *STATE_FIELDS)
-    return once.groupBy("order_id").agg(
+    return passing.groupBy("order_id").agg(
         F.max(latest).alias("_latest"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_updated"),
-        F.count(F.lit(1)).alias("messages"),
+        F.size(F.collect_set(F.struct(*COORDINATES))).cast("long").alias("messages"),
     )
 
 
@@ -189,7 +192,7 @@ def upsert_current_state(spark: SparkSession, raw_table: str, keys: DataFrame, c
 
 
 def read_current_state(spark: SparkSession, changes_path: str) -> DataFrame:
-    changes = spark.read.parquet(changes_path)
+    changes = read_layer(spark, changes_path, CURRENT_STATE)
     record = F.struct("_latest", "first_seen", "last_updated", "messages")
     current = changes.groupBy("order_id").agg(F.max_by(record, "batch_id").alias("_s")).select("order_id", "_s.*")
     return current.select(

@@ -15,10 +15,14 @@ from tidemark.operators.payments import parse_payments, validate_payments
 from tidemark.plans.payments import PAYMENT_FIELDS, QUARANTINE_COLUMNS, SILVER_PAYMENT_COLUMNS
 from tidemark.schemas import BRONZE, COORDINATES
 from tidemark.session import configure
-from tidemark.sources.layers import stream_layer
+from tidemark.sources.layers import read_layer, stream_layer
 from tidemark.streaming.keyed import first_arrival
 from tidemark.streaming.runner import DRAIN, run
 
+ROUTED_PAYMENTS = (
+    "payment_id string, user_id int, amount double, payment_method string, payment_status string, paid_at timestamp,"
+    " topic string, partition int, offset bigint, raw_value string, failed_rules array<string>, status string, payment_date date"
+)
 SILVER = "silver"
 QUARANTINE = "quarantine"
 
@@ -53,12 +57,12 @@ def route_payments(spark: SparkSession, bronze_layer: str, root: str, checkpoint
 
 
 def read_payment_silver(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.parquet(root).where(F.col("status") == SILVER)
-    return rows.select(*PAYMENT_FIELDS, "paid_at", F.col("payment_date").cast("date").alias("payment_date"))
+    rows = read_layer(spark, root, ROUTED_PAYMENTS).where(F.col("status") == SILVER)
+    return rows.select(*PAYMENT_FIELDS, "paid_at", "payment_date")
 
 
 def read_payment_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.parquet(root).where(F.col("status") == QUARANTINE).select(*QUARANTINE_COLUMNS)
+    rows = read_layer(spark, root, ROUTED_PAYMENTS).where(F.col("status") == QUARANTINE).select(*QUARANTINE_COLUMNS)
     return distinct_messages(rows)
 
 
