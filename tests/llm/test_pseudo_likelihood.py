@@ -28,7 +28,8 @@ def test_gradients_match_differences():
         sides = []
         for shift in (1e-5, -1e-5):
             weights[layer][place] += shift
-            sides.append(-lm.forward(weights, around)[2][np.arange(20), group].mean())
+            _, _, odds, total = lm.forward(weights, around)
+            sides.append((total - odds[np.arange(20), group]).mean())
             weights[layer][place] -= shift
         assert np.isclose((sides[0] - sides[1]) / 2e-5, slopes[layer][place], rtol=1e-4, atol=1e-9)
 
@@ -36,7 +37,8 @@ def test_gradients_match_differences():
 def test_bucket_probabilities_add_up_to_one():
     counts = np.random.default_rng(2).integers(0, 9, lm.BUCKETS)
     vocabulary = lm.Vocabulary.of_counts(counts)
-    chance = np.exp(lm.forward(lm.new_weights(), np.array([[1, 2, 3, 4]]))[2][0])
+    _, _, odds, total = lm.forward(lm.new_weights(), np.array([[1, 2, 3, 4]]))
+    chance = np.exp(odds[0] - total[0])
     assert np.isclose((chance[vocabulary.group] * np.exp(vocabulary.log_part)).sum(), 1, atol=1e-3)
 
 

@@ -12,7 +12,6 @@ a bounded sample, then in every task on all of its documents, and the tasks' wei
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,11 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"\w+|[^\w\s]")
 REACH = 2  # words seen on each side
 BUCKETS = 1 << 18
 ROWS = 4096  # embeddings; the last one stands for what lies beyond a text's ends
-CLASSES = 256
+CLASSES = 64
 EMBEDDING, HIDDEN = 16, 32
 SHAPES = [(ROWS, EMBEDDING), (2 * REACH * EMBEDDING, HIDDEN), (1, HIDDEN), (HIDDEN, CLASSES), (1, CLASSES)]
 # Every so many positions of a text are trained on, from a start that differs between texts.
@@ -35,17 +33,19 @@ _BLOCK = 4096
 _REMEMBERED = 1 << 20
 
 
-def buckets_of(text: str | None, known: dict[str, int]) -> np.ndarray:
-    """Hash buckets of a text's lower-case words and signs; ``known`` remembers words."""
-    found = []
-    for word in TOKEN.findall((text or "").lower()):
-        bucket = known.get(word)
-        if bucket is None:
-            if len(known) >= _REMEMBERED:
-                known.clear()
-            bucket = known[word] = zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS
-        found.append(bucket)
-    return np.array(found, dtype=np.int32)
+class Buckets(dict):
+    """Hash bucket of each word, remembered until there are too many words."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        bucket = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS
+        return bucket
+
+
+def buckets_of(text: str | None, known: Buckets) -> np.ndarray:
+    """Hash buckets of a text's lower-case words, as white space parts them."""
+    return np.array(list(map(known.__getitem__, (text or "").lower().split())), dtype=np.int32)
 
 
 @dataclass(frozen=True)
@@ -81,21 +81,21 @@ def new_weights(seed: int = 5) -> list[np.ndarray]:
     return [(rng.normal(size=s) * (0.0 if s[0] == 1 else 0.1)).astype(np.float32) for s in SHAPES]
 
 
-def forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, hidden layer and log-probabilities of the classes at each position."""
+def forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, hidden layer, log-odds of the classes and the logarithm of their sum at each position."""
     embedding, inner, inner_bias, outer, outer_bias = weights
     inputs = embedding[around].reshape(len(around), -1)
     hidden = np.tanh(inputs @ inner + inner_bias)
     odds = hidden @ outer + outer_bias
-    odds -= odds.max(axis=1, keepdims=True)
-    return inputs, hidden, odds - np.log(np.exp(odds).sum(axis=1, keepdims=True))
+    np.minimum(odds, 80, out=odds)  # so that the sum stays finite
+    return inputs, hidden, odds, np.log(np.exp(odds).sum(axis=1))
 
 
 def gradients(weights: list[np.ndarray], around: np.ndarray, group: np.ndarray) -> list[np.ndarray]:
     """Gradients of the mean negative log-probability of the right classes."""
     embedding, inner, _, outer, _ = weights
-    inputs, hidden, log_chance = forward(weights, around)
-    error = np.exp(log_chance)
+    inputs, hidden, odds, total = forward(weights, around)
+    error = np.exp(odds - total[:, None])
     error[np.arange(group.size), group] -= 1
     error /= group.size
     below = (error @ outer.T) * (1 - hidden**2)
@@ -134,13 +134,13 @@ def log_likelihood(weights: list[np.ndarray], text: np.ndarray, vocabulary: Voca
     total = float(vocabulary.log_part[text].sum(dtype=np.float64))
     around, group = (neighbours(vocabulary.row[text]) if text.size else None), vocabulary.group[text]
     for k in range(0, text.size, _BLOCK):
-        chance = forward(weights, around[k:k + _BLOCK])[2]
-        total += float(chance[np.arange(len(chance)), group[k:k + _BLOCK]].sum(dtype=np.float64))
+        _, _, odds, log_sum = forward(weights, around[k:k + _BLOCK])
+        total += float((odds[np.arange(len(odds)), group[k:k + _BLOCK]] - log_sum).sum(dtype=np.float64))
     return total
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    known: dict[str, int] = {}
+    known = Buckets()
     for batch in batches:
         for text in batch.column(0):
             yield buckets_of(text.as_py(), known)
@@ -196,7 +196,7 @@ def score(docs: DataFrame, model: tuple[list[np.ndarray], Vocabulary], id_col: s
 
     @F.arrow_udf("struct<n: bigint, total: double>")
     def of(texts: pa.Array) -> pa.Array:
-        known: dict[str, int] = {}
+        known = Buckets()
         words = [buckets_of(text.as_py(), known) for text in texts]
         return pa.StructArray.from_arrays([pa.array([w.size for w in words], pa.int64()),
                                            pa.array([log_likelihood(weights, w, vocabulary) for w in words], pa.float64())], names=["n", "total"])
