@@ -40,3 +40,11 @@ def test_raw_lineage_stamp(spark, tmp_path):
     assert stamped.load_Time == "2026-03-07 08:09:10" and stamped.job_id == "job-7"
     silver = stamp(read_messages(spark, folder, "order_messages"), "silver", "s-1", now).first()
     assert silver.silver_job_id == "s-1" and silver.silver_load_Time == now
+
+
+def test_published_messages_have_coordinates_of_their_own(spark, tmp_path):
+    rows = spark.range(100).selectExpr("string(id) AS key", "'{}' AS value").repartition(3)
+    for _ in range(2):
+        publish(rows, "order-events", path=str(tmp_path / "out"))
+    landed = spark.read.parquet(str(tmp_path / "out"))
+    assert landed.count() == landed.select("topic", "partition", "offset").dropna().distinct().count() == 200

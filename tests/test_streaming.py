@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.builders import envelopes, event, order, write_tables
 from tidemark.schemas import BRONZE, ENVELOPE
@@ -13,6 +14,7 @@ from tidemark.operators.lookup import master_keys
 from tidemark.sources.messages import read_product_master
 
 UTC = dt.timezone.utc
+UTC_DAY = dt.datetime(2026, 3, 5, tzinfo=UTC)
 
 
 def _bronze_batch(spark, folder, batch, payloads):
@@ -192,3 +194,80 @@ def test_quarantine_reader_collapses_a_message_landed_twice(spark, tmp_path):
     clickstream.refine_events(spark, bronze, root, cp)
     assert clickstream.read_quarantine(spark, root).count() == 1
     assert clickstream.read_silver(spark, root).count() == 1
+
+
+def test_current_state_takes_messages_of_a_lagging_partition(spark, tmp_path):
+    tables = write_tables(spark, str(tmp_path / "tables"), master=["P001"])
+    keys = master_keys(read_product_master(spark, tables))
+    now = dt.datetime(2026, 3, 5, 12, tzinfo=UTC)
+    first = envelopes([order("1", amount=100)], topic="order-events", start=now)
+    lagging = envelopes([order("2", amount=7)], topic="order-events", start=now - dt.timedelta(hours=3), coords=[(1, 0)])
+    source, raw_table = str(tmp_path / "source"), "raw_orders_lagging_test"
+    spark.sql(f"DROP TABLE IF EXISTS {raw_table}")
+    for n, batch in enumerate((first, lagging, first)):
+        spark.createDataFrame(batch, ENVELOPE).coalesce(1).write.parquet(f"{source}/arrival={n}")
+        stream = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(source)
+        orders.land_raw_orders(spark, stream, raw_table, str(tmp_path / "raw"), str(tmp_path / "cp_raw"), "job-1")
+        orders.upsert_current_state(spark, raw_table, keys, str(tmp_path / "current"), str(tmp_path / "cp_state"))
+    state = {r.order_id: (r.amount, r.messages) for r in orders.read_current_state(spark, str(tmp_path / "current")).collect()}
+    assert state == {1: (100.0, 1), 2: (7.0, 1)}
+
+
+def test_first_in_batch_keeps_nan_and_null_apart_under_a_frequent_key(spark):
+    from tidemark.streaming.keyed import first_in_batch
+
+    rows = [(None, UTC_DAY + dt.timedelta(seconds=k), 0, k, float("nan")) for k in range(20_000)] + [(1, UTC_DAY, 0, 0, None)]
+    df = spark.createDataFrame(rows, "k int, timestamp timestamp, partition int, offset long, amount double").repartition(4)
+    got = {r.k: r for r in first_in_batch(df, ["k"]).collect()}
+    assert got[None].offset == 0 and got[None].amount != got[None].amount and got[1].amount is None
+
+
+def test_jobs_without_a_valid_row_return_nothing(spark, tmp_path):
+    from tidemark.streaming import jobs
+
+    tables = write_tables(spark, str(tmp_path / "tables"), events=envelopes(["junk"]), payments=envelopes(["junk"], topic="payment-events"),
+                          orders=envelopes(["junk"], topic="order-events"), master=["P001"])
+    for job in (jobs.daily_revenue_snapshot, jobs.hourly_event_counts, jobs.payment_silver_routing, jobs.order_current_state_upsert,
+                jobs.order_routing_valid_job, jobs.order_stream_to_gold_end_to_end):
+        assert job(spark, tables).count() == 0, job.__name__
+
+
+def test_interrupted_snapshot_leaves_the_last_one_readable(spark, tmp_path):
+    from tidemark.streaming.batches import read_latest_batch, write_batch
+
+    folder = str(tmp_path / "snapshot")
+    write_batch(spark.range(3), folder, 9)
+    write_batch(spark.range(5), folder, 10)
+    os.rename(f"{folder}/batch_id=10/_SUCCESS", str(tmp_path / "unfinished"))
+    assert read_latest_batch(spark, folder, "id bigint").count() == 3
+
+
+def test_named_table_gains_a_column_and_is_rebuilt(spark, tmp_path):
+    tables = write_tables(spark, str(tmp_path / "tables"), master=["P001"])
+    keys = master_keys(read_product_master(spark, tables))
+    raw_table, routed = "raw_orders_widened_test", "routed_orders_rebuilt_test"
+    for name in (raw_table, routed):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    for n, added in enumerate(((), ("region_hint",))):
+        rows = [(*r, "north") for r in envelopes([order(str(n + 1))], topic="order-events", coords=[(0, n)])]
+        folder = str(tmp_path / "source")
+        frame = spark.createDataFrame(rows, T.StructType([*ENVELOPE.fields, T.StructField("region_hint", T.StringType())]))
+        frame.coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(frame.schema).parquet(folder)
+        orders.land_raw_orders(spark, stream, raw_table, str(tmp_path / "raw"), str(tmp_path / "cp_raw"), "job-1", added=added)
+    hints = {r.offset: r.region_hint for r in spark.read.table(raw_table).collect()}
+    assert hints == {0: None, 1: "north"}
+    old = str(tmp_path / "routed")
+    orders.route_orders(spark, raw_table, keys, old, str(tmp_path / "cp"), table=routed)
+    left = orders.rebuild_routed_orders(spark, raw_table, keys, routed, str(tmp_path / "new"), str(tmp_path / "cp_new"))
+    assert left.endswith(old) and os.path.isdir(old)
+    assert sorted(r.order_id for r in spark.read.table(routed).collect()) == [1, 2]
+
+
+def test_streamed_event_dedup_keeps_first_arrivals(spark, tmp_path):
+    bronze, out, cp = (str(tmp_path / name) for name in ("bronze", "deduped", "cp"))
+    for n, batch in enumerate([[event("a", amount=1), event("a", amount=2), "junk", None], [event("a", amount=3), "junk", event("b")]]):
+        _bronze_batch(spark, bronze, n, batch)
+        clickstream.dedup_parsed_events(spark, bronze, out, cp)
+    got = sorted(((r.event_id, r.amount, r.offset) for r in read_layer(spark, out, clickstream.DEDUPED_EVENTS).collect()), key=repr)
+    assert got == [("a", 1.0, 0), ("b", 10.5, 102), (None, None, 2)]

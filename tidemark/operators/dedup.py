@@ -31,11 +31,6 @@ def first_by_arrival(df: DataFrame, keys: list[str], order: list[str] | None = N
     return _pick(df, keys, order or ARRIVAL, F.min)
 
 
-def latest_by_arrival(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
-    """One row per ``keys``: the last by ``order`` (default arrival)."""
-    return _pick(df, keys, order or ARRIVAL, F.max)
-
-
 def dedup_events(sdf: DataFrame, time_column: str = "event_time", delay: str = "2 minutes") -> DataFrame:
     """Streaming dedup on ``(event_id, event time)`` with an event-time watermark.
 

@@ -14,17 +14,18 @@ from tidemark.schemas import COORDINATES
 LOAD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def decode_envelope(df: DataFrame, payload_name: str = "raw_event", key_name: str | None = None) -> DataFrame:
+def decode_envelope(df: DataFrame, payload_name: str = "raw_event", key_name: str | None = None,
+                    added: tuple[str, ...] = ()) -> DataFrame:
     """Payload (and optionally key) as UTF-8 text, with coordinates and broker time.
 
     ``payload_name="raw_event"`` gives the bronze shape of events and payments; orders keep
-    their key (``key_name="key"``) next to ``value``.
+    their key (``key_name="key"``) next to ``value``. ``added`` names further columns to keep.
     """
     columns = []
     if key_name:
         columns.append(as_text("key").alias(key_name))
     columns.append(as_text("value").alias(payload_name))
-    columns += [F.col(c) for c in COORDINATES] + [F.col("timestamp")]
+    columns += [F.col(c) for c in COORDINATES] + [F.col("timestamp"), *map(F.col, added)]
     return df.select(*columns)
 
 

@@ -331,3 +331,50 @@ def daily_session_conversion(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"), F.sum("bought").cast("long").alias("converting_sessions")
     )
     return daily.withColumn("conversion_rate", F.col("converting_sessions") / F.col("sessions"))
+
+
+def abandoned_carts(silver: DataFrame) -> DataFrame:
+    """Products that users put in their cart and did not buy afterwards.
+
+    One row per user and product with cart rows later than all of the user's purchases of it; a purchase at
+    the same instant counts as bought. ``amount`` is that of the latest such row, the largest on a tie.
+    """
+    rows = silver.where(F.col("product_id").isNotNull())
+    bought = rows.where(_is("purchase")).groupBy("user_id", "product_id").agg(F.max("event_time").alias("_bought"))
+    left = rows.where(_is("add_to_cart")).join(bought, ["user_id", "product_id"], "left").where(
+        F.col("_bought").isNull() | (F.col("event_time") > F.col("_bought")))
+    return left.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("adds"),
+        F.min("event_time").alias("first_added"),
+        F.max("event_time").alias("last_added"),
+        F.max(F.struct("event_time", "amount"))["amount"].alias("amount"),
+    )
+
+
+def user_retention_cohorts(silver: DataFrame) -> DataFrame:
+    """Per day on which users first appeared and days since: the users who came back, and their share."""
+    days = silver.select("user_id", "event_date").distinct()
+    first = days.groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
+    active = days.join(first, "user_id").groupBy("cohort_date", F.date_diff("event_date", "cohort_date").alias("days_since")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    sizes = first.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return active.join(sizes, "cohort_date").select(
+        "cohort_date", "days_since", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def daily_business_kpis(silver: DataFrame, valid_orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Daily figures of clickstream, orders and payments side by side; 0 where an input has no rows.
+
+    Each input is reduced to one row per day first, so the join neither multiplies nor mixes rows."""
+    success = F.col("payment_status") == "SUCCESS"
+    parts = [
+        silver.groupBy(F.col("event_date").alias("kpi_date")).agg(
+            F.count_distinct("user_id").alias("active_users"), _count_if(_is("purchase")).alias("purchases"),
+            money_total(F.when(_is("purchase"), F.col("amount"))).alias("purchase_revenue")),
+        valid_orders.groupBy(F.to_date("timestamp").alias("kpi_date")).agg(
+            F.count(F.lit(1)).alias("orders"), money_total("amount").alias("order_revenue")),
+        payments.groupBy(F.col("payment_date").alias("kpi_date")).agg(
+            _count_if(success).alias("payments_succeeded"), _count_if(F.col("payment_status") == "FAILED").alias("payments_failed"),
+            money_total(F.when(success, F.col("amount"))).alias("paid")),
+    ]
+    return parts[0].join(parts[1], "kpi_date", "full_outer").join(parts[2], "kpi_date", "full_outer").fillna(0)

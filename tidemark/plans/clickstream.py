@@ -36,7 +36,7 @@ LEGACY_COLUMNS = [
 def parsed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per input message: coordinates, payload, typed fields, ``event_ts``, ``event_date``."""
     configure(spark)
-    return with_event_time(events_from_messages(read_messages(spark, tables_dir, EVENT_MESSAGES)))
+    return with_event_time(events_from_messages(read_messages(spark, tables_dir, EVENT_MESSAGES, for_parsing=True)))
 
 
 def validated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def event_time_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_user_peek(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User id text peeked from raw payloads without a payload schema."""
-    landed = bronze(read_messages(spark, tables_dir, EVENT_MESSAGES))
+    landed = bronze(read_messages(spark, tables_dir, EVENT_MESSAGES, for_parsing=True))
     return landed.select(peek(landed, "raw_event", "user_id"), "partition", "offset")
 
 
@@ -275,10 +275,6 @@ def top_users_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.top_users_by_events(silver_events(spark, tables_dir))
 
 
-def daily_revenue_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.daily_revenue(silver_events(spark, tables_dir))
-
-
 def product_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.product_metrics(silver_events(spark, tables_dir))
 
@@ -294,3 +290,11 @@ def hourly_event_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame
 def daily_session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each day's user sessions that contain a purchase."""
     return metrics.daily_session_conversion(silver_events(spark, tables_dir))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.abandoned_carts(silver_events(spark, tables_dir))
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.user_retention_cohorts(silver_events(spark, tables_dir))

@@ -302,3 +302,22 @@ SELECT event_date, CAST(count(*) AS BIGINT) AS sessions,
        count(*) FILTER (WHERE bought) / count(*) AS conversion_rate
 FROM per_session GROUP BY event_date
 """
+
+ABANDONED_CARTS = "WITH " + PARSED_EVENTS + r""",
+bought AS (
+  SELECT user_id, product_id, max(event_time) AS at FROM silver WHERE event_type = 'purchase' GROUP BY ALL)
+SELECT s.user_id, s.product_id, count(*) AS adds, min(s.event_time) AS first_added, max(s.event_time) AS last_added,
+       (max({'t': s.event_time, 'a': s.amount})).a AS amount
+FROM silver s LEFT JOIN bought b ON s.user_id = b.user_id AND s.product_id = b.product_id
+WHERE s.event_type = 'add_to_cart' AND s.product_id IS NOT NULL AND (b.at IS NULL OR s.event_time > b.at)
+GROUP BY s.user_id, s.product_id
+"""
+
+USER_RETENTION_COHORTS = "WITH " + PARSED_EVENTS + r""",
+firsts AS (SELECT user_id, min(event_date) AS cohort_date FROM silver GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM firsts GROUP BY cohort_date)
+SELECT f.cohort_date, CAST(s.event_date - f.cohort_date AS INTEGER) AS days_since, any_value(z.cohort_users) AS cohort_users,
+       count(DISTINCT s.user_id) AS active_users, count(DISTINCT s.user_id) / any_value(z.cohort_users) AS retention
+FROM silver s JOIN firsts f ON s.user_id = f.user_id JOIN sizes z ON f.cohort_date = z.cohort_date
+GROUP BY f.cohort_date, days_since
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.convert import strict_int
 from tidemark.operators import metrics
-from tidemark.operators.dedup import first_by_arrival, latest_by_arrival
+from tidemark.operators.dedup import first_by_arrival
 from tidemark.operators.envelope import distinct_messages
 from tidemark.operators.lookup import bounded_broadcast, keep_known, keep_unknown, mark_known, master_keys
 from tidemark.operators.orders import (
@@ -47,7 +47,7 @@ def parse_order_envelopes(messages: DataFrame) -> DataFrame:
 
 def parsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return parse_order_envelopes(read_messages(spark, tables_dir, ORDER_MESSAGES))
+    return parse_order_envelopes(read_messages(spark, tables_dir, ORDER_MESSAGES, for_parsing=True))
 
 
 def product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,16 +206,14 @@ def order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_state(passing: DataFrame) -> DataFrame:
     """Latest passing message per order id, with first/last arrival and message count."""
-    latest = latest_by_arrival(passing, ["order_id"])
-    stats = passing.groupBy("order_id").agg(
+    fields = ["customer_id", "region", "product_id", "quantity", "amount"]
+    grouped = passing.groupBy("order_id").agg(
+        F.max(F.struct("timestamp", "partition", "offset", *fields)).alias("_latest"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_updated"),
         F.count(F.lit(1)).alias("messages"),
     )
-    return latest.join(stats, "order_id").select(
-        "order_id", "customer_id", "region", "product_id", "quantity", "amount",
-        "first_seen", "last_updated", "messages",
-    )
+    return grouped.select("order_id", *(f"_latest.{c}" for c in fields), "first_seen", "last_updated", "messages")
 
 
 def order_current_state_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

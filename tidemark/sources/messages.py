@@ -16,6 +16,8 @@ EVENT_MESSAGES = "event_messages"
 PAYMENT_MESSAGES = "payment_messages"
 ORDER_MESSAGES = "order_messages"
 PRODUCT_MASTER_TABLE = "product_master"
+# Stored bytes that one landing task should read at most.
+TASK_BYTES = 64 << 20
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -25,9 +27,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer splits than the cluster has cores.
 
-    Payload parsing is the CPU-heavy step; a table stored as one file with one row group
-    would otherwise be parsed by a single task. Large inputs already scan in many splits and
-    are left as they are (no extra shuffle).
+    For work that is heavy on each row, as payload parsing is: a table stored as one file with one
+    row group would otherwise be parsed by a single task. Larger scans keep their splits.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -35,9 +36,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch scan of an envelope table under its fixed schema."""
-    return spread(spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, name)))
+def read_messages(spark: SparkSession, tables_dir: str, name: str, for_parsing: bool = False) -> DataFrame:
+    """Batch scan of an envelope table under its fixed schema.
+
+    ``for_parsing`` spreads the payloads of a small table over all cores (see :func:`spread`)."""
+    messages = spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, name))
+    return spread(messages) if for_parsing else messages
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file or folder, asked of the path's own file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hadoop_path).getLength()
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -56,8 +67,8 @@ def stream_messages(
 
     A table stored as one file is streamed from its folder with a file-name filter, since a
     file stream source watches folders. ``min_partitions`` plays the part of the Kafka
-    source's ``minPartitions``: micro-batches are spread over at least that many tasks, so
-    the layers written from them are read back in parallel.
+    source's ``minPartitions``: micro-batches are spread over at least that many tasks, and over more
+    where the table holds more than ``TASK_BYTES`` for each, so a large backlog never shrinks to few tasks.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
@@ -67,7 +78,9 @@ def stream_messages(
         stream = reader.parquet(path)
     else:
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
-    return stream.repartition(min_partitions) if min_partitions else stream
+    if not min_partitions:
+        return stream
+    return stream.repartition(max(min_partitions, -(-input_bytes(spark, path) // TASK_BYTES)))
 
 
 def read_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:

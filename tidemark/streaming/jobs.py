@@ -97,6 +97,14 @@ def event_quarantine_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clickstream.read_quarantine(spark, _event_layers(spark, tables_dir).path("silver"))
 
 
+def event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed events once per event id and time, before any validation."""
+    ws = Workspace(spark, "event-dedup")
+    clickstream.land_bronze(_messages(spark, tables_dir, EVENT_MESSAGES), ws.path("bronze"), ws.checkpoint("bronze"))
+    clickstream.dedup_parsed_events(spark, ws.path("bronze"), ws.path("deduped"), ws.checkpoint("deduped"))
+    return read_layer(spark, ws.path("deduped"), clickstream.DEDUPED_EVENTS)
+
+
 def silver_date_range_read(spark: SparkSession, tables_dir: str, first_date: str | None = None,
                            last_date: str | None = None) -> DataFrame:
     """Silver rows of an inclusive UTC date range (open ends by default), read back from the

@@ -27,7 +27,7 @@ from tidemark.session import configure
 from tidemark.sources.layers import read_layer
 from tidemark.streaming.batches import write_batch
 from tidemark.streaming.keyed import first_arrival
-from tidemark.streaming.runner import DRAIN, run
+from tidemark.streaming.runner import DRAIN, run, widen_table
 
 VALID_SILVER_COLUMNS = [
     "product_id", "order_id", "customer_id", "region", "quantity", "amount", "load_Time",
@@ -41,10 +41,13 @@ INVALID_SILVER_COLUMNS = [
 
 def land_raw_orders(spark: SparkSession, messages: DataFrame, table: str, path: str,
                     checkpoint: str, job_id: str, trigger: str | None = DRAIN,
-                    now: dt.datetime | None = None):
-    """Append decoded order messages (``key``, ``value`` text) with ``load_Time``/``job_id``."""
+                    now: dt.datetime | None = None, added: tuple[str, ...] = ()):
+    """Append decoded order messages (``key``, ``value`` text) with ``load_Time``/``job_id``.
+
+    ``added`` names further columns of ``messages`` to land; an existing table gains them."""
     configure(spark)
-    rows = stamp(decode_envelope(messages, "value", key_name="key"), "raw", job_id, now)
+    rows = stamp(decode_envelope(messages, "value", key_name="key", added=added), "raw", job_id, now)
+    widen_table(spark, table, rows.schema)
     writer = rows.writeStream.format("parquet").outputMode("append")
     return run(writer, checkpoint, trigger, table=table, path=path)
 
@@ -98,6 +101,26 @@ def route_orders(spark: SparkSession, raw_table: str, keys: DataFrame, root: str
     return run(writer, checkpoint, trigger, path=root)
 
 
+def rebuild_routed_orders(spark: SparkSession, raw_table: str, keys: DataFrame, table: str, new_root: str,
+                          new_checkpoint: str) -> str | None:
+    """Route all raw rows again and let the named table show the result; returns the old folder.
+
+    The rebuild writes to a new folder with a new checkpoint, so the old table stays readable until the new
+    one is complete, and a failed rebuild changes nothing. The old folder and checkpoint belong to the caller,
+    who may remove them afterwards; the routing job goes on with the new ones.
+    """
+    old = None
+    if spark.catalog.tableExists(table):
+        details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        if details.get("Type") != "EXTERNAL":
+            raise ValueError(f"{table} keeps its own files; dropping it would delete them")
+        old = details.get("Location")
+    route_orders(spark, raw_table, keys, new_root, new_checkpoint)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=new_root, source="parquet")
+    return old
+
+
 def read_valid(spark: SparkSession, root: str) -> DataFrame:
     """Committed valid orders (partition ``status=valid``)."""
     return read_layer(spark, root, ROUTED_ORDERS).where(F.col("status") == VALID).select(*ROUTED_COLUMNS)

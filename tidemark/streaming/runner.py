@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DRAIN = "available_now"
@@ -40,6 +41,19 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: str | None = DRAIN,
     return query
 
 
+def widen_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Add the columns of ``schema`` that an existing named table lacks; its old rows read NULL there.
+
+    Call it before appending rows with new columns: an append alone writes them to files, but the table
+    doesn't show them."""
+    if spark.catalog.tableExists(table):
+        present = {c.lower() for c in spark.read.table(table).columns}
+        missing = [f for f in schema.fields if f.name.lower() not in present]
+        if missing:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in missing)
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
