@@ -57,15 +57,12 @@ class SentenceModel:
         return odds
 
 
-def telling_features(features: np.ndarray, document: np.ndarray, toxic: np.ndarray, least: float = 4.0) -> np.ndarray:
+def telling_features(in_toxic: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clean: int, least: float = 4.0) -> np.ndarray:
     """Which features occur in clearly more (or fewer) toxic than clean documents, by ``least``
-    standard errors. The rest are mostly rare words, by which a model would learn texts by heart."""
-    pairs = np.unique(features.astype(np.int64) * toxic.size + document)
-    bad = toxic[pairs % toxic.size] == 1
-    in_toxic, in_clean = (np.bincount(pairs[x] // toxic.size, minlength=FEATURES) for x in (bad, ~bad))
-    n_toxic = max(int(toxic.sum()), 1)
-    n_clean = max(toxic.size - n_toxic, 1)
-    share = (in_toxic + in_clean) / max(toxic.size, 1)
+    standard errors, given the documents that have each. The rest are mostly rare words, by which a
+    model would learn texts by heart."""
+    n_toxic, n_clean = max(n_toxic, 1), max(n_clean, 1)
+    share = (in_toxic + in_clean) / (n_toxic + n_clean)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n_toxic + 1 / n_clean))
     return np.abs(in_toxic / n_toxic - in_clean / n_clean) >= least * error
 
@@ -82,9 +79,7 @@ def fit_noisy_or(features: np.ndarray, sentence: np.ndarray, document: np.ndarra
     weights, bias = np.zeros(FEATURES, dtype=np.float32), -7.0
     if not toxic.any() or toxic.all():
         return SentenceModel(weights, bias)
-    kept = telling_features(features, document[sentence], toxic)[features]
-    sentence = sentence[kept]
-    used, column = np.unique(features[kept], return_inverse=True)
+    used, column = np.unique(features, return_inverse=True)
     value = np.append(np.zeros(used.size), bias)
     balance = np.where(toxic == 1, toxic_weight / toxic.mean(), (1 - toxic_weight) / (1 - toxic.mean())) / toxic.size
     first, second = np.zeros_like(value), np.zeros_like(value)
@@ -113,18 +108,34 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     chosen = (known.where("_toxic = 1").orderBy(*order).limit(fit_docs // 2)
               .union(known.where("_toxic = 0").orderBy(*order).limit(fit_docs - fit_docs // 2)))
 
+    # at most fit_docs rows are broadcast, so documents are filtered where they are read
+    sample = (docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+              .join(F.broadcast(chosen), "_id").select("text", F.col("_toxic").alias("toxic")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, FEATURES + 1), dtype=np.int64)  # the last column counts the documents
+        for batch in batches:
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                words = set(WORD.findall(text.lower()))
+                found[toxic, list({f for w in words for f in word_features(w)} | {FEATURES})] += 1
+        seen = np.flatnonzero(found.sum(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, found[:, seen])], names=["feature", "clean", "toxic"])
+
+    counts = (sample.mapInArrow(count, "feature bigint, clean bigint, toxic bigint").groupBy("feature")
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    found = np.zeros((2, FEATURES + 1))
+    found[:, counts["feature"].to_numpy()] = counts["clean"].to_numpy(), counts["toxic"].to_numpy()
+    telling = telling_features(found[1, :-1], found[0, :-1], int(found[1, -1]), int(found[0, -1]))
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[sorted({f for w in set(WORD.findall(s.lower())) for f in word_features(w)}) for s in SENTENCE.findall(t)]
+            rows = [[sorted({f for w in set(WORD.findall(s.lower())) for f in word_features(w) if telling[f]}) for s in SENTENCE.findall(t)]
                     for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_toxic"), pa.array([[len(s) for s in r] for r in rows], pa.list_(pa.int32())),
+                [batch.column("toxic"), pa.array([[len(s) for s in r] for r in rows], pa.list_(pa.int32())),
                  pa.array([[f for s in r for f in s] for r in rows], pa.list_(pa.int32()))], names=["toxic", "sizes", "features"])
 
-    # at most fit_docs rows are broadcast, so documents are filtered where they are read
-    table = (docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-             .join(F.broadcast(chosen), "_id").select("text", "_toxic")
-             .mapInArrow(parts, "toxic int, sizes array<int>, features array<int>").toArrow())
+    table = sample.mapInArrow(parts, "toxic int, sizes array<int>, features array<int>").toArrow()
     sizes, features = (table[c].combine_chunks() for c in ("sizes", "features"))
     number = sizes.value_lengths().to_numpy(zero_copy_only=False)
     per_sentence = sizes.flatten().to_numpy(zero_copy_only=False)
