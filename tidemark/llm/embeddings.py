@@ -83,7 +83,9 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
 
-    sample = groups.orderBy(F.xxhash64("id"), "id").limit(fit_rows).select("vector").toArrow()["vector"].combine_chunks()
+    # chosen by id alone, so that only the sample's own vectors travel
+    chosen = groups.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(fit_rows)
+    sample = groups.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", "vector").limit(fit_rows).select("vector").toArrow()["vector"].combine_chunks()
     cells = min(max_cells, max(8, -(-count // cell_rows)))
     centroids = spherical_kmeans(unit_rows(_matrix(sample, width)), cells)
     reach = np.sqrt(2 - 2 * threshold) / 2

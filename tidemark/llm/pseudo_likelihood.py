@@ -166,8 +166,11 @@ def fit(docs: DataFrame, text_col: str = "text", first_docs: int = 1000) -> tupl
     counts[total["bucket"].to_numpy()] = total["n"].to_numpy()
     vocabulary = Vocabulary.of_counts(counts)
 
-    short = texts.select(F.substring("text", 1, 20_000).alias("text"), F.xxhash64("text").alias("order"))  # a sample's texts are bounded too
-    sample = short.orderBy("order").limit(first_docs).select("text").toArrow()
+    # the sample is chosen by hashes alone, so that only its own texts travel; they are bounded in length too
+    keyed = texts.withColumn("order", F.xxhash64("text"))
+    chosen = keyed.select("order").distinct().orderBy("order").limit(first_docs)
+    sample = (keyed.join(F.broadcast(chosen), "order").groupBy("order").agg(F.min(F.substring("text", 1, 20_000)).alias("text"))
+              .orderBy("order").select("text").toArrow())
     start, _ = train(new_weights(), _texts(iter(sample.to_batches())), vocabulary, stride=1)
 
     def pass_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
