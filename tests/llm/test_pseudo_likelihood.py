@@ -42,6 +42,13 @@ def test_bucket_probabilities_add_up_to_one():
     assert np.isclose((chance[vocabulary.group] * np.exp(vocabulary.log_part)).sum(), 1, atol=1e-3)
 
 
+def test_every_position_is_trained_on():
+    vocabulary = lm.Vocabulary.of_counts(np.ones(lm.BUCKETS))
+    texts = [np.arange(n, dtype=np.int32) for n in (0, 1, 3, 7, 8, 1500)]
+    assert lm.train(lm.new_weights(), iter(texts), vocabulary)[1] == 1519
+    assert lm.train(lm.new_weights(), iter(texts[:4]), vocabulary)[1] == 11
+
+
 def test_held_out_texts_beat_shuffled_ones(spark, monkeypatch):
     docs = spark.createDataFrame([(k, " ".join(t), "x") for k, t in enumerate(made_up_texts(1500, 3))], "doc_id bigint, text string, n_words string")
     model = lm.fit(docs.repartition(3), first_docs=600)

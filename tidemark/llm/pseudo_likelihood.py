@@ -27,8 +27,6 @@ ROWS = 4096  # embeddings; the last one stands for what lies beyond a text's end
 CLASSES = 64
 EMBEDDING, HIDDEN = 16, 32
 SHAPES = [(ROWS, EMBEDDING), (2 * REACH * EMBEDDING, HIDDEN), (1, HIDDEN), (HIDDEN, CLASSES), (1, CLASSES)]
-# Every so many positions of a text are trained on, from a start that differs between texts.
-STRIDE = 8
 _BLOCK = 4096
 _REMEMBERED = 1 << 20
 
@@ -104,9 +102,9 @@ def gradients(weights: list[np.ndarray], around: np.ndarray, group: np.ndarray)
     return [by_row, inputs.T @ below, below.sum(axis=0, keepdims=True), hidden.T @ error, error.sum(axis=0, keepdims=True)]
 
 
-def train(weights: list[np.ndarray], texts: Iterator[np.ndarray], vocabulary: Vocabulary, stride: int = STRIDE,
-          rate: float = 0.05, size: int = 512) -> tuple[list[np.ndarray], int]:
-    """One pass of Adagrad over texts (as buckets); returns new weights and the positions seen."""
+def train(weights: list[np.ndarray], texts: Iterator[np.ndarray], vocabulary: Vocabulary, rate: float = 0.05,
+          size: int = 512) -> tuple[list[np.ndarray], int]:
+    """One pass of Adagrad over all positions of texts (as buckets); returns new weights and the positions seen."""
     weights = [w.copy() for w in weights]
     squares = [np.full_like(w, 1e-6) for w in weights]
     around, group, waiting, seen = [], [], 0, 0
@@ -117,13 +115,14 @@ def train(weights: list[np.ndarray], texts: Iterator[np.ndarray], vocabulary: Vo
             weight -= rate * slope / np.sqrt(square)
 
     for text in texts:
-        places = slice(text.size % stride, None, stride)
-        around.append(neighbours(vocabulary.row[text])[places] if text.size else np.empty((0, 2 * REACH), np.int32))
-        group.append(vocabulary.group[text][places])
-        waiting += group[-1].size
-        if waiting >= size:
-            step()
-            seen, waiting, around, group = seen + waiting, 0, [], []
+        near = neighbours(vocabulary.row[text]) if text.size else None
+        for k in range(0, text.size, size):
+            around.append(near[k:k + size])
+            group.append(vocabulary.group[text[k:k + size]])
+            waiting += group[-1].size
+            if waiting >= size:
+                step()
+                seen, waiting, around, group = seen + waiting, 0, [], []
     if waiting:
         step()
     return weights, seen + waiting
@@ -171,7 +170,7 @@ def fit(docs: DataFrame, text_col: str = "text", first_docs: int = 1000) -> tupl
     chosen = keyed.select("order").distinct().orderBy("order").limit(first_docs)
     sample = (keyed.join(F.broadcast(chosen), "order").groupBy("order").agg(F.min(F.substring("text", 1, 20_000)).alias("text"))
               .orderBy("order").select("text").toArrow())
-    start, _ = train(new_weights(), _texts(iter(sample.to_batches())), vocabulary, stride=1)
+    start, _ = train(new_weights(), _texts(iter(sample.to_batches())), vocabulary)
 
     def pass_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = train(start, _texts(batches), vocabulary)
