@@ -213,6 +213,21 @@ def test_current_state_takes_messages_of_a_lagging_partition(spark, tmp_path):
     assert state == {1: (100.0, 1), 2: (7.0, 1)}
 
 
+def test_current_state_of_a_frequent_order_stays_small(spark, tmp_path):
+    keys = master_keys(read_product_master(spark, write_tables(spark, str(tmp_path / "tables"), master=["P001"])))
+    messages = envelopes([order("1", amount=k + 1) for k in range(3000)], topic="order-events", start=UTC_DAY)
+    source, raw_table, cp = str(tmp_path / "source"), "raw_orders_frequent_test", str(tmp_path / "cp_state")
+    spark.sql(f"DROP TABLE IF EXISTS {raw_table}")
+    spark.createDataFrame(messages + messages[:50], ENVELOPE).write.parquet(source)
+    orders.land_raw_orders(spark, spark.readStream.schema(ENVELOPE).parquet(source), raw_table, str(tmp_path / "raw"), str(tmp_path / "cp_raw"), "job-1")
+    orders.upsert_current_state(spark, raw_table, keys, str(tmp_path / "current"), cp)
+    assert [r.messages for r in orders.read_current_state(spark, str(tmp_path / "current")).collect()] == [3000]
+    for operator in os.listdir(f"{cp}/state"):
+        if operator.isdigit():
+            state = spark.read.format("statestore").option("operatorId", operator).load(cp)
+            assert state.agg(F.max(F.length(F.to_json("value")))).first()[0] < 1000
+
+
 def test_first_in_batch_keeps_nan_and_null_apart_under_a_frequent_key(spark):
     from tidemark.streaming.keyed import first_in_batch
 

@@ -180,19 +180,20 @@ CURRENT_STATE = (
 def current_state_updates(raw_stream: DataFrame, keys: DataFrame) -> DataFrame:
     """Per order id, the running current state, emitted for the keys a micro-batch changed.
 
-    Passing messages are aggregated per order id in the state store: the latest message by
-    arrival, first and last arrival, and the set of message coordinates. The set makes a replayed
-    copy count once whenever it comes, and no message is too late: topic partitions are read
-    independently, so one may lag hours behind the others.
+    Replayed copies are dropped by their coordinates, each a small key of its own in the state
+    store, so a frequent order id has no large state. Then messages are aggregated per order id:
+    the latest by arrival, first and last arrival, and their number. A copy counts once whenever it
+    comes, and no message is too late: topic partitions are read independently, so one may lag
+    hours behind the others.
     """
     routed = validate_orders(mark_known(_parsed(raw_stream), keys))
     passing = coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS)
     latest = F.struct("timestamp", "partition", "offset", *STATE_FIELDS)
-    return passing.groupBy("order_id").agg(
+    return distinct_messages(passing).groupBy("order_id").agg(
         F.max(latest).alias("_latest"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_updated"),
-        F.size(F.collect_set(F.struct(*COORDINATES))).cast("long").alias("messages"),
+        F.count("*").alias("messages"),
     )
 
 
