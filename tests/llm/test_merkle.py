@@ -32,3 +32,10 @@ def test_roots_likeness_and_changes(spark):
     by = {r["doc_id"]: r for r in got.collect()}
     assert by[1]["near_edited"] == 0.98
     assert got.limit(0).count() == 0
+
+
+def test_an_inserted_word_changes_only_phrases_around_it(spark):
+    words = [f"w{k}" for k in range(300)]
+    text, front, middle = " ".join(words), " ".join(["new", *words]), " ".join([*words[:150], "new", *words[151:]])
+    got = merkle.compare_versions(spark.createDataFrame([(1, text, front, middle)], "doc_id bigint, text string, edited string, next string")).first()
+    assert 0.99 < got["near_edited"] < 1 and 0.98 < got["near_next"] < 1

@@ -2,7 +2,8 @@
 
 A text's lines are its paragraphs, runs of paragraphs are its sections, and the root covers the sections.
 Each node's digest is taken over its children's digests. Below the paragraphs hang hashes of short
-phrases, by which two texts with changed paragraphs can still be compared. Only SQL functions are used.
+phrases, one from every word on, so an edit changes only the phrases around it. By them two texts with
+changed paragraphs can still be compared. Only SQL functions are used.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ def tree(text: Column) -> Column:
     """The tree of a text as a struct: ``root``, ``sections`` and ``paragraphs`` (digests in hex), and
     ``phrases`` (distinct 64-bit hashes). A null text counts as empty, which is one empty paragraph."""
     text = F.coalesce(text, F.lit(""))
-    phrase = f"[^ \\n]+(?: +[^ \\n]+){{0,{PHRASE_WORDS - 1}}}"
+    # looking ahead takes no text, so the next phrase starts at the next word
+    phrase = f"(?<![^ \\n])(?=([^ \\n]++(?: ++[^ \\n]++){{0,{PHRASE_WORDS - 1}}}))"
     leaves = F.struct(F.transform(F.split(text, "\n", -1), lambda p: F.sha2(p, 256)).alias("paragraphs"),
-                      F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(phrase), F.lit(0)), lambda p: F.xxhash64(p))).alias("phrases"))
+                      F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(phrase), F.lit(1)), lambda p: F.xxhash64(p))).alias("phrases"))
     # each level is bound to a name once, so that it isn't computed again for every use
     return _bind(leaves, lambda low: _bind(
         F.transform(F.sequence(F.lit(0), F.ceil(F.size(low["paragraphs"]) / SECTION_PARAGRAPHS).cast("int") - 1),
