@@ -51,3 +51,19 @@ def test_surrogates_are_distinct_and_keyed(spark):
     again = {(r["kind"], r["entity"]): r["surrogate"] for r in surrogates.draw_surrogates(entities.repartition(3), "one").collect()}
     other = {(r["kind"], r["entity"]): r["surrogate"] for r in surrogates.draw_surrogates(entities, "two").collect()}
     assert again == first and sum(other[k] == v for k, v in first.items()) < 50
+
+
+def test_common_forms_are_found(spark):
+    # all made up for the test
+    forms = ["+15551234567", "+491701234567", "555.123.4567", "555 123 4567", "1-555-123-4567", "030 1234567", "020 7946 0958", "01 23 45 67 89",
+             "3782 822463 10005", "password=correcthorse", "api_key: k3yk3yk3y", "token='abcdefgh1'", "2001:db8::8a2e:370:7334", "2001:DB8:0:0:8:800:200C:417A",
+             "fe80::1", "Dr. Zoltan Kovacs", "Prof. Dr. Greta Lindqvist", "Anna Schmidt", "Иван Сидоров"]
+    plain = ["password=read_password()", "The secret: everybody knows", "std::vector at 10:30:15", "Anna went home", "0.123 4567", "a=b", "Dr. who"]
+    docs = spark.createDataFrame([(k, f"see {t}, then") for k, t in enumerate(forms + plain)], "doc_id int, text string")
+    new = {r["doc_id"]: r["text"] for r in surrogates.replace_entities(docs, "a key").collect()}
+    for k, form in enumerate(forms):
+        left = [w for w in re.findall(r"\w{3,}", re.sub(r"^(Prof\. )?Dr\.|^\w+(?==|: )", "", form)) if re.search(rf"\b{w}\b", new[k])]
+        assert not left and new[k] != f"see {form}, then", (form, new[k])
+        assert re.sub(r"\w", "x", new[k]) == re.sub(r"\w", "x", f"see {form}, then") or form[-1].isalpha(), (form, new[k])
+    assert "Prof. Dr. " in new[forms.index("Prof. Dr. Greta Lindqvist")]
+    assert [new[len(forms) + k] for k in range(len(plain))] == [f"see {t}, then" for t in plain]
