@@ -21,25 +21,54 @@ def made_up_texts(count, seed):
 
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
+    vocabulary = lm.Vocabulary.of_counts(rng.integers(0, 9, lm.BUCKETS))
     weights = [w.astype(np.float64) + rng.normal(size=w.shape) * 0.1 for w in lm.new_weights()]
-    around, group = rng.integers(0, 50, (20, 4)), rng.integers(0, lm.CLASSES, 20)
-    slopes = lm.gradients(weights, around, group)
-    for layer, place in [(0, (around[0, 0], 3)), (1, (5, 6)), (2, (0, 4)), (3, (7, group[0])), (4, (0, group[1]))]:
+    around, text = rng.integers(0, 50, (20, 4)), rng.integers(0, lm.BUCKETS, 20)
+    slopes = []
+    for weight, (rows, slope, _) in zip(weights, lm.gradients(weights, around, text, vocabulary)):
+        slopes.append(np.zeros_like(weight))
+        slopes[-1][rows] = slope
+    node = vocabulary.nodes[vocabulary.first[text[0]]]
+    for layer, place in [(0, (around[0, 0], 3)), (1, (5, 6)), (2, (0, 4)), (3, (node, 7)), (3, (lm.BUCKETS - 2, 1))]:
         sides = []
         for shift in (1e-5, -1e-5):
             weights[layer][place] += shift
-            _, _, odds, total = lm.forward(weights, around)
-            sides.append((total - odds[np.arange(20), group]).mean())
+            sides.append(np.log1p(np.exp(-lm.forward(weights, around, text, vocabulary)[-1])).sum() / 20)
             weights[layer][place] -= shift
         assert np.isclose((sides[0] - sides[1]) / 2e-5, slopes[layer][place], rtol=1e-4, atol=1e-9)
 
 
+def chances(weights, vocabulary, around):
+    """Probability of every bucket between the same neighbours."""
+    text = np.arange(lm.BUCKETS)
+    _, _, place, _, _, odds = lm.forward(weights, np.tile(around, (lm.BUCKETS, 1)), text, vocabulary)
+    return np.exp(-np.bincount(place, np.log1p(np.exp(-odds))))
+
+
 def test_bucket_probabilities_add_up_to_one():
-    counts = np.random.default_rng(2).integers(0, 9, lm.BUCKETS)
+    rng = np.random.default_rng(2)
+    counts = rng.integers(0, 9, lm.BUCKETS)
     vocabulary = lm.Vocabulary.of_counts(counts)
-    _, _, odds, total = lm.forward(lm.new_weights(), np.array([[1, 2, 3, 4]]))
-    chance = np.exp(odds[0] - total[0])
-    assert np.isclose((chance[vocabulary.group] * np.exp(vocabulary.log_part)).sum(), 1, atol=1e-3)
+    assert np.allclose(chances(lm.new_weights(), vocabulary, [1, 2, 3, 4]), (counts + 0.5) / (counts + 0.5).sum(), rtol=1e-3)
+    weights = [w + rng.normal(size=w.shape).astype(np.float32) * 0.1 for w in lm.new_weights()]
+    assert np.isclose(chances(weights, vocabulary, [1, 2, 3, 4]).sum(), 1, atol=1e-3)
+
+
+def test_context_tells_rare_words_apart():
+    # both words are as rare as thousands of others, and each has a neighbour of its own
+    counts = np.ones(lm.BUCKETS)
+    counts[:2] = 1000
+    vocabulary = lm.Vocabulary.of_counts(counts)
+    right, wrong = [np.array(t, dtype=np.int32) for t in ([0, 70_000, 0], [1, 90_000, 1])], [np.array(t, dtype=np.int32) for t in ([0, 90_000, 0], [1, 70_000, 1])]
+    weights = lm.train(lm.new_weights(), iter(right * 3000), vocabulary)[0]
+    for good, bad in zip(right, wrong):
+        assert lm.log_likelihood(weights, good, vocabulary) > lm.log_likelihood(weights, bad, vocabulary) + 1
+
+
+def test_punctuation_marks_are_words_of_their_own():
+    known = lm.Buckets()
+    assert lm.buckets_of("Yes, (no)!", known).tolist() == lm.buckets_of("yes , ( no ) !", known).tolist()
+    assert lm.buckets_of("Yes, (no)!", known).size == 6
 
 
 def test_every_position_is_trained_on():

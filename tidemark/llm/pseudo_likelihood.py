@@ -4,67 +4,109 @@ The network sees the words on both sides of a masked position and predicts the w
 score is the sum of the log-probabilities of all its words, each given its neighbours, so fluent texts
 of the corpus's kind score higher per word than garbled ones.
 
-Words are hashed to a fixed number of buckets, which are counted over all documents. Frequent buckets are
-classes of their own and the others share classes; the network predicts the class, and the counts give a bucket's
-part of its class, so the probabilities of all buckets add up to 1. The network is trained in numpy: first on
-a bounded sample, then in every task on all of its documents, and the tasks' weights are averaged.
+Words and punctuation marks are hashed to a fixed number of buckets, which are counted over all documents.
+The buckets are the leaves of a Huffman tree, and the network predicts the turn at each node on the way to the
+right one, so the probabilities of all buckets add up to 1 and each bucket depends on the context. Without training
+they are the buckets' frequencies. The network is trained in numpy: first on a bounded sample, then in every task
+on all of its documents, and the tasks' weights are averaged.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TOKEN = re.compile(r"\w+|[^\w\s]")
 REACH = 2  # words seen on each side
 BUCKETS = 1 << 18
 ROWS = 4096  # embeddings; the last one stands for what lies beyond a text's ends
-CLASSES = 64
 EMBEDDING, HIDDEN = 16, 32
-SHAPES = [(ROWS, EMBEDDING), (2 * REACH * EMBEDDING, HIDDEN), (1, HIDDEN), (HIDDEN, CLASSES), (1, CLASSES)]
-_BLOCK = 4096
+SHAPES = [(ROWS, EMBEDDING), (2 * REACH * EMBEDDING, HIDDEN), (1, HIDDEN), (BUCKETS - 1, HIDDEN)]
+_BLOCK = 1024
 _REMEMBERED = 1 << 20
 
 
 class Buckets(dict):
-    """Hash bucket of each word, remembered until there are too many words."""
+    """Hash buckets of the words and marks in each run of text without white space, remembered until there are too many."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, run: str) -> list[int]:
         if len(self) >= _REMEMBERED:
             self.clear()
-        bucket = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS
-        return bucket
+        found = self[run] = [zlib.crc32(token.encode("utf-8", "surrogatepass")) % BUCKETS for token in TOKEN.findall(run)]
+        return found
 
 
 def buckets_of(text: str | None, known: Buckets) -> np.ndarray:
-    """Hash buckets of a text's lower-case words, as white space parts them."""
-    return np.array(list(map(known.__getitem__, (text or "").lower().split())), dtype=np.int32)
+    """Hash buckets of a text's lower-case words and punctuation marks."""
+    return np.array(list(chain.from_iterable(map(known.__getitem__, (text or "").lower().split()))), dtype=np.int32)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """For each bucket its embedding row, its class, and the logarithm of its part of the class."""
+    """For each bucket its embedding row and its way through the tree.
+
+    The way of bucket b is ``nodes[first[b]:first[b + 1]]``, with the turns (1 or -1) in ``turns``. ``odds`` has each
+    node's log-odds of turn 1 by frequency.
+    """
 
     row: np.ndarray
-    group: np.ndarray
-    log_part: np.ndarray
+    first: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+    odds: np.ndarray
 
     @classmethod
     def of_counts(cls, counts: np.ndarray) -> Vocabulary:
+        by_count = np.argsort(-counts, kind="stable")
         rank = np.empty(BUCKETS, dtype=np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(BUCKETS)
-
-        def spread(size: int) -> np.ndarray:
-            return np.where(rank < size // 2, rank, size // 2 + rank % (size - size // 2)).astype(np.int32)
-
-        group = spread(CLASSES)
-        smooth = counts + 0.5  # words that no document had keep a small part
-        return cls(spread(ROWS - 1), group, np.log(smooth / np.bincount(group, smooth, CLASSES)[group]).astype(np.float32))
+        rank[by_count] = np.arange(BUCKETS)
+        half = (ROWS - 1) // 2
+        row = np.where(rank < half, rank, half + rank % (ROWS - 1 - half)).astype(np.int32)
+
+        # words that no document had keep a small part; leaves and inner nodes both come in order of weight
+        weight = (counts[by_count[::-1]] + 0.5).tolist()
+        parent, leaf, inner = np.zeros(2 * BUCKETS - 1, dtype=np.int32), 0, BUCKETS
+        turn, above = np.ones(2 * BUCKETS - 1, dtype=np.int8), []
+        for new in range(BUCKETS, 2 * BUCKETS - 1):
+            pair = []
+            for _ in range(2):
+                if leaf < BUCKETS and (inner == new or weight[leaf] <= weight[inner]):
+                    pair.append(leaf)
+                    leaf += 1
+                else:
+                    pair.append(inner)
+                    inner += 1
+            above.append(pair)
+            weight.append(weight[pair[0]] + weight[pair[1]])
+        pairs, weight = np.array(above), np.array(weight)
+        parent[pairs] = np.arange(BUCKETS, 2 * BUCKETS - 1)[:, None]
+        turn[pairs[:, 0]] = -1
+        at, nodes, turns = BUCKETS - 1 - rank, [], []
+        while (at != 2 * BUCKETS - 2).any():
+            on = at != 2 * BUCKETS - 2
+            up = np.where(on, parent[at], at)
+            nodes.append(np.where(on, up - BUCKETS, -1).astype(np.int32))
+            turns.append(turn[at])
+            at = up
+        nodes, turns = np.stack(nodes, axis=1), np.stack(turns, axis=1)
+        used = nodes >= 0
+        return cls(row, np.concatenate([[0], np.cumsum(used.sum(axis=1))]), nodes[used], turns[used],
+                   np.log(weight[pairs[:, 1]] / weight[pairs[:, 0]]).astype(np.float32))
+
+    def ways(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all nodes on the ways to a text's buckets: the position in the text, the node and the turn."""
+        size = self.first[text + 1] - self.first[text]
+        place = np.repeat(np.arange(text.size), size)
+        step = np.arange(place.size) + np.repeat(self.first[text] - np.cumsum(size) + size, size)
+        return place, self.nodes[step], self.turns[step]
 
 
 def neighbours(rows: np.ndarray) -> np.ndarray:
@@ -76,65 +118,75 @@ def neighbours(rows: np.ndarray) -> np.ndarray:
 
 def new_weights(seed: int = 5) -> list[np.ndarray]:
     rng = np.random.default_rng(seed)
-    return [(rng.normal(size=s) * (0.0 if s[0] == 1 else 0.1)).astype(np.float32) for s in SHAPES]
+    return [(rng.normal(size=s) * (0.0 if s[0] in (1, BUCKETS - 1) else 0.1)).astype(np.float32) for s in SHAPES]
 
 
-def forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, hidden layer, log-odds of the classes and the logarithm of their sum at each position."""
-    embedding, inner, inner_bias, outer, outer_bias = weights
-    inputs = embedding[around].reshape(len(around), -1)
-    hidden = np.tanh(inputs @ inner + inner_bias)
-    odds = hidden @ outer + outer_bias
-    np.minimum(odds, 80, out=odds)  # so that the sum stays finite
-    return inputs, hidden, odds, np.log(np.exp(odds).sum(axis=1))
+def forward(weights: list[np.ndarray], around: np.ndarray, text: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """Inputs and hidden layer at each position; position, node, turn and log-odds of the turn on the ways to its bucket."""
+    embedding, inner, bias, outer = weights
+    inputs = np.take(embedding, around, axis=0).reshape(len(around), -1)
+    hidden = np.tanh(inputs @ inner + bias)
+    place, node, turn = vocabulary.ways(text)
+    odds = turn * (np.einsum("ij,ij->i", np.take(hidden, place, axis=0), np.take(outer, node, axis=0)) + vocabulary.odds[node])
+    return inputs, hidden, place, node, turn, np.maximum(odds, -80)  # so that exponentials stay finite
 
 
-def gradients(weights: list[np.ndarray], around: np.ndarray, group: np.ndarray) -> list[np.ndarray]:
-    """Gradients of the mean negative log-probability of the right classes."""
-    embedding, inner, _, outer, _ = weights
-    inputs, hidden, odds, total = forward(weights, around)
-    error = np.exp(odds - total[:, None])
-    error[np.arange(group.size), group] -= 1
-    error /= group.size
-    below = (error @ outer.T) * (1 - hidden**2)
-    by_row = np.zeros_like(embedding)
-    np.add.at(by_row, around.ravel(), (below @ inner.T).reshape(-1, EMBEDDING))
-    return [by_row, inputs.T @ below, below.sum(axis=0, keepdims=True), hidden.T @ error, error.sum(axis=0, keepdims=True)]
+def sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows, the sums of their values, and how often each occurs."""
+    order = np.argsort(rows, kind="stable")
+    distinct, first, n = np.unique(rows[order], return_index=True, return_counts=True)
+    return distinct, np.add.reduceat(np.take(values, order, axis=0), first, axis=0), n
+
+
+def gradients(weights: list[np.ndarray], around: np.ndarray, text: np.ndarray, vocabulary: Vocabulary) -> list[tuple]:
+    """Gradients of the mean negative log-probability of the right buckets: for each layer the rows that have one,
+    their gradients, and how often each row was used."""
+    _, inner, _, outer = weights
+    inputs, hidden, place, node, turn, odds = forward(weights, around, text, vocabulary)
+    error = (-turn / (1 + np.exp(odds)) / text.size).astype(hidden.dtype)[:, None]
+    ways = np.searchsorted(place, np.arange(text.size))
+    below = np.add.reduceat(error * np.take(outer, node, axis=0), ways, axis=0) * (1 - hidden**2)
+    every = slice(None)
+    return [sum_rows(around.ravel(), (below @ inner.T).reshape(-1, EMBEDDING)), (every, inputs.T @ below, text.size),
+            (every, below.sum(axis=0, keepdims=True), text.size), sum_rows(node, error * np.take(hidden, place, axis=0))]
 
 
 def train(weights: list[np.ndarray], texts: Iterator[np.ndarray], vocabulary: Vocabulary, rate: float = 0.05,
-          size: int = 512) -> tuple[list[np.ndarray], int]:
-    """One pass of Adagrad over all positions of texts (as buckets); returns new weights and the positions seen."""
+          size: int = 512) -> tuple[list[np.ndarray], int, list[np.ndarray]]:
+    """One pass of Adagrad over all positions of texts (as buckets); returns new weights, the positions seen, and how
+    often each row of the weights was used."""
     weights = [w.copy() for w in weights]
     squares = [np.full_like(w, 1e-6) for w in weights]
-    around, group, waiting, seen = [], [], 0, 0
+    uses = [np.zeros(len(w), dtype=np.int64) for w in weights]
+    around, words, waiting, seen = [], [], 0, 0
 
     def step() -> None:
-        for weight, square, slope in zip(weights, squares, gradients(weights, np.concatenate(around), np.concatenate(group))):
-            square += slope**2
-            weight -= rate * slope / np.sqrt(square)
+        slopes = gradients(weights, np.concatenate(around), np.concatenate(words), vocabulary)
+        for weight, square, used, (rows, slope, n) in zip(weights, squares, uses, slopes):
+            square[rows] += slope**2
+            weight[rows] -= rate * slope / np.sqrt(square[rows])
+            used[rows] += n
 
     for text in texts:
         near = neighbours(vocabulary.row[text]) if text.size else None
         for k in range(0, text.size, size):
             around.append(near[k:k + size])
-            group.append(vocabulary.group[text[k:k + size]])
-            waiting += group[-1].size
+            words.append(text[k:k + size])
+            waiting += words[-1].size
             if waiting >= size:
                 step()
-                seen, waiting, around, group = seen + waiting, 0, [], []
+                seen, waiting, around, words = seen + waiting, 0, [], []
     if waiting:
         step()
-    return weights, seen + waiting
+    return weights, seen + waiting, uses
 
 
 def log_likelihood(weights: list[np.ndarray], text: np.ndarray, vocabulary: Vocabulary) -> float:
     """Summed log-probability of each word of a text (as buckets), given the words around it."""
-    total = float(vocabulary.log_part[text].sum(dtype=np.float64))
-    around, group = (neighbours(vocabulary.row[text]) if text.size else None), vocabulary.group[text]
+    total, around = 0.0, neighbours(vocabulary.row[text]) if text.size else None
     for k in range(0, text.size, _BLOCK):
-        _, _, odds, log_sum = forward(weights, around[k:k + _BLOCK])
-        total += float((odds[np.arange(len(odds)), group[k:k + _BLOCK]] - log_sum).sum(dtype=np.float64))
+        odds = forward(weights, around[k:k + _BLOCK], text[k:k + _BLOCK], vocabulary)[-1]
+        total -= float(np.log(1 + np.exp(-odds)).sum(dtype=np.float64))
     return total
 
 
@@ -149,7 +201,7 @@ def fit(docs: DataFrame, text_col: str = "text", first_docs: int = 1000) -> tupl
     """Count all documents' words and train the network on all documents.
 
     ``first_docs`` bounds the sample on which the driver trains the weights that all tasks start from. The
-    averages are taken by Spark, weighted by the positions each task saw.
+    averages are taken by Spark, weighted by how often each task used a row of the weights.
     """
     texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
 
@@ -170,23 +222,28 @@ def fit(docs: DataFrame, text_col: str = "text", first_docs: int = 1000) -> tupl
     chosen = keyed.select("order").distinct().orderBy("order").limit(first_docs)
     sample = (keyed.join(F.broadcast(chosen), "order").groupBy("order").agg(F.min(F.substring("text", 1, 20_000)).alias("text"))
               .orderBy("order").select("text").toArrow())
-    start, _ = train(new_weights(), _texts(iter(sample.to_batches())), vocabulary)
+    start, _, _ = train(new_weights(), _texts(iter(sample.to_batches())), vocabulary)
+
+    ends = np.cumsum([len(w) for w in start])
+    columns = [f"w{k}" for k in range(HIDDEN)]
 
     def pass_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, seen = train(start, _texts(batches), vocabulary)
-        if seen:
-            flat = np.concatenate([w.ravel() for w in weights]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(flat.size, dtype=np.int32)), pa.array(flat * seen), pa.array(np.full(flat.size, seen))],
-                                             names=["place", "weight", "seen"])
-
-    mean = (texts.mapInArrow(pass_over, "place int, weight double, seen bigint").groupBy("place")
-            .agg((F.sum("weight") / F.sum("seen")).alias("weight")).toArrow())
-    if not mean.num_rows:
-        return start, vocabulary
-    flat = np.empty(mean.num_rows, dtype=np.float32)
-    flat[mean["place"].to_numpy()] = mean["weight"].to_numpy()
-    ends = np.cumsum([a * b for a, b in SHAPES])
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), SHAPES)], vocabulary
+        weights, _, uses = train(start, _texts(batches), vocabulary)
+        for weight, used, end in zip(weights, uses, ends):
+            rows = np.flatnonzero(used)
+            wide = np.zeros((rows.size, HIDDEN), dtype=np.float32)
+            wide[:, :weight.shape[1]] = weight[rows]
+            yield pa.RecordBatch.from_arrays([pa.array((rows + end - len(weight)).astype(np.int32)), pa.array(used[rows]), *map(pa.array, wide.T.copy())],
+                                             names=["place", "uses", *columns])
+
+    mean = (texts.mapInArrow(pass_over, f"place int, uses bigint, {', '.join(f'{c} float' for c in columns)}").groupBy("place")
+            .agg(*((F.sum(F.col(c) * F.col("uses")) / F.sum("uses")).cast("float").alias(c) for c in columns)).toArrow())
+    # rows that no text used stay as they are
+    place, new = mean["place"].to_numpy(), np.stack([mean[c].to_numpy() for c in columns], axis=1)
+    for weight, end in zip(start, ends):
+        own = (place >= end - len(weight)) & (place < end)
+        weight[place[own] - end + len(weight)] = new[own, :weight.shape[1]]
+    return start, vocabulary
 
 
 def score(docs: DataFrame, model: tuple[list[np.ndarray], Vocabulary], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
