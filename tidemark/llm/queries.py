@@ -8,7 +8,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, embeddings, kd_sharding, mixing, pseudo_likelihood, simhash, surrogates, toxicity
+from tidemark.llm import (
+    bpe,
+    collocations,
+    embeddings,
+    kd_sharding,
+    mixing,
+    pseudo_likelihood,
+    sentence_pieces,
+    simhash,
+    surrogates,
+    toxicity,
+    vector_codes,
+)
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -93,3 +105,30 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on all of them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best collocations of two or three words in each language."""
+    ensure_checkpoint_dir(spark)
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def piece_model_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text decoded from them."""
+    docs = sentence_pieces.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model_file())
+    return sentence_pieces.decode(docs, piece_model_file()).select(
+        "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
+        sentence_pieces.ids_digest(F.col("tokens")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding as four bytes, with its error and that of all vectors of its label."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.fit(vectors)
+    return vector_codes.with_group_error(vector_codes.encode(vectors, codebooks)).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
