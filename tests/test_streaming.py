@@ -248,13 +248,27 @@ def test_jobs_without_a_valid_row_return_nothing(spark, tmp_path):
 
 
 def test_interrupted_snapshot_leaves_the_last_one_readable(spark, tmp_path):
-    from tidemark.streaming.batches import read_latest_batch, write_batch
+    from tidemark.streaming.batches import list_folders, read_listed
 
     folder = str(tmp_path / "snapshot")
-    write_batch(spark.range(3), folder, 9)
-    write_batch(spark.range(5), folder, 10)
-    os.rename(f"{folder}/batch_id=10/_SUCCESS", str(tmp_path / "unfinished"))
-    assert read_latest_batch(spark, folder, "id bigint").count() == 3
+    spark.range(3).write.parquet(f"{folder}/first")
+    list_folders(spark, folder, ["first"])
+    spark.range(5).write.parquet(f"{folder}/second")  # the job stopped before it listed this one
+    assert read_listed(spark, folder, "id bigint").count() == 3
+
+
+def test_new_checkpoint_replaces_what_an_earlier_one_left(spark, tmp_path):
+    from tidemark.operators import metrics
+
+    snapshot = str(tmp_path / "gold")
+    for run, amounts in enumerate(([5, 6, 7], [1])):
+        bronze, root = str(tmp_path / f"bronze{run}"), str(tmp_path / f"silver{run}")
+        for n, amount in enumerate(amounts):  # the first run has more triggers, so higher batch numbers
+            _bronze_batch(spark, bronze, n, [event(f"{n}", event_type="purchase", amount=amount)])
+            clickstream.refine_events(spark, bronze, root, str(tmp_path / f"cp{run}"))
+            clickstream.maintain_snapshot(spark, root, metrics.daily_revenue, snapshot, str(tmp_path / f"gold_cp{run}"))
+        revenue = clickstream.read_snapshot(spark, snapshot, metrics.daily_revenue).collect()
+        assert [(r.orders, r.revenue) for r in revenue] == [(len(amounts), float(sum(amounts)))]
 
 
 def test_named_table_gains_a_column_and_is_rebuilt(spark, tmp_path):

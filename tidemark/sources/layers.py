@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` as Hadoop path, and the file system it is in."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Existing files and folders that match a path or glob, asked of the path's own file system."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    path, fs = file_system(spark, pattern)
+    found = fs.globStatus(path)
     return [status.getPath().toString() for status in found or []]
 
 

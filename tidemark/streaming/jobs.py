@@ -33,7 +33,7 @@ from tidemark.sources.messages import (
 )
 from tidemark.sinks.messages import publish
 from tidemark.streaming import clickstream, orders, payments
-from tidemark.streaming.batches import read_latest_batch, write_batch
+from tidemark.streaming.batches import read_listed
 from tidemark.streaming.runner import DRAIN, remove_own_folder, run
 
 JOB_ID = "orders-load"
@@ -280,13 +280,8 @@ def order_stream_to_gold_end_to_end(spark: SparkSession, tables_dir: str) -> Dat
         F.col("status") == orders.VALID
     )
     revenue = metrics.region_order_revenue(valid_stream)
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, ws.path("gold/region_revenue"), batch_id)
-
-    writer = revenue.writeStream.outputMode("complete").foreachBatch(replace)
-    run(writer, ws.checkpoint("gold_region_revenue"), DRAIN)
-    return read_latest_batch(spark, ws.path("gold/region_revenue"), revenue.schema)
+    clickstream.replace_snapshots(spark, revenue, ws.path("gold/region_revenue"), ws.checkpoint("gold_region_revenue"))
+    return read_listed(spark, ws.path("gold/region_revenue"), revenue.schema)
 
 
 # ---- payments ------------------------------------------------------------------------------

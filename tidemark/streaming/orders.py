@@ -25,7 +25,7 @@ from tidemark.plans.orders import REJECTED_COLUMNS, ROUTED_COLUMNS
 from tidemark.schemas import COORDINATES
 from tidemark.session import configure
 from tidemark.sources.layers import read_layer
-from tidemark.streaming.batches import write_batch
+from tidemark.streaming.batches import list_folders, listed_folders, read_listed, write_changes
 from tidemark.streaming.keyed import first_arrival
 from tidemark.streaming.runner import DRAIN, run, widen_table
 
@@ -201,24 +201,47 @@ def upsert_current_state(spark: SparkSession, raw_table: str, keys: DataFrame, c
                          checkpoint: str, trigger: str | None = DRAIN):
     """Merge each micro-batch into the keyed current-state table.
 
-    The table is kept as change rows (merge on read): micro-batch N writes the new state of the
-    order ids it touched to ``batch_id=N``, replacing that folder if the batch is replayed, and
+    The table is kept as change rows (merge on read): each micro-batch writes the new state of the
+    order ids it touched to a folder of its own, replacing that folder if the batch is replayed, and
     ``read_current_state`` takes each order id's row from its latest batch. A trigger costs work
-    in proportion to its own messages, not to the size of the table.
+    in proportion to its own messages, not to the size of the table; ``compact_current_state`` merges the rows
+    of many triggers. With a new checkpoint the table starts over.
     """
     configure(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes_path, batch_id)
+        write_changes(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), changes_path, checkpoint, batch_id)
 
     updates = current_state_updates(spark.readStream.table(raw_table), keys)
     return run(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The change row of each order id's latest batch."""
+    record = F.struct(*[c for c in changes.columns if c != "order_id"])
+    return changes.groupBy("order_id").agg(F.max_by(record, "batch_id").alias("_s")).select("order_id", "_s.*")
+
+
+def compact_current_state(spark: SparkSession, changes_path: str) -> list[str]:
+    """Merge all change rows into one folder with a row per order id, and let readers switch to it at once.
+
+    Run it between triggers, not during one. Stopped halfway it changes nothing that readers see. Returns the folders it
+    replaced: their owner may remove them once no reader is still using them.
+    """
+    replaced = listed_folders(spark, changes_path)
+    if len(replaced) < 2:
+        return []
+    merged = f"{replaced[-1]}-merged"
+    latest_changes(read_listed(spark, changes_path, CURRENT_STATE)).write.mode("overwrite").parquet(f"{changes_path}/{merged}")
+    list_folders(spark, changes_path, [merged])
+    return [f"{changes_path}/{name}" for name in replaced]
+
+
 def read_current_state(spark: SparkSession, changes_path: str) -> DataFrame:
-    changes = read_layer(spark, changes_path, CURRENT_STATE)
-    record = F.struct("_latest", "first_seen", "last_updated", "messages")
-    current = changes.groupBy("order_id").agg(F.max_by(record, "batch_id").alias("_s")).select("order_id", "_s.*")
+    return state_columns(latest_changes(read_listed(spark, changes_path, CURRENT_STATE)))
+
+
+def state_columns(current: DataFrame) -> DataFrame:
     return current.select(
         "order_id", *[F.col(f"_latest.{c}").alias(c) for c in STATE_FIELDS], "first_seen", "last_updated",
         "messages",

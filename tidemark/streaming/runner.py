@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.sources.layers import file_system
+
 DRAIN = "available_now"
 
 
@@ -54,14 +56,8 @@ def widen_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (outputs, checkpoints)."""
-    hadoop_path, fs = _filesystem(spark, path)
+    hadoop_path, fs = file_system(spark, path)
     if fs.exists(hadoop_path):
         fs.delete(hadoop_path, True)
