@@ -32,7 +32,7 @@ from tidemark.sources.messages import (
     stream_messages,
 )
 from tidemark.sinks.messages import publish
-from tidemark.streaming import clickstream, orders, payments
+from tidemark.streaming import clickstream, deployment, orders, payments
 from tidemark.streaming.batches import read_listed
 from tidemark.streaming.runner import DRAIN, remove_own_folder, run
 
@@ -149,6 +149,15 @@ def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return emitted.unionByName(metrics.hourly_event_counts(still_open))
 
 
+def clickstream_rebuild_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derive all clickstream layers once, rebuild them from bronze, and show what the new ones hold per event date."""
+    ws = Workspace(spark, "clickstream-rebuild")
+    clickstream.land_bronze(_messages(spark, tables_dir, EVENT_MESSAGES), ws.path("bronze"), ws.checkpoint("bronze"))
+    deployment.rebuild(spark, ws.path("bronze"), ws.path("derived"))
+    remove_own_folder(spark, deployment.rebuild(spark, ws.path("bronze"), ws.path("derived")))
+    return deployment.daily_contents(spark, deployment.current_generation(spark, ws.path("derived")))
+
+
 # ---- orders --------------------------------------------------------------------------------
 
 def _land_orders(spark: SparkSession, tables_dir: str, ws: Workspace,
@@ -245,6 +254,15 @@ def order_current_state_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     return orders.read_current_state(spark, ws.path("orders_current"))
 
 
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order, with the times between which it was valid."""
+    ws = Workspace(spark, "orders-history")
+    raw = _land_orders(spark, tables_dir, ws)
+    keys = master_keys(read_product_master(spark, tables_dir))
+    orders.land_passing_orders(spark, raw, keys, ws.path("orders_passing"), ws.checkpoint("orders_passing"))
+    return orders.read_order_versions(spark, ws.path("orders_passing"))
+
+
 def order_dedup_within_horizon(spark: SparkSession, tables_dir: str, horizon: str = "1 hour") -> DataFrame:
     """Legacy-valid orders deduplicated on order id within ``horizon`` of their silver load
     time; keys older than the horizon are released from state."""

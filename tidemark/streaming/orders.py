@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.envelope import decode_envelope, distinct_messages, stamp
+from tidemark.operators.history import versions
 from tidemark.operators.lookup import keep_known, keep_unknown, mark_known
 from tidemark.operators.orders import coerce_orders, parse_orders, legacy_valid_condition, suspect_condition, validate_orders
 from tidemark.plans.orders import REJECTED_COLUMNS, ROUTED_COLUMNS
@@ -177,6 +178,34 @@ CURRENT_STATE = (
 )
 
 
+PASSING_ORDERS = (
+    "order_id int, customer_id int, region string, product_id string, quantity int, amount double, topic string,"
+    " partition int, offset bigint, timestamp timestamp"
+)
+
+
+def passing_orders(raw: DataFrame, keys: DataFrame) -> DataFrame:
+    """Converted rows of every message that passes all routing rules, repeats included."""
+    routed = validate_orders(mark_known(_parsed(raw), keys))
+    return coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS)
+
+
+def land_passing_orders(spark: SparkSession, raw_table: str, keys: DataFrame, layer: str, checkpoint: str,
+                        trigger: str | None = DRAIN):
+    """Append every passing order message to a layer of its own, from which ``read_order_versions`` derives the history."""
+    configure(spark)
+    rows = passing_orders(spark.readStream.table(raw_table), keys)
+    return run(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, path=layer)
+
+
+def read_order_versions(spark: SparkSession, layer: str) -> DataFrame:
+    """Every version of every order with its validity times.
+
+    Versions are derived when read, so a message that arrives late splits or joins versions as if it had come in time.
+    A filter on ``order_id`` reaches the scan."""
+    return versions(read_layer(spark, layer, PASSING_ORDERS), "order_id", STATE_FIELDS)
+
+
 def current_state_updates(raw_stream: DataFrame, keys: DataFrame) -> DataFrame:
     """Per order id, the running current state, emitted for the keys a micro-batch changed.
 
@@ -186,8 +215,7 @@ def current_state_updates(raw_stream: DataFrame, keys: DataFrame) -> DataFrame:
     comes, and no message is too late: topic partitions are read independently, so one may lag
     hours behind the others.
     """
-    routed = validate_orders(mark_known(_parsed(raw_stream), keys))
-    passing = coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS)
+    passing = passing_orders(raw_stream, keys)
     latest = F.struct("timestamp", "partition", "offset", *STATE_FIELDS)
     return distinct_messages(passing).groupBy("order_id").agg(
         F.max(latest).alias("_latest"),
