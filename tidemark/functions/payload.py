@@ -8,6 +8,8 @@ NULL in every field.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,16 +37,33 @@ def _literal_number(text: Column, name: str, value: Column) -> Column:
     The reader keeps integers as written but renders other numbers through a double
     (``1e3`` -> ``1000.0``, ``553.830`` -> ``553.83``, ``NaN`` -> ``"NaN"``). For those values
     the token is taken from the payload itself: the first number token under the member's name
-    that equals the value, so strings and members of nested objects stay out of it.
+    that equals the value. Where there are several, nested values are blanked out first.
     """
-    tokens = F.regexp_extract_all(text, F.lit(r'"' + name + r'"\s*:\s*' + _NUMBER_TOKEN), F.lit(1))
     number = F.replace(value, F.lit('"'), F.lit("")).try_cast("double")
-    equal = F.filter(tokens, lambda t: t.try_cast("double") == number)
-    return F.when(value.rlike(_RENDERED_FLOAT), F.coalesce(F.get(equal, F.lit(0)), value)).otherwise(value)
+
+    def equal(source: Column) -> Column:
+        tokens = F.regexp_extract_all(source, F.lit(r'"' + name + r'"\s*:\s*' + _NUMBER_TOKEN), F.lit(1))
+        return F.filter(tokens, lambda t: t.try_cast("double") == number)
+
+    token = F.get(F.transform(F.array(equal(text)), lambda found: F.when(
+        F.size(found) > 1, F.get(equal(_top_level(text)), F.lit(0))).otherwise(F.get(found, F.lit(0)))), F.lit(0))
+    return F.when(value.rlike(_RENDERED_FLOAT), F.coalesce(token, value)).otherwise(value)
+
+
+# An object or array inside another one that holds no further ones; braces within strings don't count.
+_INNERMOST = r'(?<=[:,\[]\s{0,20})(?:\{(?:[^{}\[\]"]|"(?:[^"\\]|\\.)*+")*+\}|\[(?:[^{}\[\]"]|"(?:[^"\\]|\\.)*+")*+\])'
+
+
+def _top_level(text: Column) -> Column:
+    """The text of a JSON object with null for every nested object or array, innermost first."""
+    levels = F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[{\[]")))
+    return F.aggregate(levels, text, lambda rest, _: F.regexp_replace(rest, F.lit(_INNERMOST), F.lit("null")))
 
 
 # Single quotes are not JSON.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# A member name that no payload can know.
+END = f"end-{secrets.token_hex(16)}"
 
 
 def parse_object(text: Column, schema: T.DataType) -> Column:
@@ -52,13 +71,14 @@ def parse_object(text: Column, schema: T.DataType) -> Column:
 
     A JSON reader stops after the first value and ignores what follows. Here the text is the first
     member of an object that must also reach its second one, so text after the payload makes
-    the whole unreadable; further members are only looked for where the text could hold some.
+    the whole unreadable; further members are only looked for where the text could hold some. The
+    second member's name is drawn at random, so no payload can close the object itself.
     """
-    wrapped = F.concat(F.lit('{"payload":'), text, F.lit(',"end":1}'))
-    outer = T.StructType([T.StructField("payload", schema), T.StructField("end", T.IntegerType())])
+    wrapped = F.concat(F.lit('{"payload":'), text, F.lit(f',"{END}":1}}'))
+    outer = T.StructType([T.StructField("payload", schema), T.StructField(END, T.IntegerType())])
     parsed = F.from_json(wrapped, outer, JSON_OPTIONS)
     alone = F.when(text.rlike(r"\}\s*,"), F.size(F.json_object_keys(wrapped)) == 2).otherwise(True)
-    return F.when((parsed["end"] == 1) & text.rlike(r"^\s*\{") & alone, parsed["payload"])
+    return F.when((parsed[END] == 1) & text.rlike(r"^\s*\{") & alone, parsed["payload"])
 
 
 def parse_payload(text: Column, schema: T.StructType, parsed: Column | None = None) -> list[Column]:

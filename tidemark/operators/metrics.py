@@ -378,3 +378,34 @@ def daily_business_kpis(silver: DataFrame, valid_orders: DataFrame, payments: Da
             money_total(F.when(success, F.col("amount"))).alias("paid")),
     ]
     return parts[0].join(parts[1], "kpi_date", "full_outer").join(parts[2], "kpi_date", "full_outer").fillna(0)
+
+
+def daily_revenue_restatement(purchases: DataFrame) -> DataFrame:
+    """Per event date: purchases and revenue as known when the UTC day closed, as known now, and what was added since.
+
+    Takes one row per purchase with ``event_date``, ``amount`` and its arrival ``timestamp``."""
+    in_time = F.col("timestamp") < F.date_add("event_date", 1).cast("timestamp")
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(money_total(amount), F.lit(0.0))
+
+    return purchases.groupBy("event_date").agg(
+        _count_if(in_time).alias("orders_at_close"),
+        total(F.when(in_time, F.col("amount"))).alias("revenue_at_close"),
+        F.count(F.lit(1)).alias("orders"),
+        total(F.col("amount")).alias("revenue"),
+        total(F.when(~in_time, F.col("amount"))).alias("revenue_added"),
+    )
+
+
+def channel_order_revenue(valid_orders: DataFrame) -> DataFrame:
+    """Orders, units and revenue per sales channel and UTC order date; orders without a channel form one group."""
+    return (
+        valid_orders.withColumn("order_date", F.to_date("timestamp"))
+        .groupBy("channel", "order_date")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("quantity").cast("long").alias("units"),
+            money_total("amount").alias("revenue"),
+        )
+    )

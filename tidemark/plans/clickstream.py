@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import arrival, metrics
+from tidemark.operators import arrival, companions, metrics
 from tidemark.operators.dedup import first_by_arrival
 from tidemark.operators.envelope import bronze, distinct_messages, peek
 from tidemark.operators.events import (
@@ -17,7 +17,7 @@ from tidemark.operators.events import (
     validate_events,
     with_event_time,
 )
-from tidemark.schemas import COORDINATES
+from tidemark.schemas import ARRIVAL, COORDINATES
 from tidemark.session import configure
 from tidemark.sources.messages import EVENT_MESSAGES, read_messages
 
@@ -298,3 +298,15 @@ def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.user_retention_cohorts(silver_events(spark, tables_dir))
+
+
+def products_seen_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.products_seen_together(silver_events(spark, tables_dir))
+
+
+def daily_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's purchase revenue was raised by events that arrived after the day closed."""
+    valid = validated_events(spark, tables_dir).where("is_valid").select(
+        "event_id", "event_ts", "event_type", "amount", "event_date", "timestamp", *COORDINATES)
+    first = first_by_arrival(valid, ["event_id", "event_ts"], [*ARRIVAL, "topic"])
+    return metrics.daily_revenue_restatement(first.where(F.col("event_type") == "purchase"))

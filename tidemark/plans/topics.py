@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.payload import as_text
-from tidemark.operators import profiles
+from tidemark.operators import drift, profiles
 from tidemark.schemas import COORDINATES
 from tidemark.session import configure
 from tidemark.sources.messages import EVENT_MESSAGES, ORDER_MESSAGES, PAYMENT_MESSAGES, read_messages
@@ -37,3 +37,9 @@ def replayed_message_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resent_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.resent_payloads(all_messages(spark, tables_dir))
+
+
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return drift.payload_schema_drift(reduce(DataFrame.unionByName, [
+        read_messages(spark, tables_dir, name, for_parsing=True) for name in TOPIC_TABLES]))
