@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.convert import finite, strict_double, strict_int
 from tidemark.functions.payload import with_payload
 from tidemark.functions.rules import Rule, all_pass, failed_rules
-from tidemark.schemas import ORDER_FIELDS, ORDER_PAYLOAD
+from tidemark.schemas import ORDER_FIELDS, ORDER_PAYLOAD, ORDER_PAYLOAD_WITH_CHANNEL
 
 # Regions accepted by validation, compared exactly.
 REGIONS = ["US", "UK", "IN", "AU", "CA"]
@@ -18,9 +18,11 @@ LEGACY_PRODUCT = r"^P[0-9]{3}\n?\z"
 PRODUCT_FORMAT = r"^P[0-9]{3}\z"
 
 
-def parse_orders(df: DataFrame, text: str = "value") -> DataFrame:
-    """Add the six order fields, each as text exactly as sent (numbers as their literal text)."""
-    return with_payload(df, text, ORDER_PAYLOAD)
+def parse_orders(df: DataFrame, text: str = "value", channel: bool = False) -> DataFrame:
+    """Add the six order fields, each as text exactly as sent (numbers as their literal text).
+
+    With ``channel``, the sales channel that newer payloads carry is added too."""
+    return with_payload(df, text, ORDER_PAYLOAD_WITH_CHANNEL if channel else ORDER_PAYLOAD)
 
 
 def coerce_orders(df: DataFrame, in_place: bool = True) -> DataFrame:

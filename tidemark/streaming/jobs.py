@@ -23,7 +23,7 @@ from tidemark.operators.events import LATENESS
 from tidemark.plans.orders import order_message_publish_rows
 from tidemark.schemas import BRONZE, COORDINATES, ENVELOPE
 from tidemark.session import configure, ensure_checkpoint_dir, new_workspace
-from tidemark.sources.layers import read_layer, stream_layer
+from tidemark.sources.layers import file_system, read_layer, stream_layer
 from tidemark.sources.messages import (
     EVENT_MESSAGES,
     ORDER_MESSAGES,
@@ -32,7 +32,7 @@ from tidemark.sources.messages import (
     stream_messages,
 )
 from tidemark.sinks.messages import publish
-from tidemark.streaming import clickstream, deployment, orders, payments
+from tidemark.streaming import clickstream, deployment, orders, payments, replay
 from tidemark.streaming.batches import read_listed
 from tidemark.streaming.runner import DRAIN, remove_own_folder, run
 
@@ -214,6 +214,24 @@ def order_rebuild_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.read_valid(spark, ws.path("orders_routed"))
 
 
+def rejected_order_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route all orders, then repair the rejects, publish them again and route those: the orders recovered so."""
+    ws = Workspace(spark, "orders-replay")
+    published = ws.path("orders_repaired")
+    folder, fs = file_system(spark, published)
+    fs.mkdirs(folder)  # the topic of repaired messages, empty at first
+
+    def route_all() -> None:
+        topics = _messages(spark, tables_dir, ORDER_MESSAGES).unionByName(stream_layer(spark, published, ENVELOPE))
+        orders.land_raw_orders(spark, topics, ws.table("orders_raw"), ws.path("orders_raw"), ws.checkpoint("orders_raw"), JOB_ID)
+        _route(spark, tables_dir, ws, ws.table("orders_raw"))
+
+    route_all()
+    replay.publish_repaired(spark, ws.path("orders_routed"), master_keys(read_product_master(spark, tables_dir)), published)
+    route_all()
+    return replay.recovered_orders(spark, ws.path("orders_routed"), published)
+
+
 def _legacy_tables(spark: SparkSession, tables_dir: str, ws: Workspace) -> None:
     raw = _land_orders(spark, tables_dir, ws)
     keys = master_keys(read_product_master(spark, tables_dir))

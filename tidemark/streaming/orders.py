@@ -53,8 +53,8 @@ def land_raw_orders(spark: SparkSession, messages: DataFrame, table: str, path:
     return run(writer, checkpoint, trigger, table=table, path=path)
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
-    return parse_orders(raw.withColumnRenamed("value", "raw_value"), "raw_value")
+def _parsed(raw: DataFrame, channel: bool = False) -> DataFrame:
+    return parse_orders(raw.withColumnRenamed("value", "raw_value"), "raw_value", channel)
 
 
 VALID = "valid"
@@ -71,14 +71,15 @@ ROUTED_ORDERS = (
 )
 
 
-def routed_orders(raw_stream: DataFrame, keys: DataFrame) -> DataFrame:
+def routed_orders(raw_stream: DataFrame, keys: DataFrame, channel: bool = False) -> DataFrame:
     """Raw rows -> valid orders (first arrival per order id, ever) and rejects, with ``status``.
 
     The master lookup happens before deduplication. Rejects carry no state; a replayed
     landing batch can add a second copy of a reject, which ``read_rejected`` collapses.
     """
-    routed = validate_orders(mark_known(_parsed(raw_stream), keys))
-    passing = coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS)
+    routed = validate_orders(mark_known(_parsed(raw_stream, channel), keys))
+    added = ["channel"] if channel else []
+    passing = coerce_orders(routed.where("is_valid"), in_place=True).select(*ROUTED_COLUMNS, *added)
     valid = first_arrival(passing, ["order_id"]).withColumn("status", F.lit(VALID))
     rejected = routed.where(~F.col("is_valid")).select(
         *[F.col(c).alias(TEXT_NAMES.get(c, c)) for c in REJECTED_COLUMNS]
@@ -87,13 +88,18 @@ def routed_orders(raw_stream: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def route_orders(spark: SparkSession, raw_table: str, keys: DataFrame, root: str, checkpoint: str,
-                 trigger: str | None = DRAIN, table: str | None = None):
+                 trigger: str | None = DRAIN, table: str | None = None, channel: bool = False):
     """Stream the raw table through the routing rules into one table partitioned by
-    ``status``: valid orders and rejects are committed together, once per trigger."""
+    ``status``: valid orders and rejects are committed together, once per trigger.
+
+    A job restarted with ``channel`` also keeps each valid order's sales channel. The named table gains the
+    column first, NULL in its older rows; the order ids that the job remembers stay as they are."""
     configure(spark)
+    rows = routed_orders(spark.readStream.table(raw_table), keys, channel)
+    if table:
+        widen_table(spark, table, rows.schema)
     writer = (
-        routed_orders(spark.readStream.table(raw_table), keys)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("status")
     )
@@ -226,7 +232,7 @@ def current_state_updates(raw_stream: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def upsert_current_state(spark: SparkSession, raw_table: str, keys: DataFrame, changes_path: str,
-                         checkpoint: str, trigger: str | None = DRAIN):
+                         checkpoint: str, trigger: str | None = DRAIN, max_files_per_trigger: int | None = None):
     """Merge each micro-batch into the keyed current-state table.
 
     The table is kept as change rows (merge on read): each micro-batch writes the new state of the
@@ -240,7 +246,8 @@ def upsert_current_state(spark: SparkSession, raw_table: str, keys: DataFrame, c
     def write(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), changes_path, checkpoint, batch_id)
 
-    updates = current_state_updates(spark.readStream.table(raw_table), keys)
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    updates = current_state_updates(spark.readStream.options(**limit).table(raw_table), keys)
     return run(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
@@ -269,6 +276,11 @@ def read_current_state(spark: SparkSession, changes_path: str) -> DataFrame:
     return state_columns(latest_changes(read_listed(spark, changes_path, CURRENT_STATE)))
 
 
+def stored_current_state(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The change rows as stored: right after a compaction, one per order id."""
+    return state_columns(read_listed(spark, changes_path, CURRENT_STATE))
+
+
 def state_columns(current: DataFrame) -> DataFrame:
     return current.select(
         "order_id", *[F.col(f"_latest.{c}").alias(c) for c in STATE_FIELDS], "first_seen", "last_updated",
