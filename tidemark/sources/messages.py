@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.schemas import ENVELOPE, PRODUCT_MASTER
+from tidemark.sources.layers import matching_paths
 
 EVENT_MESSAGES = "event_messages"
 PAYMENT_MESSAGES = "payment_messages"
@@ -51,6 +52,11 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(hadoop_path).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """Number of files of a table, asked of the path's own file system."""
+    return len(matching_paths(spark, f"{path}/*.parquet")) or 1
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the path's own file system."""
     jvm = spark.sparkContext._jvm
@@ -67,8 +73,8 @@ def stream_messages(
 
     A table stored as one file is streamed from its folder with a file-name filter, since a
     file stream source watches folders. ``min_partitions`` plays the part of the Kafka
-    source's ``minPartitions``: micro-batches are spread over at least that many tasks, and over more
-    where the table holds more than ``TASK_BYTES`` for each, so a large backlog never shrinks to few tasks.
+    source's ``minPartitions``: the messages of a table with fewer files are spread over at least that many tasks, and over
+    more where there are more than ``TASK_BYTES`` for each. A table of many files is read as it lies, without a shuffle.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
@@ -78,7 +84,7 @@ def stream_messages(
         stream = reader.parquet(path)
     else:
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
-    if not min_partitions:
+    if not min_partitions or file_count(spark, path) >= min_partitions:
         return stream
     return stream.repartition(max(min_partitions, -(-input_bytes(spark, path) // TASK_BYTES)))
 
