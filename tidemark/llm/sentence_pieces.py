@@ -152,6 +152,11 @@ def load(model: bytes) -> PrefixTable:
     return PrefixTable(model)
 
 
+@lru_cache(maxsize=2)
+def load_processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def encode(docs: DataFrame, model_file: str, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
     """Add ``tokens_col``, the ids of each whole text between the begin and end ids, as the model's library gives them.
 
@@ -179,7 +184,7 @@ def decode(docs: DataFrame, model_file: str, tokens_col: str = "tokens", decoded
 
     @F.arrow_udf("string")
     def text(tokens: pa.Array) -> pa.Array:
-        processor = load(model).processor
+        processor = load_processor(model)
         return pa.array([processor.decode(row.values.to_pylist()) if row.is_valid else "" for row in tokens], pa.string())
 
     return docs.withColumn(decoded_col, text(F.col(tokens_col)))

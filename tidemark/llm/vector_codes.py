@@ -120,10 +120,10 @@ def fit(vectors: DataFrame, entries: int = 256, positions: int = 4, rounds: int
                 at = np.unravel_index(present, counts.shape)
                 sums[at] += np.add.reduceat(stacked(batch.column(4))[order], begin, axis=0).astype(object)
                 counts[at] += number
-        for p, e in np.argwhere(counts):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p], pa.int32()), pa.array([e], pa.int32()), pa.array([counts[p, e]], pa.int64()),
-                 pa.array([[str(x) for x in sums[p, e]]], pa.list_(pa.string()))], names=["position", "entry", "parts", "sums"])
+        position, entry = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(position, pa.int32()), pa.array(entry, pa.int32()), pa.array(counts[position, entry], pa.int64()),
+             pa.array([[str(x) for x in row] for row in sums[position, entry]], pa.list_(pa.string()))], names=["position", "entry", "parts", "sums"])
 
     def entry_sums(resident: DataFrame) -> list:
         """One row for each entry that has parts, with their number and the sums of their components."""
@@ -155,7 +155,8 @@ def fit(vectors: DataFrame, entries: int = 256, positions: int = 4, rounds: int
         if k < rounds - 1:
             again = resident.mapInArrow(assign_to(codebooks), schema).persist()
             moved = F.col("entry") != F.col("before")
-            resident = again.where(~moved).union(settled(again.where(moved)))
+            # joining partitions without a shuffle keeps their number and leaves the others where they are
+            resident = again.where(~moved).union(settled(again.where(moved))).coalesce(tasks)
             held.append(again)
     for table in held:
         table.unpersist()
