@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tidemark.llm import pseudo_likelihood as lm
 
@@ -19,39 +20,55 @@ def made_up_texts(count, seed):
         yield text
 
 
-def test_gradients_match_differences():
-    rng = np.random.default_rng(1)
+def random_model(seed):
+    rng = np.random.default_rng(seed)
     vocabulary = lm.Vocabulary.of_counts(rng.integers(0, 9, lm.BUCKETS))
-    weights = [w.astype(np.float64) + rng.normal(size=w.shape) * 0.1 for w in lm.new_weights()]
-    around, text = rng.integers(0, 50, (20, 4)), rng.integers(0, lm.BUCKETS, 20)
+    return rng, vocabulary, [w.astype(np.float64) + rng.normal(size=w.shape) * 0.1 for w in lm.new_weights()]
+
+
+def test_gradients_match_differences():
+    rng, vocabulary, weights = random_model(1)
+    line = np.concatenate([[lm.EDGE] * 2, rng.integers(0, lm.LEAVES, 20), [lm.EDGE] * 2, [3, 70, 70], [lm.EDGE] * 2]).astype(np.int32)
     slopes = []
-    for weight, (rows, slope, _) in zip(weights, lm.gradients(weights, around, text, vocabulary)):
+    for weight, (rows, slope, _) in zip(weights, lm.gradients(weights, line, vocabulary)):
         slopes.append(np.zeros_like(weight))
         slopes[-1][rows] = slope
-    node = vocabulary.nodes[vocabulary.first[text[0]]]
-    for layer, place in [(0, (around[0, 0], 3)), (1, (5, 6)), (2, (0, 4)), (3, (node, 7)), (3, (lm.BUCKETS - 2, 1))]:
+    kind, member = (70 - lm.FREQUENT) % lm.CLASSES, (70 - lm.FREQUENT) // lm.CLASSES
+    for layer, place in [(0, (70, 3)), (0, (lm.EDGE, 1)), (1, (5, 6)), (2, (0, 4)), (3, (3, 7)), (3, (lm.FREQUENT + kind, 2)),
+                         (4, (kind, member * lm.HIDDEN + 5)), (4, (kind, 9))]:
         sides = []
         for shift in (1e-5, -1e-5):
             weights[layer][place] += shift
-            sides.append(np.log1p(np.exp(-lm.forward(weights, around, text, vocabulary)[-1])).sum() / 20)
+            sides.append(-lm.log_chances(weights, line, vocabulary).mean())
             weights[layer][place] -= shift
         assert np.isclose((sides[0] - sides[1]) / 2e-5, slopes[layer][place], rtol=1e-4, atol=1e-9)
 
 
-def chances(weights, vocabulary, around):
-    """Probability of every bucket between the same neighbours."""
-    text = np.arange(lm.BUCKETS)
-    _, _, place, _, _, odds = lm.forward(weights, np.tile(around, (lm.BUCKETS, 1)), text, vocabulary)
-    return np.exp(-np.bincount(place, np.log1p(np.exp(-odds))))
-
-
-def test_bucket_probabilities_add_up_to_one():
-    rng = np.random.default_rng(2)
-    counts = rng.integers(0, 9, lm.BUCKETS)
+def test_likelihood_matches_sum_over_all_buckets():
+    """Each word's chance against a plain sum over every bucket that could stand in its place."""
+    rng, vocabulary, weights = random_model(2)
+    embedding, inner, bias, first, second = weights
+    text = rng.integers(0, lm.BUCKETS, 12)
+    leaves = [lm.EDGE] * 2 + vocabulary.leaf[text].tolist() + [lm.EDGE] * 2
+    total = 0.0
+    for k, bucket in enumerate(text):
+        around = np.concatenate([embedding[leaves[k + j]] for j in (0, 1, 3, 4)])
+        hidden = np.tanh(around @ inner + bias)[0]
+        one = np.exp(first @ hidden + vocabulary.first)
+        two = np.exp(second.reshape(lm.CLASSES, lm.MEMBERS, lm.HIDDEN) @ hidden + vocabulary.second)
+        two *= (one[lm.FREQUENT:] / two.sum(axis=1))[:, None]
+        of_leaf = np.concatenate([one[:lm.FREQUENT], two.T.ravel()])
+        of_bucket = of_leaf[vocabulary.leaf] * np.exp(vocabulary.share)
+        total += np.log(of_bucket[bucket] / of_bucket.sum())
+        assert np.isclose(of_bucket.sum(), one.sum())
+    assert np.isclose(lm.log_likelihood(weights, text, vocabulary), total, rtol=1e-5)
+
+
+def test_untrained_chances_are_frequencies():
+    counts = np.random.default_rng(3).integers(0, 9, lm.BUCKETS)
     vocabulary = lm.Vocabulary.of_counts(counts)
-    assert np.allclose(chances(lm.new_weights(), vocabulary, [1, 2, 3, 4]), (counts + 0.5) / (counts + 0.5).sum(), rtol=1e-3)
-    weights = [w + rng.normal(size=w.shape).astype(np.float32) * 0.1 for w in lm.new_weights()]
-    assert np.isclose(chances(weights, vocabulary, [1, 2, 3, 4]).sum(), 1, atol=1e-3)
+    found = lm.log_likelihoods(lm.new_weights(), list(np.arange(lm.BUCKETS, dtype=np.int32)[:, None]), vocabulary)
+    assert np.allclose(np.exp(found), (counts + 0.5) / (counts + 0.5).sum(), rtol=1e-3)
 
 
 def test_context_tells_rare_words_apart():
@@ -60,7 +77,7 @@ def test_context_tells_rare_words_apart():
     counts[:2] = 1000
     vocabulary = lm.Vocabulary.of_counts(counts)
     right, wrong = [np.array(t, dtype=np.int32) for t in ([0, 70_000, 0], [1, 90_000, 1])], [np.array(t, dtype=np.int32) for t in ([0, 90_000, 0], [1, 70_000, 1])]
-    weights = lm.train(lm.new_weights(), iter(right * 3000), vocabulary)[0]
+    weights = lm.train(lm.new_weights(), (vocabulary.leaf[t] for t in right * 3000), vocabulary, size=512)[0]
     for good, bad in zip(right, wrong):
         assert lm.log_likelihood(weights, good, vocabulary) > lm.log_likelihood(weights, bad, vocabulary) + 1
 
@@ -74,8 +91,33 @@ def test_punctuation_marks_are_words_of_their_own():
 def test_every_position_is_trained_on():
     vocabulary = lm.Vocabulary.of_counts(np.ones(lm.BUCKETS))
     texts = [np.arange(n, dtype=np.int32) for n in (0, 1, 3, 7, 8, 1500)]
-    assert lm.train(lm.new_weights(), iter(texts), vocabulary)[1] == 1519
-    assert lm.train(lm.new_weights(), iter(texts[:4]), vocabulary)[1] == 11
+    for size in (1, 2, 512, 4096):
+        assert lm.train(lm.new_weights(), iter(texts[:4]), vocabulary, size=size)[1] == 11
+    assert lm.train(lm.new_weights(), iter(texts), vocabulary, size=512)[1] == 1519
+
+
+def test_texts_score_alike_alone_and_together():
+    rng, vocabulary, weights = random_model(4)
+    texts = [rng.integers(0, lm.BUCKETS, n) for n in (0, 1, 40_000, 0, 2, 16_384, 5, 0)]
+    together = lm.log_likelihoods(weights, texts, vocabulary)
+    assert np.allclose(together, [lm.log_likelihood(weights, t, vocabulary) for t in texts])
+
+
+def test_means_are_weighted_by_use():
+    weights = [[np.full(s, float(k), dtype=np.float32) for s in lm.SHAPES] for k in (1, 5)]
+    uses = [[np.full(s[0], n) for s in lm.SHAPES] for n in (3, 1)]
+    uses[1][0][7] = 0
+    blocks = [pa.RecordBatch.from_pylist([b], schema=lm.BLOCK) for w, u in zip(weights, uses) for b in lm.pack(w, u)]
+    means = {(b["layer"], b["start"]): np.frombuffer(b["weights"], dtype=np.float32) for r in lm.mean_blocks(iter(blocks)) for b in r.to_pylist()}
+    assert sum(m.size for m in means.values()) == sum(w.size for w in weights[0])
+    first = means[0, 0].reshape(-1, lm.EMBEDDING)
+    assert (first[7] == 1).all() and (np.delete(first, 7, axis=0) == 2).all() and (means[4, 0] == 2).all()
+
+
+def test_passages_cover_the_whole_text():
+    text = np.arange(100_000)
+    got = lm.passages(text)
+    assert got.size == 1024 and got[0] == 0 and got[-1] == 99_999 and lm.passages(text[:1024]).size == 1024
 
 
 def test_held_out_texts_beat_shuffled_ones(spark, monkeypatch):

@@ -4,11 +4,12 @@ The network sees the words on both sides of a masked position and predicts the w
 score is the sum of the log-probabilities of all its words, each given its neighbours, so fluent texts
 of the corpus's kind score higher per word than garbled ones.
 
-Words and punctuation marks are hashed to a fixed number of buckets, which are counted over all documents.
-The buckets are the leaves of a Huffman tree, and the network predicts the turn at each node on the way to the
-right one, so the probabilities of all buckets add up to 1 and each bucket depends on the context. Without training
-they are the buckets' frequencies. The network is trained in numpy: first on a bounded sample, then in every task
-on all of its documents, and the tasks' weights are averaged.
+Words and punctuation marks are hashed to a fixed number of buckets, which are counted over all documents. The
+network predicts in two steps: one of the most frequent buckets or a class, then a leaf of that class. Each of the
+12,000 or so most frequent buckets is a leaf of its own; rarer ones share leaves, and their frequency decides within one.
+So the probabilities of all buckets add up to 1, and without training they are the buckets' frequencies. The network
+is trained in numpy: first on a bounded sample, then in every task on all of its documents, and the tasks' weights
+are averaged.
 """
 
 from __future__ import annotations
@@ -27,10 +28,15 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(r"\w+|[^\w\s]")
 REACH = 2  # words seen on each side
 BUCKETS = 1 << 18
-ROWS = 4096  # embeddings; the last one stands for what lies beyond a text's ends
-EMBEDDING, HIDDEN = 16, 32
-SHAPES = [(ROWS, EMBEDDING), (2 * REACH * EMBEDDING, HIDDEN), (1, HIDDEN), (BUCKETS - 1, HIDDEN)]
-_BLOCK = 1024
+FREQUENT, CLASSES, MEMBERS = 64, 64, 256
+LEAVES = FREQUENT + CLASSES * MEMBERS
+EDGE = LEAVES  # stands for what lies beyond a text's ends
+EMBEDDING, HIDDEN = 16, 16
+# embeddings, hidden layer, its bias, first step, second step (one row a class)
+SHAPES = [(LEAVES + 1, EMBEDDING), (2 * REACH * EMBEDDING, HIDDEN), (1, HIDDEN), (FREQUENT + CLASSES, HIDDEN), (CLASSES, MEMBERS * HIDDEN)]
+LIMIT = 3.0  # of a single weight
+_BLOCK = 16_384
+_SLICE = 2048  # rows whose probabilities fit into a core's cache
 _REMEMBERED = 1 << 20
 
 
@@ -46,148 +52,167 @@ class Buckets(dict):
 
 def buckets_of(text: str | None, known: Buckets) -> np.ndarray:
     """Hash buckets of a text's lower-case words and punctuation marks."""
-    return np.array(list(chain.from_iterable(map(known.__getitem__, (text or "").lower().split()))), dtype=np.int32)
+    return np.fromiter(chain.from_iterable(map(known.__getitem__, (text or "").lower().split())), dtype=np.int32)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """For each bucket its embedding row and its way through the tree.
+    """Each bucket's leaf and the log of its share of it; log-frequencies of the first step's choices and of each class's leaves."""
 
-    The way of bucket b is ``nodes[first[b]:first[b + 1]]``, with the turns (1 or -1) in ``turns``. ``odds`` has each
-    node's log-odds of turn 1 by frequency.
-    """
-
-    row: np.ndarray
+    leaf: np.ndarray
+    share: np.ndarray
     first: np.ndarray
-    nodes: np.ndarray
-    turns: np.ndarray
-    odds: np.ndarray
+    second: np.ndarray
 
     @classmethod
     def of_counts(cls, counts: np.ndarray) -> Vocabulary:
-        by_count = np.argsort(-counts, kind="stable")
         rank = np.empty(BUCKETS, dtype=np.int64)
-        rank[by_count] = np.arange(BUCKETS)
-        half = (ROWS - 1) // 2
-        row = np.where(rank < half, rank, half + rank % (ROWS - 1 - half)).astype(np.int32)
-
-        # words that no document had keep a small part; leaves and inner nodes both come in order of weight
-        weight = (counts[by_count[::-1]] + 0.5).tolist()
-        parent, leaf, inner = np.zeros(2 * BUCKETS - 1, dtype=np.int32), 0, BUCKETS
-        turn, above = np.ones(2 * BUCKETS - 1, dtype=np.int8), []
-        for new in range(BUCKETS, 2 * BUCKETS - 1):
-            pair = []
-            for _ in range(2):
-                if leaf < BUCKETS and (inner == new or weight[leaf] <= weight[inner]):
-                    pair.append(leaf)
-                    leaf += 1
-                else:
-                    pair.append(inner)
-                    inner += 1
-            above.append(pair)
-            weight.append(weight[pair[0]] + weight[pair[1]])
-        pairs, weight = np.array(above), np.array(weight)
-        parent[pairs] = np.arange(BUCKETS, 2 * BUCKETS - 1)[:, None]
-        turn[pairs[:, 0]] = -1
-        at, nodes, turns = BUCKETS - 1 - rank, [], []
-        while (at != 2 * BUCKETS - 2).any():
-            on = at != 2 * BUCKETS - 2
-            up = np.where(on, parent[at], at)
-            nodes.append(np.where(on, up - BUCKETS, -1).astype(np.int32))
-            turns.append(turn[at])
-            at = up
-        nodes, turns = np.stack(nodes, axis=1), np.stack(turns, axis=1)
-        used = nodes >= 0
-        return cls(row, np.concatenate([[0], np.cumsum(used.sum(axis=1))]), nodes[used], turns[used],
-                   np.log(weight[pairs[:, 1]] / weight[pairs[:, 0]]).astype(np.float32))
-
-    def ways(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For all nodes on the ways to a text's buckets: the position in the text, the node and the turn."""
-        size = self.first[text + 1] - self.first[text]
-        place = np.repeat(np.arange(text.size), size)
-        step = np.arange(place.size) + np.repeat(self.first[text] - np.cumsum(size) + size, size)
-        return place, self.nodes[step], self.turns[step]
-
-
-def neighbours(rows: np.ndarray) -> np.ndarray:
-    """The embedding rows around each position of a text."""
-    edge = np.full(REACH, ROWS - 1, dtype=rows.dtype)
-    around = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, rows, edge]), 2 * REACH + 1)
-    return np.delete(around, REACH, axis=1)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(BUCKETS)
+        own = LEAVES * 3 // 4
+        leaf = np.where(rank < own, rank, own + rank % (LEAVES - own))
+        weight = counts + 0.5  # words that no document had keep a small part
+        leaves = np.bincount(leaf, weight, LEAVES)
+        members = leaves[FREQUENT:].reshape(MEMBERS, CLASSES).T
+        first = np.concatenate([leaves[:FREQUENT], members.sum(axis=1)])
+        logs = np.log(weight / leaves[leaf]), np.log(first / first.sum()), np.log(members / members.sum(axis=1, keepdims=True))
+        return cls(leaf.astype(np.int32), *(part.astype(np.float32) for part in logs))
 
 
 def new_weights(seed: int = 5) -> list[np.ndarray]:
     rng = np.random.default_rng(seed)
-    return [(rng.normal(size=s) * (0.0 if s[0] in (1, BUCKETS - 1) else 0.1)).astype(np.float32) for s in SHAPES]
-
-
-def forward(weights: list[np.ndarray], around: np.ndarray, text: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
-    """Inputs and hidden layer at each position; position, node, turn and log-odds of the turn on the ways to its bucket."""
-    embedding, inner, bias, outer = weights
-    inputs = np.take(embedding, around, axis=0).reshape(len(around), -1)
-    hidden = np.tanh(inputs @ inner + bias)
-    place, node, turn = vocabulary.ways(text)
-    odds = turn * (np.einsum("ij,ij->i", np.take(hidden, place, axis=0), np.take(outer, node, axis=0)) + vocabulary.odds[node])
-    return inputs, hidden, place, node, turn, np.maximum(odds, -80)  # so that exponentials stay finite
-
-
-def sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct rows, the sums of their values, and how often each occurs."""
-    order = np.argsort(rows, kind="stable")
-    distinct, first, n = np.unique(rows[order], return_index=True, return_counts=True)
-    return distinct, np.add.reduceat(np.take(values, order, axis=0), first, axis=0), n
-
-
-def gradients(weights: list[np.ndarray], around: np.ndarray, text: np.ndarray, vocabulary: Vocabulary) -> list[tuple]:
-    """Gradients of the mean negative log-probability of the right buckets: for each layer the rows that have one,
-    their gradients, and how often each row was used."""
-    _, inner, _, outer = weights
-    inputs, hidden, place, node, turn, odds = forward(weights, around, text, vocabulary)
-    error = (-turn / (1 + np.exp(odds)) / text.size).astype(hidden.dtype)[:, None]
-    ways = np.searchsorted(place, np.arange(text.size))
-    below = np.add.reduceat(error * np.take(outer, node, axis=0), ways, axis=0) * (1 - hidden**2)
+    return [(rng.normal(size=s) * scale).astype(np.float32) for s, scale in zip(SHAPES, (0.3, 0.2, 0, 0, 0))]
+
+
+def in_line(texts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Texts (as leaves) in one line with edges between them, cut into pieces of at least ``size`` positions (but the last).
+
+    Each piece also starts and ends with the ``REACH`` leaves around its positions.
+    """
+    edge = np.full(REACH, EDGE, dtype=np.int32)
+    waiting, length = [edge], REACH
+    for text in texts:
+        for k in range(0, text.size, size):
+            waiting.append(text[k:k + size])
+            length += waiting[-1].size
+            if k + size >= text.size:
+                waiting.append(edge)
+                length += REACH
+            if length >= size + 2 * REACH:
+                line = np.concatenate(waiting)
+                yield line
+                waiting, length = [line[-2 * REACH:]], 2 * REACH
+    if length > 2 * REACH:
+        yield np.concatenate(waiting)
+
+
+def hidden_layer(weights: list[np.ndarray], line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of a piece of line that hold words, and inputs and hidden layer there."""
+    embedding, inner, bias, _, _ = weights
+    at = np.flatnonzero(line[REACH:-REACH] != EDGE) + REACH
+    seen = np.take(embedding, line, axis=0)
+    inputs = np.concatenate([np.take(seen, at + k, axis=0) for k in range(-REACH, REACH + 1) if k], axis=1)
+    return at, inputs, np.tanh(inputs @ inner + bias)
+
+
+def choose(hidden: np.ndarray, outer: np.ndarray, prior: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Log-probability of the right choices, and the probabilities of all times a total for each row."""
+    chances = hidden @ outer.T
+    chances += prior
+    chosen = chances[np.arange(right.size), right]
+    np.exp(chances, out=chances)  # finite, since ``train`` bounds the weights
+    total = chances @ np.ones(len(outer), dtype=chances.dtype)
+    return chosen - np.log(total), chances, total
+
+
+def choices(leaves: np.ndarray) -> Iterator[tuple[int | None, np.ndarray | slice, np.ndarray]]:
+    """All choices on the way to some leaves: the class they are in (None in the first step), their places and the right ones."""
+    member, kind = np.divmod(leaves - FREQUENT, CLASSES)
+    first = np.where(leaves < FREQUENT, leaves, FREQUENT + kind)
+    for start in range(0, leaves.size, _SLICE):
+        yield None, slice(start, start + _SLICE), first[start:start + _SLICE]
+    order = np.argsort(first.astype(np.uint8), kind="stable")
+    ends = np.cumsum(np.bincount(first, minlength=FREQUENT + CLASSES))[FREQUENT - 1:]
+    for k in np.flatnonzero(np.diff(ends)):
+        places = order[ends[k]:ends[k + 1]]
+        yield k, places, member[places]
+
+
+def log_chances(weights: list[np.ndarray], line: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Log-probability of the leaf at each word of a piece of line, given the words around it."""
+    at, _, hidden = hidden_layer(weights, line)
+    found = np.zeros(at.size, dtype=hidden.dtype)
+    for k, places, right in choices(line[at]):
+        outer, prior = (weights[3], vocabulary.first) if k is None else (weights[4][k].reshape(MEMBERS, HIDDEN), vocabulary.second[k])
+        found[places] += choose(hidden[places], outer, prior, right)[0]
+    return found
+
+
+def gradients(weights: list[np.ndarray], line: np.ndarray, vocabulary: Vocabulary) -> list[tuple]:
+    """Gradients of the mean negative log-probability of the words of a piece of line: for each layer the rows that
+    have one, their gradients, and how many words they come from."""
+    inner = weights[1]
+    at, inputs, hidden = hidden_layer(weights, line)
+    n, below, of_first = at.size, np.zeros_like(hidden), np.zeros_like(weights[3])
+    kinds, of_second, uses = [], [], []
+    for k, places, right in choices(line[at]):
+        outer, prior = (weights[3], vocabulary.first) if k is None else (weights[4][k].reshape(MEMBERS, HIDDEN), vocabulary.second[k])
+        own = hidden[places]
+        _, error, total = choose(own, outer, prior, right)
+        error[np.arange(right.size), right] -= total
+        scale = (1 / (total * n))[:, None]
+        below[places] += error @ outer * scale
+        slope = ((own * scale).T @ error).T
+        if k is None:
+            of_first += slope
+        else:
+            kinds.append(k)
+            of_second.append(slope.ravel())
+            uses.append(right.size)
+    below *= 1 - hidden**2
+
+    # each leaf of the line is a neighbour of up to 2 * REACH words
+    back, of_line = below @ inner.T, np.zeros((line.size, EMBEDDING), dtype=below.dtype)
+    for j, k in enumerate(k for k in range(-REACH, REACH + 1) if k):
+        of_line[at + k] += back[:, j * EMBEDDING:(j + 1) * EMBEDDING]
+    order = np.argsort(line, kind="stable")
+    rows, start, times = np.unique(line[order], return_index=True, return_counts=True)
     every = slice(None)
-    return [sum_rows(around.ravel(), (below @ inner.T).reshape(-1, EMBEDDING)), (every, inputs.T @ below, text.size),
-            (every, below.sum(axis=0, keepdims=True), text.size), sum_rows(node, error * np.take(hidden, place, axis=0))]
+    return [(rows, np.add.reduceat(np.take(of_line, order, axis=0), start, axis=0), times), (every, inputs.T @ below, n),
+            (every, below.sum(axis=0, keepdims=True), n), (every, of_first, n),
+            (np.array(kinds, dtype=np.int64), np.array(of_second, dtype=below.dtype).reshape(-1, MEMBERS * HIDDEN), np.array(uses, dtype=np.int64))]
 
 
-def train(weights: list[np.ndarray], texts: Iterator[np.ndarray], vocabulary: Vocabulary, rate: float = 0.05,
-          size: int = 512) -> tuple[list[np.ndarray], int, list[np.ndarray]]:
-    """One pass of Adagrad over all positions of texts (as buckets); returns new weights, the positions seen, and how
+def train(weights: list[np.ndarray], texts: Iterator[np.ndarray], vocabulary: Vocabulary, rate: float = 0.1,
+          size: int = _BLOCK) -> tuple[list[np.ndarray], int, list[np.ndarray]]:
+    """One pass of Adagrad over all positions of texts (as leaves); returns new weights, the positions seen, and how
     often each row of the weights was used."""
     weights = [w.copy() for w in weights]
-    squares = [np.full_like(w, 1e-6) for w in weights]
+    squares = [np.full_like(w, 1e-8) for w in weights]
     uses = [np.zeros(len(w), dtype=np.int64) for w in weights]
-    around, words, waiting, seen = [], [], 0, 0
-
-    def step() -> None:
-        slopes = gradients(weights, np.concatenate(around), np.concatenate(words), vocabulary)
-        for weight, square, used, (rows, slope, n) in zip(weights, squares, uses, slopes):
+    for line in in_line(texts, size):
+        if (line[REACH:-REACH] == EDGE).all():
+            continue
+        for weight, square, used, (rows, slope, n) in zip(weights, squares, uses, gradients(weights, line, vocabulary)):
             square[rows] += slope**2
-            weight[rows] -= rate * slope / np.sqrt(square[rows])
+            weight[rows] = np.clip(weight[rows] - rate * slope / np.sqrt(square[rows]), -LIMIT, LIMIT)
             used[rows] += n
-
-    for text in texts:
-        near = neighbours(vocabulary.row[text]) if text.size else None
-        for k in range(0, text.size, size):
-            around.append(near[k:k + size])
-            words.append(text[k:k + size])
-            waiting += words[-1].size
-            if waiting >= size:
-                step()
-                seen, waiting, around, words = seen + waiting, 0, [], []
-    if waiting:
-        step()
-    return weights, seen + waiting, uses
+    return weights, int(uses[2][0]), uses
 
 
 def log_likelihood(weights: list[np.ndarray], text: np.ndarray, vocabulary: Vocabulary) -> float:
     """Summed log-probability of each word of a text (as buckets), given the words around it."""
-    total, around = 0.0, neighbours(vocabulary.row[text]) if text.size else None
-    for k in range(0, text.size, _BLOCK):
-        odds = forward(weights, around[k:k + _BLOCK], text[k:k + _BLOCK], vocabulary)[-1]
-        total -= float(np.log(1 + np.exp(-odds)).sum(dtype=np.float64))
-    return total
+    return float(log_likelihoods(weights, [text], vocabulary)[0])
+
+
+def log_likelihoods(weights: list[np.ndarray], texts: list[np.ndarray], vocabulary: Vocabulary) -> np.ndarray:
+    """``log_likelihood`` of several texts, with short ones scored together."""
+    found = [log_chances(weights, line, vocabulary) for line in in_line((vocabulary.leaf[text] for text in texts), _BLOCK)]
+    ends = np.cumsum([0, *(text.size for text in texts)])
+    if not ends[-1]:
+        return np.zeros(len(texts))
+    chances = np.concatenate(found).astype(np.float64) + vocabulary.share[np.concatenate(texts)]
+    sums = np.concatenate([[0.0], np.cumsum(chances)])
+    return sums[ends[1:]] - sums[ends[:-1]]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -197,11 +222,47 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield buckets_of(text.as_py(), known)
 
 
+def passages(text: np.ndarray, count: int = 8, size: int = 128) -> np.ndarray:
+    """At most ``count`` passages of ``size`` words, spread evenly over the whole text; shorter texts stay whole."""
+    if text.size <= count * size:
+        return text
+    return np.concatenate([text[k:k + size] for k in np.linspace(0, text.size - size, count).astype(int)])
+
+
+def pack(weights: list[np.ndarray], uses: list[np.ndarray]) -> Iterator[dict]:
+    """Blocks of rows of the weights, with how often each row was used; blocks without use are left out."""
+    for layer, (weight, used) in enumerate(zip(weights, uses)):
+        rows = max(1, 16_384 // weight.shape[1])
+        for start in range(0, len(weight), rows):
+            if used[start:start + rows].any():
+                yield {"layer": layer, "start": start, "uses": used[start:start + rows].astype(np.float64).tobytes(),
+                       "weights": weight[start:start + rows].astype(np.float32).tobytes()}
+
+
+BLOCK = pa.schema([("layer", pa.int32()), ("start", pa.int32()), ("uses", pa.binary()), ("weights", pa.binary())])
+
+
+def mean_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block for all blocks of the same place: each row's mean, weighted by use, and its summed uses."""
+    sums: dict[tuple[int, int], list[np.ndarray]] = {}
+    for batch in batches:
+        for block in batch.to_pylist():
+            uses = np.frombuffer(block["uses"])
+            weighted = np.frombuffer(block["weights"], dtype=np.float32).reshape(uses.size, -1) * uses[:, None]
+            total = sums.setdefault((block["layer"], block["start"]), [np.zeros_like(uses), np.zeros_like(weighted)])
+            total[0] += uses
+            total[1] += weighted
+    for (layer, start), (uses, weighted) in sums.items():
+        mean = (weighted / np.maximum(uses, 1)[:, None]).astype(np.float32)
+        yield pa.RecordBatch.from_pylist([{"layer": layer, "start": start, "uses": uses.tobytes(), "weights": mean.tobytes()}], schema=BLOCK)
+
+
 def fit(docs: DataFrame, text_col: str = "text", first_docs: int = 1000) -> tuple[list[np.ndarray], Vocabulary]:
     """Count all documents' words and train the network on all documents.
 
-    ``first_docs`` bounds the sample on which the driver trains the weights that all tasks start from. The
-    averages are taken by Spark, weighted by how often each task used a row of the weights.
+    ``first_docs`` bounds the sample on which the driver trains the weights that all tasks start from: passages from
+    all over that many texts. Each task then trains on all words of its documents, and Spark averages the tasks'
+    weights in two steps, so that no task receives a block from every other one.
     """
     texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
 
@@ -217,32 +278,32 @@ def fit(docs: DataFrame, text_col: str = "text", first_docs: int = 1000) -> tupl
     counts[total["bucket"].to_numpy()] = total["n"].to_numpy()
     vocabulary = Vocabulary.of_counts(counts)
 
-    # the sample is chosen by hashes alone, so that only its own texts travel; they are bounded in length too
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Buckets()
+        for batch in batches:
+            words = [passages(buckets_of(text.as_py(), known)) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["order"], pa.array(words, pa.list_(pa.int32()))], names=["order", "words"])
+
+    # the sample is chosen by hashes alone, so that only its own passages travel
     keyed = texts.withColumn("order", F.xxhash64("text"))
     chosen = keyed.select("order").distinct().orderBy("order").limit(first_docs)
-    sample = (keyed.join(F.broadcast(chosen), "order").groupBy("order").agg(F.min(F.substring("text", 1, 20_000)).alias("text"))
-              .orderBy("order").select("text").toArrow())
-    start, _, _ = train(new_weights(), _texts(iter(sample.to_batches())), vocabulary)
-
-    ends = np.cumsum([len(w) for w in start])
-    columns = [f"w{k}" for k in range(HIDDEN)]
+    first = (keyed.join(F.broadcast(chosen), "order").select("order", "text").mapInArrow(sample, "order bigint, words array<int>")
+             .groupBy("order").agg(F.min("words").alias("words")).orderBy("order").toArrow())
+    start, _, _ = train(new_weights(), (vocabulary.leaf[words.values.to_numpy()] for words in first["words"]), vocabulary, size=512)
 
     def pass_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, _, uses = train(start, _texts(batches), vocabulary)
-        for weight, used, end in zip(weights, uses, ends):
-            rows = np.flatnonzero(used)
-            wide = np.zeros((rows.size, HIDDEN), dtype=np.float32)
-            wide[:, :weight.shape[1]] = weight[rows]
-            yield pa.RecordBatch.from_arrays([pa.array((rows + end - len(weight)).astype(np.int32)), pa.array(used[rows]), *map(pa.array, wide.T.copy())],
-                                             names=["place", "uses", *columns])
-
-    mean = (texts.mapInArrow(pass_over, f"place int, uses bigint, {', '.join(f'{c} float' for c in columns)}").groupBy("place")
-            .agg(*((F.sum(F.col(c) * F.col("uses")) / F.sum("uses")).cast("float").alias(c) for c in columns)).toArrow())
-    # rows that no text used stay as they are
-    place, new = mean["place"].to_numpy(), np.stack([mean[c].to_numpy() for c in columns], axis=1)
-    for weight, end in zip(start, ends):
-        own = (place >= end - len(weight)) & (place < end)
-        weight[place[own] - end + len(weight)] = new[own, :weight.shape[1]]
+        weights, _, uses = train(start, (vocabulary.leaf[text] for text in _texts(batches)), vocabulary)
+        for block in pack(weights, uses):
+            yield pa.RecordBatch.from_pylist([block], schema=BLOCK)
+
+    columns = "layer int, start int, uses binary, weights binary"
+    group = F.pmod(F.spark_partition_id(), F.lit(64))
+    trained = texts.mapInArrow(pass_over, columns).withColumn("group", group)
+    halfway = trained.repartition("layer", "start", "group").drop("group").mapInArrow(mean_blocks, columns)
+    for block in halfway.repartition("layer", "start").mapInArrow(mean_blocks, columns).toArrow().to_pylist():
+        used = np.frombuffer(block["uses"]) > 0  # rows that no text used stay as they are
+        rows = block["start"] + np.flatnonzero(used)
+        start[block["layer"]][rows] = np.frombuffer(block["weights"], dtype=np.float32).reshape(used.size, -1)[used]
     return start, vocabulary
 
 
@@ -255,10 +316,12 @@ def score(docs: DataFrame, model: tuple[list[np.ndarray], Vocabulary], id_col: s
 
     @F.arrow_udf("struct<n: bigint, total: double>")
     def of(texts: pa.Array) -> pa.Array:
-        known = Buckets()
-        words = [buckets_of(text.as_py(), known) for text in texts]
-        return pa.StructArray.from_arrays([pa.array([w.size for w in words], pa.int64()),
-                                           pa.array([log_likelihood(weights, w, vocabulary) for w in words], pa.float64())], names=["n", "total"])
+        known, sizes, totals = Buckets(), [], []
+        for k in range(0, len(texts), 64):
+            words = [buckets_of(text.as_py(), known) for text in texts[k:k + 64]]
+            sizes += [w.size for w in words]
+            totals += log_likelihoods(weights, words, vocabulary).tolist()
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(totals, pa.float64())], names=["n", "total"])
 
     return docs.select(F.col(id_col), of(F.col(text_col)).alias("_score")).select(
         id_col, F.col("_score.n").alias("n_words"), F.col("_score.total").alias("log_likelihood"),
