@@ -67,3 +67,15 @@ def test_common_forms_are_found(spark):
         assert re.sub(r"\w", "x", new[k]) == re.sub(r"\w", "x", f"see {form}, then") or form[-1].isalpha(), (form, new[k])
     assert "Prof. Dr. " in new[forms.index("Prof. Dr. Greta Lindqvist")]
     assert [new[len(forms) + k] for k in range(len(plain))] == [f"see {t}, then" for t in plain]
+
+
+def test_secrets_that_differ_in_case_stay_two(spark):
+    # made up for the test
+    secrets = ["AbCdEfGh1234XyZ", "aBcDeFgH1234xYz", "AB12CD34EF56", "ab12cd34ef56"]
+    docs = spark.createDataFrame([(k, f'token = "{s}"') for k, s in enumerate(secrets * 2)], "doc_id int, text string")
+    new = {r["doc_id"]: r["text"][9:-1] for r in surrogates.replace_entities(docs, "a key").collect()}
+    assert len(set(new.values())) == 4 and not set(new.values()) & set(secrets)
+    for k, secret in enumerate(secrets):
+        assert new[k] == new[k + 4]
+        assert [(c.isdigit(), c.isupper()) for c in new[k]] == [(c.isdigit(), c.isupper()) for c in secret]
+    assert re.fullmatch("[0-9A-F]+", new[2]) and re.fullmatch("[0-9a-f]+", new[3])

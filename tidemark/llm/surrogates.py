@@ -48,7 +48,7 @@ HINT = rf"[@=\d]|:\s?[\"']|(?=\p{{Lu}})(?:(?:{TITLES})\.?|{GIVEN}) \p{{Lu}}"
 ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
 # Kinds whose upper and lower case spellings mean the same.
-CASELESS = ("email", "secret", "address_v6")
+CASELESS = ("email", "address_v6")
 # Draws after which a surrogate may grow by a character, so that short names never run out.
 PATIENCE = 3
 
@@ -86,7 +86,8 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
         step = F.pmod(F.xxhash64(F.lit(key)), F.lit(len(names) - 1)) + 1
         place = F.array_position(F.array(*map(F.lit, names)), entity)
         name = F.when(place > 0, F.element_at(F.array(*map(F.lit, names)), (F.pmod(place - 1 + step, F.lit(len(names))) + 1).cast("int"))).otherwise(name)
-    secret = F.when(entity.rlike("^[0-9a-f]+$"), reshape(entity, ["0123456789", "abcdef"])).otherwise(reshape(entity))
+    secret = (F.when(entity.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), reshape(entity, ["0123456789", "abcdef", "ABCDEF"]))
+              .otherwise(reshape(entity)))
     groups = reshape(entity, ["0123456789", "abcdef"])
     return (F.when(kind == "email", mail).when(kind == "address", octets).when(kind == "address_v6", groups).when(kind == "name", name)
             .when(kind == "secret", secret).otherwise(numbers))
@@ -119,7 +120,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
 
     All other columns stay, and a text without entities stays as it is, null and empty ones too. A name
     is also replaced where its words occur alone in the same text. Upper and lower case
-    spellings of an address or secret are one entity. An existing column ``n_replaced`` is replaced.
+    spellings of an address are one entity, those of a secret are not. An existing column ``n_replaced`` is replaced.
     """
     keep = [c for c in docs.columns if c != "n_replaced"]
     text = F.col(text_col)
