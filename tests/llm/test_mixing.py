@@ -1,4 +1,4 @@
-"""Mixing: targets against a plain water-filling, exact amounts, even spread and odd rows."""
+"""Mixing: targets against a plain water-filling, amounts in whole documents, even spread and odd rows."""
 
 import random
 
@@ -40,11 +40,12 @@ def test_each_source_gives_its_target(spark, total):
     want = plain_targets(sizes, (3, 1, 2), total, 2.0)
     taken = dict.fromkeys(sizes, 0)
     for r in got:
-        assert r["taken"] <= 2 * r["size"] and r["taken"] == sum(t["words"] for t in r["takes"])
+        assert r["taken"] <= 2 * r["size"] and r["taken"] == r["size"] * len(r["slots"])
         assert r["source_size"] == sizes[source[r["doc_id"]]]
         assert r["target"] == pytest.approx(want[source[r["doc_id"]]])
         taken[source[r["doc_id"]]] += r["taken"]
-    assert all(abs(taken[s] - want[s]) <= 1 for s in sizes)
+    longest = {s: max(len(t.split()) for _, t, x in rows if x == s) for s in sizes}
+    assert all(abs(taken[s] - want[s]) <= longest[s] / 2 + 1 for s in sizes)
 
 
 def test_sources_are_spread_evenly(spark):
@@ -66,7 +67,7 @@ def test_mixed_rows_keep_columns_and_texts(spark):
     texts = {r[0]: r[1] for r in rows}
     words = {}
     for r in got:
-        assert texts[r["doc_id"]].startswith(r["text"])
+        assert texts[r["doc_id"]] == r["text"]
         words[r["doc_id"]] = words.get(r["doc_id"], 0) + len(r["text"].split())
     assert words == {k: n for (k, _), n in plan.items() if n}
     assert mixing.mix(docs.limit(0)).count() == 0 and mixing.plan_mix(docs.limit(0)).count() == 0

@@ -1,7 +1,8 @@
 """Mix documents of several sources to target weights by a low-discrepancy schedule.
 
 Each source's documents are shuffled and laid end to end, again from the start if need be, and the
-line is cut into blocks of equal word counts. The mix is a sequence of slots. A Fibonacci lattice,
+line is divided into blocks of equal word counts: a document belongs to the block in which it starts,
+and is always taken whole. The mix is a sequence of slots. A Fibonacci lattice,
 the exact form of golden-ratio points, spreads the slots over [0, 1), where every source owns a
 stretch as long as its share: so in any run of slots each source appears as often as its weight
 says, within a few slots. The n-th slot of a source takes the source's n-th block.
@@ -31,11 +32,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def first_words(text: Column, words: Column) -> Column:
-    """The text up to the end of its word number ``words``."""
-    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"[ \\t-\\r]*{WORD}"), F.lit(0)), F.lit(1), words.cast("int")), "")
-
-
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total: float, most: float) -> DataFrame:
     """Words to take from each source: ``source``, ``source_size``, ``rank``, ``target``.
 
@@ -89,11 +85,12 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """What a mix takes from each document.
 
     Returns ``id_col``, ``text_hash``, ``size`` (words), ``source_size``, ``target`` (of its source,
-    see :func:`source_targets`), ``taken`` (words the mix takes, repeats counted) and ``takes``: for
-    each time it is taken, the ``slot`` and the number of ``words``. Each source gives its target to
-    the word, so the last document of its line may be taken in part. No document is taken more than
-    ``most`` times, rounded up. Null texts have no words and are never taken; a row repeated with
-    equal id and text counts once; null ids and sources are values like any other.
+    see :func:`source_targets`), ``taken`` (words the mix takes, repeats counted) and ``slots``, one for
+    each time it is taken. Documents are taken whole: the last one of a source's line is in if that
+    brings the source nearer to its target, so each source misses it by half a document at most. No
+    document is taken more than ``most`` times, rounded up. Null texts have no words and are never
+    taken; a row repeated with equal id and text counts once; null ids and sources are values like any
+    other.
     """
     key = [id_col, "text_hash"]
     rows = (docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_hash"), F.col(source_col).alias("source"),
@@ -108,35 +105,34 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
     rows = rows.withColumnRenamed("source", "_source")
     rows = rows.join(sources, rows["_source"].eqNullSafe(sources["source"])).drop("_source", "source", "first", "blocks")
+    none = F.array().cast("array<bigint>")
     if not slots:
-        return rows.select(*key, "size", "source_size", "target", F.lit(0).cast("bigint").alias("taken"),
-                           F.expr("cast(array() AS array<struct<slot: bigint, words: bigint>>)").alias("takes"))
+        return rows.select(*key, "size", "source_size", "target", F.lit(0).cast("bigint").alias("taken"), none.alias("slots"))
     shuffled = rows.where("size > 0").withColumn("_order", F.xxhash64(F.lit(seed), *key))
     shuffled = running_start(shuffled.withColumn("bucket", hash_bucket(F.col("_order"))), "rank", "bucket",
                              [F.col("_order"), *map(F.col, key)], F.col("size"), "start")
     copies = (shuffled.where("start < line")
               .withColumn("at", F.explode(F.expr("sequence(start, line - 1, source_size)")))
-              .select(*key, "rank", F.expr(f"at div {block_words}").alias("block"), F.expr("least(size, line - at)").alias("words")))
+              .where("2 * (line - at) >= size")
+              .select(*key, "size", "rank", F.expr(f"at div {block_words}").alias("block")))
     takes = (copies.join(slot_schedule(sources, slots), ["rank", "block"])
-             .groupBy(*key).agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("slot", "words"))).alias("takes")))
-    takes = takes.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), "taken", "takes")
+             .groupBy(*key).agg(F.sum("size").alias("taken"), F.sort_array(F.collect_list("slot")).alias("slots")))
+    takes = takes.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), "taken", "slots")
     return (rows.join(takes, rows[id_col].eqNullSafe(takes["_id"]) & (rows["text_hash"] == takes["_hash"]), "left")
             .select(*key, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
-                    F.coalesce("takes", F.expr("cast(array() AS array<struct<slot: bigint, words: bigint>>)")).alias("takes")))
+                    F.coalesce("slots", none).alias("slots")))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
     """The mixed documents: ``docs`` with a row for each time a document is taken, and ``slot``.
 
-    Sorted by ``slot`` they are the training sequence. A document taken in part ends after the words
-    taken. Settings and odd rows as in :func:`plan_mix`.
+    Sorted by ``slot`` they are the training sequence. Texts are never cut. Settings and odd rows as in :func:`plan_mix`.
     """
     plan = (plan_mix(docs, id_col, text_col, source_col, **settings).where("taken > 0")
-            .select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), "size", "takes"))
+            .select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), "slots"))
     keep = [c for c in docs.columns if c != "slot"]
     own = docs.select(F.struct(*keep).alias("_doc"), F.col(id_col).alias("_key"), F.xxhash64(text_col).alias("_text_hash"))
     once = own.withColumn("_n", F.row_number().over(W.partitionBy("_key", "_text_hash").orderBy("_key"))).where("_n = 1")
     taken = (once.join(plan, F.col("_key").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-             .select("_doc", "size", F.explode("takes").alias("_take")))
-    text = F.when(F.col("_take.words") < F.col("size"), first_words(F.col(f"_doc.{text_col}"), F.col("_take.words"))).otherwise(F.col(f"_doc.{text_col}"))
-    return taken.select(*(text.alias(c) if c == text_col else F.col(f"_doc.{c}").alias(c) for c in keep), F.col("_take.slot").alias("slot"))
+             .select("_doc", F.explode("slots").alias("slot")))
+    return taken.select(*(F.col(f"_doc.{c}").alias(c) for c in keep), "slot")
