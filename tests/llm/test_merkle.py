@@ -1,6 +1,7 @@
 """Merkle fingerprints: equality, likeness and the place of edits."""
 
 import hashlib
+import random
 
 from tidemark.llm import merkle
 
@@ -10,8 +11,32 @@ def sha(text):
 
 
 def plain_root(text):
-    paragraphs = [sha(p) for p in text.split("\n")]
-    return sha("".join(sha("".join(paragraphs[k:k + 16])) for k in range(0, len(paragraphs), 16)))
+    sections, run = [], ""
+    for digest in map(sha, text.split("\n")):
+        run += digest
+        if digest[0] == "0":
+            sections.append(sha(run))
+            run = ""
+    return sha("".join(sections + ([sha(run)] if run else [])))
+
+
+def plain_likeness(left, right):
+    def phrases(text):
+        lines = [[w for w in line.split(" ") if w] for line in text.split("\n")]
+        # a phrase keeps the spaces between its words; the texts compared this way have single ones
+        return {" ".join(words[k:k + 3]) for words in lines for k in range(len(words))}
+
+    a, b = phrases(left), phrases(right)
+    return 1.0 if left == right else len(a & b) / max(len(a), len(b), 1)
+
+
+def plain_changes(left, right):
+    known, places = set(left.split("\n")), []
+    for k, line in enumerate(right.split("\n")):
+        if line not in known:
+            places.append(k)
+            known.add(line)
+    return places
 
 
 def test_roots_likeness_and_changes(spark):
@@ -39,3 +64,29 @@ def test_an_inserted_word_changes_only_phrases_around_it(spark):
     text, front, middle = " ".join(words), " ".join(["new", *words]), " ".join([*words[:150], "new", *words[151:]])
     got = merkle.compare_versions(spark.createDataFrame([(1, text, front, middle)], "doc_id bigint, text string, edited string, next string")).first()
     assert 0.99 < got["near_edited"] < 1 and 0.98 < got["near_next"] < 1
+
+
+def test_an_inserted_line_is_the_only_change(spark):
+    lines = [f"line {k} of this text" for k in range(500)]
+    text, front, middle = "\n".join(lines), "\n".join(["new", *lines]), "\n".join([*lines[:200], "new", *lines[200:]])
+    docs = spark.createDataFrame([(1, text, front), (2, text, middle)], "doc_id bigint, text string, edited string")
+    got = docs.select("doc_id", merkle.tree(docs.text).alias("a"), merkle.tree(docs.edited).alias("b"))
+    rows = {r["doc_id"]: r for r in got.select("*", merkle.changed_paragraphs(got.a, got.b).alias("changed")).collect()}
+    assert (rows[1]["changed"], rows[2]["changed"]) == ([0], [200])
+    for row in rows.values():
+        a, b = ({s["digest"] for s in row[c]["sections"]} for c in "ab")
+        assert len(a) > 15 and len(b - a) <= 2
+
+
+def test_equal_to_plain_comparison(spark):
+    rng = random.Random(3)
+
+    def text():
+        return "\n".join(" ".join(rng.choices("abcd", k=rng.randrange(4))) for _ in range(rng.randrange(60)))
+
+    rows = [(k, text(), text(), text()) for k in range(150)]
+    got = merkle.compare_versions(spark.createDataFrame(rows, "doc_id bigint, text string, edited string, next string")).collect()
+    for row in got:
+        _, own, edited, other = rows[row["doc_id"]]
+        assert row["fingerprint"] == plain_root(own) and row["changed"] == plain_changes(own, edited)
+        assert (row["near_edited"], row["near_next"]) == (plain_likeness(own, edited), plain_likeness(own, other))
