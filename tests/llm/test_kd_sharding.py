@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import kd_sharding
 
@@ -55,3 +56,23 @@ def test_target_bytes_and_odd_rows(spark):
     got = kd_sharding.assign(docs, target_bytes=1900).collect()
     assert len(got) == 6 and {r["shard"] for r in got} == {0, 1}
     assert kd_sharding.assign(docs.limit(0)).count() == 0 and kd_sharding.assign(docs.limit(0), 8).count() == 0
+
+
+def test_splits_along_the_widest_dimension_at_the_median(spark):
+    # node 0: one source and language, many lengths; node 1: four sources of equal length
+    rows = [(k, "x" * 2 ** (k % 8), "s", "en", 0) for k in range(400)] + [(k, "y" * 20, f"s{k % 4}", "en", 1) for k in range(400, 800)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", node int")
+    tie = F.xxhash64("doc_id")
+    at = docs.select("node", F.length("text").alias("bytes"), kd_sharding._position(F.log2(F.length("text")) / 64, tie).alias("by_length"),
+                     kd_sharding._position(kd_sharding._spread(F.col("source")), tie).alias("by_source"),
+                     kd_sharding._position(kd_sharding._spread(F.col("lang")), tie).alias("by_lang"))
+    splits = {node: rest for node, *rest in kd_sharding.split_nodes(at, {0: 2, 1: 2})}
+    assert {node: kd_sharding.DIMENSIONS[s[0]] for node, s in splits.items()} == {0: "by_length", 1: "by_source"}
+    placed = at.collect()
+    for node, (dimension, cut, left) in splits.items():
+        line = sorted((r[kd_sharding.DIMENSIONS[dimension]], r["bytes"]) for r in placed if r["node"] == node)
+        total, sums = sum(b for _, b in line), [0]
+        for _, size in line:
+            sums.append(sums[-1] + size)
+        below = sum(b for p, b in line if p < cut)
+        assert left == 1 and abs(below - total / 2) == min(abs(s - total / 2) for s in sums)

@@ -3,13 +3,13 @@
 Starting with all documents, a node is split along its widest metadata dimension at the weighted median,
 until every leaf holds the bytes of one shard. So documents of a shard are alike in length, source
 and language. Copies of one text always share a shard. Medians are found by histograms that Spark
-aggregates, each time finer around the median: the driver sees a bounded number of sums per node, never
-the documents.
+aggregates, each time finer around the median: the driver sees one row per node, never the documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.running import hash_bucket, running_start
@@ -17,6 +17,8 @@ from tidemark.llm.running import hash_bucket, running_start
 # A position along a dimension has VALUE_BITS for the value and as many for a hash that orders equal values.
 VALUE_BITS = 20
 BIN_BITS = 10
+# Lengths are placed by log2(size) / 64, so those within a factor of two agree in all but this many bits.
+OCTAVE_BITS = VALUE_BITS - 6
 DIMENSIONS = ("by_length", "by_source", "by_lang")
 
 
@@ -30,6 +32,19 @@ def _spread(label: Column) -> Column:
     return F.crc32(F.coalesce(label, F.lit("")).cast("binary")) / (1 << 32)
 
 
+def widest_dimensions(at: DataFrame) -> DataFrame:
+    """``node``, its ``bytes`` and ``dimension``, the number of the one along which they are spread widest.
+
+    Width is the number of equally large values that would spread the bytes as much: (sum of bytes)^2 / sum of
+    bytes^2 over sources, languages, or lengths within a factor of two."""
+    values = F.array(*(F.struct(F.lit(k).alias("dimension"), F.shiftright(d, VALUE_BITS + (OCTAVE_BITS if d == "by_length" else 0)).alias("value"))
+                       for k, d in enumerate(DIMENSIONS)))
+    share = F.col("bytes").cast("double")
+    widths = (at.select("node", "bytes", F.explode(values).alias("of")).groupBy("node", "of.dimension", "of.value").agg(F.sum("bytes").alias("bytes"))
+              .groupBy("node", "dimension").agg(F.sum("bytes").alias("bytes"), (F.pow(F.sum(share), 2) / F.sum(share * share)).alias("width")))
+    return widths.groupBy("node").agg(F.max("bytes").alias("bytes"), F.max_by("dimension", F.struct(F.round("width", 6), -F.col("dimension"))).alias("dimension"))
+
+
 def split_nodes(at: DataFrame, open_nodes: dict[int, int]) -> list[tuple[int, int, int, int]]:
     """Where to split nodes: ``(node, dimension, cut, shards of the left part)``.
 
@@ -37,28 +52,24 @@ def split_nodes(at: DataFrame, open_nodes: dict[int, int]) -> list[tuple[int, in
     shards. Positions below the cut go left. The cut is at the weighted median, or for an odd number of
     shards beside it, and the parts get shards by their bytes.
     """
-    ranges = [F.struct(F.min(d), F.max(d)).alias(d) for d in DIMENSIONS]
     nodes = {}
-    for row in at.groupBy("node").agg(F.sum("bytes").alias("bytes"), *ranges).collect():
-        width = [(row[d][1] >> VALUE_BITS) - (row[d][0] >> VALUE_BITS) for d in DIMENSIONS]
+    for row in widest_dimensions(at).collect():  # one row per open node, like every result below
         count = open_nodes[row["node"]]
-        nodes[row["node"]] = {"dimension": width.index(max(width)), "prefix": 0, "below": 0, "bin_bytes": 0,
+        nodes[row["node"]] = {"dimension": row["dimension"], "prefix": 0, "below": 0, "bin_bytes": 0,
                               "bytes": row["bytes"], "wanted": row["bytes"] * (count // 2) / count}
     for shift in range(2 * VALUE_BITS - BIN_BITS, -1, -BIN_BITS):
-        table = at.sparkSession.createDataFrame([(n, s["dimension"], s["prefix"]) for n, s in nodes.items()],
-                                                "node int, dimension int, prefix bigint")  # one row per open node
+        table = at.sparkSession.createDataFrame([(n, s["dimension"], s["prefix"], s["wanted"] - s["below"]) for n, s in nodes.items()],
+                                                "node int, dimension int, prefix bigint, missing double")
         position = F.element_at(F.array(*DIMENSIONS), F.col("dimension") + 1)
         bins = (at.join(F.broadcast(table), "node").withColumn("bin", F.shiftright(position, shift))
-                .where(F.shiftright("bin", BIN_BITS) == F.col("prefix")).groupBy("node", "bin").agg(F.sum("bytes").alias("bytes")))
-        passed = set()
-        for row in sorted(bins.collect()):
+                .where(F.shiftright("bin", BIN_BITS) == F.col("prefix"))
+                .groupBy("node", "bin").agg(F.sum("bytes").alias("bytes"), F.first("missing").alias("missing")))
+        upto = F.sum("bytes").over(W.partitionBy("node").orderBy("bin"))  # a node has at most 2^BIN_BITS bins
+        median = bins.withColumn("upto", upto).where("upto >= missing").groupBy("node").agg(F.min(F.struct("bin", "bytes", "upto")).alias("at"))
+        for row in median.select("node", "at.*").collect():
             node = nodes[row["node"]]
-            if row["node"] not in passed:
-                node["prefix"], node["bin_bytes"] = row["bin"], row["bytes"]
-                if node["below"] + row["bytes"] >= node["wanted"]:
-                    passed.add(row["node"])
-                else:
-                    node["below"] += row["bytes"]
+            node["prefix"], node["bin_bytes"] = row["bin"], row["bytes"]
+            node["below"] += row["upto"] - row["bytes"]
     splits = []
     for node, s in nodes.items():
         count = open_nodes[node]
