@@ -1,11 +1,11 @@
 """Encodings from the prefix table against the model's own library."""
 
-import hashlib
 import os
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tidemark.llm import sentence_pieces
 
@@ -37,16 +37,22 @@ def test_documents_round_trip(spark):
     texts = [None, "", " ", "  two  spaces ", "plain words", "plain words", "é漢字😀\x00\n", "ab" * 40000, "word " * 30000]
     docs = spark.createDataFrame([(k if k else None, t, "clash") for k, t in enumerate(texts)], "doc_id int, text string, tokens string")
     tokens = sentence_pieces.encode(docs, FILE)
-    got = sentence_pieces.decode(tokens, FILE).withColumn("digest", sentence_pieces.ids_digest("tokens"))
-    assert got.columns == ["doc_id", "text", "tokens", "decoded", "digest"]
+    got = sentence_pieces.decode(tokens, FILE)
+    assert got.columns == ["doc_id", "text", "tokens", "decoded"]
     rows = got.collect()
     assert len(rows) == len(texts)
     for row in rows:
         want = library_ids(row["text"] or "")
         assert row["tokens"] == want
         assert row["decoded"] == TABLE.processor.decode(want)
-        assert row["digest"] == hashlib.sha256(np.array(want, "<u4").tobytes()).hexdigest()
+    at_once = sentence_pieces.encode_and_decode(docs.withColumn("packed", F.lit("clash")), FILE)
+    assert at_once.columns == ["doc_id", "text", "tokens", "packed", "decoded"]
+    assert at_once._jdf.queryExecution().executedPlan().toString().count("both(text") == 1
+    for row in at_once.collect():
+        want = library_ids(row["text"] or "")
+        assert (bytes(row["packed"]), row["decoded"]) == (np.array(want, "<u4").tobytes(), TABLE.processor.decode(want))
     assert sentence_pieces.encode(docs.limit(0), FILE).count() == 0
+    assert got._jdf.queryExecution().executedPlan().toString().count("ids(text") == 1  # encoded once for both uses
 
 
 def test_remembered_parts_stay_bounded():

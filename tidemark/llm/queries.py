@@ -120,10 +120,10 @@ def piece_model_file() -> str:
 
 def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
-    docs = sentence_pieces.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model_file())
-    return sentence_pieces.decode(docs, piece_model_file()).select(
-        "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
-        sentence_pieces.ids_digest(F.col("tokens")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return sentence_pieces.encode_and_decode(docs, piece_model_file()).select(
+        "doc_id", (F.octet_length("packed") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

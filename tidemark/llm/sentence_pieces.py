@@ -8,9 +8,8 @@ the stored tokens from the end of the text gives its ids. The work grows in prop
 
 from __future__ import annotations
 
-import hashlib
 import re
-import struct
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,7 +19,6 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 SPACE = "▁"  # stands for a space within pieces
 UNKNOWN = -1
@@ -35,6 +33,8 @@ class PrefixTable:
         normal = [k for k in range(len(p)) if not (p.is_control(k) or p.is_unknown(k) or p.is_byte(k) or p.is_unused(k))]
         self.ids = {p.id_to_piece(k): k for k in normal}
         self.pieces = {k: piece for piece, k in self.ids.items()}
+        self.sizes = {k: len(piece) for piece, k in self.ids.items()}
+        self.every = len(p)
         self.scores = {piece: p.get_score(k) for piece, k in self.ids.items()}
         self.bytes = [p.piece_to_id(f"<0x{k:02X}>") for k in range(256)]
         self.ends = np.array([p.bos_id()], "<i4").tobytes(), np.array([p.eos_id()], "<i4").tobytes()
@@ -102,18 +102,18 @@ class PrefixTable:
 
     def encode_part(self, text: str) -> bytes:
         last = [UNKNOWN] * (len(text) + 1)  # by length of the prefix
-        compatible, every = self.compatible, len(self.processor)
+        compatible, every, sizes = self.compatible, self.every, self.sizes
         for end, (token, size) in self.automaton.iter(text):
-            if last[end + 1] == UNKNOWN:
-                before = last[end + 1 - size]
+            end += 1
+            if last[end] == UNKNOWN:
+                before = last[end - size]
                 if before != UNKNOWN:
                     pair = before * every + token
-                    apart = compatible.get(pair)
-                    if apart is None:
-                        apart = compatible[pair] = self.stay_apart(before, token)
-                    if not apart:
+                    if pair not in compatible:
+                        compatible[pair] = self.stay_apart(before, token)
+                    if not compatible[pair]:
                         continue
-                last[end + 1] = token
+                last[end] = token
         ids, end = [], len(text)
         while end:
             token = last[end]
@@ -122,8 +122,9 @@ class PrefixTable:
                 end -= 1
             else:
                 ids.append(token)
-                end -= len(self.pieces[token])
-        return struct.pack(f"<{len(ids)}i", *reversed(ids))
+                end -= sizes[token]
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     def recall(self, part: str) -> bytes:
         ids = self.older.get(part) or self.encode_part(part)
@@ -175,7 +176,8 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", tokens_col:
         ends = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
-    return docs.withColumn(tokens_col, ids(F.col(text_col)))
+    # without coalesce, Spark would encode anew within each Python function that takes the tokens
+    return docs.withColumn(tokens_col, F.coalesce(ids(F.col(text_col)), F.array().cast("array<int>")))
 
 
 def decode(docs: DataFrame, model_file: str, tokens_col: str = "tokens", decoded_col: str = "decoded") -> DataFrame:
@@ -190,7 +192,22 @@ def decode(docs: DataFrame, model_file: str, tokens_col: str = "tokens", decoded
     return docs.withColumn(decoded_col, text(F.col(tokens_col)))
 
 
-@F.arrow_udf(StringType())
-def ids_digest(tokens: pa.Array) -> pa.Array:
-    """SHA-256 of each row's ids as little-endian 32-bit integers."""
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest() if row.is_valid else None for row in tokens], pa.string())
+def encode_and_decode(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
+    """Add ``packed``, the ids of :func:`encode` as little-endian 32-bit integers, and ``decoded``, their text.
+
+    Both come from one pass in Python, so the ids of a large table never leave it as lists. Columns of these
+    names are replaced; null texts and repeated rows as in :func:`encode`."""
+    model = Path(model_file).read_bytes()
+
+    @F.arrow_udf("struct<packed: binary, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        table = load(model)
+        packed, decoded = [], []
+        for text in texts.to_pylist():
+            packed.append(table.encode(text or ""))
+            decoded.append(table.processor.decode(np.frombuffer(packed[-1], "<i4").tolist()))
+            table.forget()
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["packed", "decoded"])
+
+    result = both(F.col(text_col))
+    return docs.withColumns({"packed": result["packed"], "decoded": result["decoded"]})
