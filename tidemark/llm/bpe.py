@@ -150,8 +150,10 @@ def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", tokens_col:
               .repartition("key", "start")
               .mapInArrow(encode_pieces, "key bigint, start bigint, ids array<int>")
               .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "ids"))).alias("parts")))
-    from_pieces = held.join(pieces, "key").select("doc.*", joined(F.col(f"doc.{text_col}"), F.col("parts")).alias(tokens_col))
-    return docs.where(~long).select("*", whole(F.col(text_col)).alias(tokens_col)).unionByName(from_pieces)
+    # without coalesce, Spark would encode anew within each Python function that takes the tokens
+    none = F.array().cast("array<int>")
+    from_pieces = held.join(pieces, "key").select("doc.*", F.coalesce(joined(F.col(f"doc.{text_col}"), F.col("parts")), none).alias(tokens_col))
+    return docs.where(~long).select("*", F.coalesce(whole(F.col(text_col)), none).alias(tokens_col)).unionByName(from_pieces)
 
 
 def decode(docs: DataFrame, ranks_file: str, tokens_col: str = "tokens", decoded_col: str = "decoded") -> DataFrame:
