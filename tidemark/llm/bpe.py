@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How the byte-level vocabularies split texts into words, numbers, signs and spaces.
@@ -100,22 +100,32 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
 
 
+def _decoded(encoding: tiktoken.Encoding, rows: pa.ListArray) -> pa.Array:
+    return pa.array([encoding.decode(row.values.to_pylist()) if row.is_valid else "" for row in rows], pa.string())
+
+
 def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", tokens_col: str = "tokens",
-           piece_chars: int = 1 << 16) -> DataFrame:
+           piece_chars: int = 1 << 16, decoded_col: str | None = None) -> DataFrame:
     """Add ``tokens_col``, the token ids of each whole text, exactly as encoding it at once gives.
 
     Texts of more than ``piece_chars`` code points are encoded in pieces by several tasks. A null text
     has no tokens; a column named ``tokens_col`` is replaced. No special tokens are added, but their
-    strings in a text become them. ``ranks_file`` is read by the driver only.
+    strings in a text become them. ``ranks_file`` is read by the driver only. ``decoded_col`` names a column for
+    what :func:`decode` makes of the ids; in the same pass, it needs no second Python process a task.
     """
     vocabulary = Vocabulary.read(ranks_file)
-    keep = [c for c in docs.columns if c != tokens_col]
+    keep = [c for c in docs.columns if c not in (tokens_col, decoded_col)]
     docs = docs.select(*keep)
     long = F.coalesce(F.length(text_col) > piece_chars, F.lit(False))
 
-    @F.arrow_udf("array<int>")
+    def result(rows: list[np.ndarray]) -> pa.Array:
+        ids = _lists(rows)
+        decoded = _decoded(load(vocabulary)[0], ids) if decoded_col else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def whole(texts: pa.Array) -> pa.Array:
-        return _lists([encode_ids(vocabulary, t.as_py() or "") for t in texts])
+        return result([encode_ids(vocabulary, t.as_py() or "") for t in texts])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +142,7 @@ def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", tokens_col:
                 yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([start]), _lists([encode_ids(vocabulary, piece)])],
                                                  names=["key", "start", "ids"])
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def joined(texts: pa.Array, parts: pa.Array) -> pa.Array:
         rows = []
         for text, pieces in zip(texts, parts):
@@ -142,7 +152,7 @@ def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", tokens_col:
                 sizes = load(vocabulary)[1][ids]
                 tokens.append(Tokens(ids, piece["start"].as_py() + np.cumsum(sizes) - sizes))
             rows.append(join_all(vocabulary, text.as_py().encode(), tokens).ids)
-        return _lists(rows)
+        return result(rows)
 
     # the key is fixed by the checkpoint, so recomputed tasks agree on it
     held = docs.where(long).select(F.monotonically_increasing_id().alias("key"), F.struct(*keep).alias("doc")).checkpoint()
@@ -152,8 +162,12 @@ def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", tokens_col:
               .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "ids"))).alias("parts")))
     # without coalesce, Spark would encode anew within each Python function that takes the tokens
     none = F.array().cast("array<int>")
-    from_pieces = held.join(pieces, "key").select("doc.*", F.coalesce(joined(F.col(f"doc.{text_col}"), F.col("parts")), none).alias(tokens_col))
-    return docs.where(~long).select("*", F.coalesce(whole(F.col(text_col)), none).alias(tokens_col)).unionByName(from_pieces)
+
+    def columns(found: Column) -> list[Column]:
+        return [F.coalesce(found["ids"], none).alias(tokens_col), *([found["decoded"].alias(decoded_col)] if decoded_col else [])]
+
+    from_pieces = held.join(pieces, "key").select("doc.*", *columns(joined(F.col(f"doc.{text_col}"), F.col("parts"))))
+    return docs.where(~long).select("*", *columns(whole(F.col(text_col)))).unionByName(from_pieces)
 
 
 def decode(docs: DataFrame, ranks_file: str, tokens_col: str = "tokens", decoded_col: str = "decoded") -> DataFrame:
@@ -162,7 +176,6 @@ def decode(docs: DataFrame, ranks_file: str, tokens_col: str = "tokens", decoded
 
     @F.arrow_udf("string")
     def text(tokens: pa.Array) -> pa.Array:
-        encoding = load(vocabulary)[0]
-        return pa.array([encoding.decode(row.values.to_pylist()) if row.is_valid else "" for row in tokens], pa.string())
+        return _decoded(load(vocabulary)[0], tokens)
 
     return docs.withColumn(decoded_col, text(F.col(tokens_col)))

@@ -75,7 +75,7 @@ def byte_bpe_file() -> str:
 
 def with_token_digests(docs: DataFrame) -> DataFrame:
     """Add ``tokens``, ``n_tokens`` and digests of the ids and of the text decoded from them."""
-    tokens = bpe.decode(bpe.encode(docs, byte_bpe_file()), byte_bpe_file())
+    tokens = bpe.encode(docs, byte_bpe_file(), decoded_col="decoded")
     return tokens.select(*docs.columns, "tokens", F.size("tokens").cast("bigint").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))
