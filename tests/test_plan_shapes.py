@@ -42,3 +42,9 @@ def test_silver_date_range_prunes_partitions(spark, tmp_path):
     assert dates <= {"2026-03-10", "2026-03-11", "2026-03-12"} and dates
     everything = streams.read_silver(spark, f"{root}/silver").count()
     assert everything == clickstream.silver_events(spark, data_dir("sf0.001")).count()
+
+
+def test_each_payload_and_event_time_is_converted_once(spark):
+    plan = _plan(clickstream.silver_events(spark, data_dir("sf0.001")))
+    assert plan.count("from_json(") == 1
+    assert plan.count("as timestamp)") == 1
