@@ -1,6 +1,7 @@
 """Pseudo-likelihood: exact gradients, whole distributions, and held-out texts against garbled ones."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,23 @@ def test_punctuation_marks_are_words_of_their_own():
     assert lm.buckets_of("Yes, (no)!", known).size == 6
 
 
+def test_texts_split_together_have_the_words_of_each():
+    # made-up texts: odd white space, marks, capitals whose small letter depends on what follows, and runs that repeat
+    texts = ["\x1c a\x85b c\u3000d  \u0130I", "", None, "  a,b  a,b ", "\u0391\u03a3 \u0391\u03a3. x_y", "w" * 9, "\n"] * 3
+    expected = [[zlib.crc32(word.encode()) % lm.BUCKETS for word in lm.TOKEN.findall((text or "").lower())] for text in texts]
+    assert [words.tolist() for words in lm.buckets_of_all(pa.array(texts), lm.Buckets())] == expected
+    assert list(lm.buckets_of_all(pa.array([], pa.string()), lm.Buckets())) == []
+
+
+def test_words_split_once_score_like_their_texts(spark):
+    rows = [(k, " ".join(text)) for k, text in enumerate(made_up_texts(40, 6))] + [(None, "w1, W2"), (50, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    words = lm.with_words(docs).checkpoint()
+    model = lm.fit(words)
+    assert all(np.array_equal(a, b) for a, b in zip(model[0], lm.fit(docs)[0]))
+    assert lm.score(words, model).collect() == lm.score(docs, model).collect()
+
+
 def test_every_position_is_trained_on():
     vocabulary = lm.Vocabulary.of_counts(np.ones(lm.BUCKETS))
     texts = [np.arange(n, dtype=np.int32) for n in (0, 1, 3, 7, 8, 1500)]

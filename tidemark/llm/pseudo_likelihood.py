@@ -15,13 +15,15 @@ are averaged.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,23 +38,46 @@ EMBEDDING, HIDDEN = 16, 16
 SHAPES = [(LEAVES + 1, EMBEDDING), (2 * REACH * EMBEDDING, HIDDEN), (1, HIDDEN), (FREQUENT + CLASSES, HIDDEN), (CLASSES, MEMBERS * HIDDEN)]
 LIMIT = 3.0  # of a single weight
 _BLOCK = 16_384
-_SLICE = 2048  # rows whose probabilities fit into a core's cache
+_SLICE = 240  # rows whose probabilities stay in a core's cache while they are multiplied
 _REMEMBERED = 1 << 20
+_TOGETHER = 4 << 20  # bytes of text that are split into words at once
 
 
 class Buckets(dict):
-    """Hash buckets of the words and marks in each run of text without white space, remembered until there are too many."""
+    """Hash buckets (as 32-bit integers) of the lower-case words and marks in each run of text without white space,
+    remembered until there are too many."""
 
-    def __missing__(self, run: str) -> list[int]:
+    def __missing__(self, run: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        found = self[run] = [zlib.crc32(token.encode("utf-8", "surrogatepass")) % BUCKETS for token in TOKEN.findall(run)]
+        lower = run.lower()
+        if lower.isalnum():  # one word
+            found = self[run] = (zlib.crc32(lower.encode()) % BUCKETS).to_bytes(4, sys.byteorder)
+        else:
+            found = self[run] = b"".join([(zlib.crc32(token.encode()) % BUCKETS).to_bytes(4, sys.byteorder) for token in TOKEN.findall(lower)])
         return found
 
 
+def buckets_of_all(texts: pa.Array, known: Buckets) -> Iterator[np.ndarray]:
+    """Hash buckets of each text's lower-case words and punctuation marks. Runs that repeat within some megabytes are looked up once."""
+    texts = pc.fill_null(texts, "")
+    part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _TOGETHER
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
+        runs = pc.ascii_split_whitespace(texts[start:end])
+        coded = runs.flatten().dictionary_encode()
+        found = [known[run] for run in coded.dictionary.to_numpy(zero_copy_only=False)]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        buckets, run = np.frombuffer(b"".join(found), dtype=np.int32), coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[run])])
+        # a run's buckets lie together in ``buckets``, from the end of the run before it
+        words = buckets[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[run] - ends[:-1], sizes[run])]
+        of_text = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(runs).to_numpy())])]
+        yield from (words[a:b] for a, b in pairwise(of_text.tolist()))
+
+
 def buckets_of(text: str | None, known: Buckets) -> np.ndarray:
-    """Hash buckets of a text's lower-case words and punctuation marks."""
-    return np.fromiter(chain.from_iterable(map(known.__getitem__, (text or "").lower().split())), dtype=np.int32)
+    """Hash buckets of one text."""
+    return next(buckets_of_all(pa.array([text], pa.string()), known))
 
 
 @dataclass(frozen=True)
@@ -105,81 +130,102 @@ def in_line(texts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
-def hidden_layer(weights: list[np.ndarray], line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of a piece of line that hold words, and inputs and hidden layer there."""
-    embedding, inner, bias, _, _ = weights
-    at = np.flatnonzero(line[REACH:-REACH] != EDGE) + REACH
-    seen = np.take(embedding, line, axis=0)
-    inputs = np.concatenate([np.take(seen, at + k, axis=0) for k in range(-REACH, REACH + 1) if k], axis=1)
-    return at, inputs, np.tanh(inputs @ inner + bias)
+def neighbours(line: np.ndarray) -> list[tuple[slice, slice]]:
+    """For each neighbour that a position sees: its places in a piece of line, and the rows of the hidden layer's weights for it."""
+    sides = [k for k in range(2 * REACH + 1) if k != REACH]
+    return [(slice(k, k + len(line) - 2 * REACH), slice(j * EMBEDDING, (j + 1) * EMBEDDING)) for j, k in enumerate(sides)]
 
 
-def choose(hidden: np.ndarray, outer: np.ndarray, prior: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log-probability of the right choices, and the probabilities of all times a total for each row."""
-    chances = hidden @ outer.T
-    chances += prior
-    chosen = chances[np.arange(right.size), right]
-    np.exp(chances, out=chances)  # finite, since ``train`` bounds the weights
-    total = chances @ np.ones(len(outer), dtype=chances.dtype)
-    return chosen - np.log(total), chances, total
+def hidden_layer(weights: list[np.ndarray], line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Embeddings of a piece of line, and the hidden layer at each of its positions, edges between texts included."""
+    embedding, inner, bias, _, _ = weights
+    seen = np.take(embedding, line, axis=0)
+    return seen, np.tanh(sum((seen[places] @ inner[rows] for places, rows in neighbours(line)), bias))
 
 
-def choices(leaves: np.ndarray) -> Iterator[tuple[int | None, np.ndarray | slice, np.ndarray]]:
-    """All choices on the way to some leaves: the class they are in (None in the first step), their places and the right ones."""
+def choices(weights: list[np.ndarray], leaves: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, Iterator[tuple]]:
+    """All choices on the way to some leaves: the order of the leaves by class, and slices of leaves in that order that
+    choose alike. Each slice has its class (None in the first step), the right choices, their places in a table of the chances
+    of all, and for all choices their weights, frequencies, and the products of both."""
     member, kind = np.divmod(leaves - FREQUENT, CLASSES)
     first = np.where(leaves < FREQUENT, leaves, FREQUENT + kind)
-    for start in range(0, leaves.size, _SLICE):
-        yield None, slice(start, start + _SLICE), first[start:start + _SLICE]
     order = np.argsort(first.astype(np.uint8), kind="stable")
+    first, member = first[order], member[order]
     ends = np.cumsum(np.bincount(first, minlength=FREQUENT + CLASSES))[FREQUENT - 1:]
-    for k in np.flatnonzero(np.diff(ends)):
-        places = order[ends[k]:ends[k + 1]]
-        yield k, places, member[places]
+
+    def slices() -> Iterator[tuple]:
+        steps = [(None, 0, leaves.size, first, weights[3], vocabulary.first)]
+        steps += [(k, ends[k], ends[k + 1], member, weights[4][k].reshape(MEMBERS, HIDDEN), vocabulary.second[k])
+                  for k in np.flatnonzero(np.diff(ends))]
+        for k, start, end, right, outer, prior in steps:
+            across, frequency = np.ascontiguousarray(outer.T), np.exp(prior)
+            weighted = outer * frequency[:, None]
+            starts = np.arange(_SLICE) * frequency.size
+            for at in range(start, end, _SLICE):
+                places = slice(at, min(at + _SLICE, end))
+                chosen = right[places]
+                yield k, places, chosen, starts[:chosen.size] + chosen, across, frequency, weighted
+
+    return order, slices()
 
 
 def log_chances(weights: list[np.ndarray], line: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """Log-probability of the leaf at each word of a piece of line, given the words around it."""
-    at, _, hidden = hidden_layer(weights, line)
+    inside = line[REACH:-REACH]
+    at = np.flatnonzero(inside != EDGE)
+    order, slices = choices(weights, inside[at], vocabulary)
+    hidden = np.take(hidden_layer(weights, line)[1], at[order], axis=0)
     found = np.zeros(at.size, dtype=hidden.dtype)
-    for k, places, right in choices(line[at]):
-        outer, prior = (weights[3], vocabulary.first) if k is None else (weights[4][k].reshape(MEMBERS, HIDDEN), vocabulary.second[k])
-        found[places] += choose(hidden[places], outer, prior, right)[0]
-    return found
+    for _, places, right, cells, across, frequency, _ in slices:
+        chances = hidden[places] @ across
+        np.exp(chances, out=chances)  # finite, since ``train`` bounds the weights
+        found[places] += np.log(chances.ravel()[cells] * frequency[right]) - np.log(chances @ frequency)
+    back = np.empty_like(found)
+    back[order] = found
+    return back
 
 
 def gradients(weights: list[np.ndarray], line: np.ndarray, vocabulary: Vocabulary) -> list[tuple]:
     """Gradients of the mean negative log-probability of the words of a piece of line: for each layer the rows that
     have one, their gradients, and how many words they come from."""
-    inner = weights[1]
-    at, inputs, hidden = hidden_layer(weights, line)
-    n, below, of_first = at.size, np.zeros_like(hidden), np.zeros_like(weights[3])
-    kinds, of_second, uses = [], [], []
-    for k, places, right in choices(line[at]):
-        outer, prior = (weights[3], vocabulary.first) if k is None else (weights[4][k].reshape(MEMBERS, HIDDEN), vocabulary.second[k])
-        own = hidden[places]
-        _, error, total = choose(own, outer, prior, right)
-        error[np.arange(right.size), right] -= total
+    inner, inside = weights[1], line[REACH:-REACH]
+    at = np.flatnonzero(inside != EDGE)
+    order, slices = choices(weights, inside[at], vocabulary)
+    seen, hidden = hidden_layer(weights, line)
+    at, n = at[order], at.size
+    ordered = np.take(hidden, at, axis=0)
+    below, of_first, of_second, uses = np.zeros_like(ordered), np.zeros_like(weights[3].T), {}, {}
+    for k, places, right, cells, across, frequency, weighted in slices:
+        own = ordered[places]
+        error = own @ across
+        np.exp(error, out=error)
+        # all chances are ``error * frequency / total``; the frequencies are multiplied in where there are fewer numbers
+        total = error @ frequency
+        error.reshape(-1)[cells] -= total / frequency[right]
         scale = (1 / (total * n))[:, None]
-        below[places] += error @ outer * scale
-        slope = ((own * scale).T @ error).T
+        below[places] += error @ weighted * scale
+        slope = (own * scale).T @ error * frequency
         if k is None:
             of_first += slope
         else:
-            kinds.append(k)
-            of_second.append(slope.ravel())
-            uses.append(right.size)
-    below *= 1 - hidden**2
+            of_second[k] = of_second[k] + slope if k in of_second else slope
+            uses[k] = uses.get(k, 0) + right.size
+    every_below = np.zeros_like(hidden)  # edges predict nothing
+    every_below[at] = below
+    every_below *= 1 - hidden**2
 
     # each leaf of the line is a neighbour of up to 2 * REACH words
-    back, of_line = below @ inner.T, np.zeros((line.size, EMBEDDING), dtype=below.dtype)
-    for j, k in enumerate(k for k in range(-REACH, REACH + 1) if k):
-        of_line[at + k] += back[:, j * EMBEDDING:(j + 1) * EMBEDDING]
-    order = np.argsort(line, kind="stable")
-    rows, start, times = np.unique(line[order], return_index=True, return_counts=True)
+    of_line, of_inner = np.zeros_like(seen), np.zeros_like(inner)
+    for places, rows in neighbours(line):
+        of_line[places] += every_below @ inner[rows].T
+        of_inner[rows] = seen[places].T @ every_below
+    by_leaf = np.argsort(line, kind="stable")
+    rows, start, times = np.unique(line[by_leaf], return_index=True, return_counts=True)
     every = slice(None)
-    return [(rows, np.add.reduceat(np.take(of_line, order, axis=0), start, axis=0), times), (every, inputs.T @ below, n),
-            (every, below.sum(axis=0, keepdims=True), n), (every, of_first, n),
-            (np.array(kinds, dtype=np.int64), np.array(of_second, dtype=below.dtype).reshape(-1, MEMBERS * HIDDEN), np.array(uses, dtype=np.int64))]
+    second = np.array([slope.T.ravel() for slope in of_second.values()], dtype=below.dtype).reshape(-1, MEMBERS * HIDDEN)
+    return [(rows, np.add.reduceat(np.take(of_line, by_leaf, axis=0), start, axis=0), times), (every, of_inner, n),
+            (every, every_below.sum(axis=0, keepdims=True), n), (every, of_first.T, n),
+            (np.array(list(uses), dtype=np.int64), second, np.array(list(uses.values()), dtype=np.int64))]
 
 
 def train(weights: list[np.ndarray], texts: Iterator[np.ndarray], vocabulary: Vocabulary, rate: float = 0.1,
@@ -193,8 +239,11 @@ def train(weights: list[np.ndarray], texts: Iterator[np.ndarray], vocabulary: Vo
         if (line[REACH:-REACH] == EDGE).all():
             continue
         for weight, square, used, (rows, slope, n) in zip(weights, squares, uses, gradients(weights, line, vocabulary)):
-            square[rows] += slope**2
-            weight[rows] = np.clip(weight[rows] - rate * slope / np.sqrt(square[rows]), -LIMIT, LIMIT)
+            total = square[rows] + slope**2
+            square[rows] = total
+            slope *= rate
+            slope /= np.sqrt(total, out=total)
+            weight[rows] = np.clip(weight[rows] - slope, -LIMIT, LIMIT, out=slope)
             used[rows] += n
     return weights, int(uses[2][0]), uses
 
@@ -206,7 +255,7 @@ def log_likelihood(weights: list[np.ndarray], text: np.ndarray, vocabulary: Voca
 
 def log_likelihoods(weights: list[np.ndarray], texts: list[np.ndarray], vocabulary: Vocabulary) -> np.ndarray:
     """``log_likelihood`` of several texts, with short ones scored together."""
-    found = [log_chances(weights, line, vocabulary) for line in in_line((vocabulary.leaf[text] for text in texts), _BLOCK)]
+    found = [log_chances(weights, line, vocabulary) for line in in_line((vocabulary.leaf[text] for text in texts), 4 * _BLOCK)]
     ends = np.cumsum([0, *(text.size for text in texts)])
     if not ends[-1]:
         return np.zeros(len(texts))
@@ -215,11 +264,26 @@ def log_likelihoods(weights: list[np.ndarray], texts: list[np.ndarray], vocabula
     return sums[ends[1:]] - sums[ends[:-1]]
 
 
+def with_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``words``, the hash buckets of each text's words, and ``text_hash`` instead of the text.
+
+    :func:`fit` and :func:`score` take texts or this; where both follow, a checkpoint of it spares splitting each text three times."""
+
+    @F.arrow_udf("binary")
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([words.tobytes() for words in buckets_of_all(texts, Buckets())], pa.binary())
+
+    text = F.coalesce(text_col, F.lit(""))
+    return docs.select(*[c for c in docs.columns if c != text_col], split(text).alias("words"), F.xxhash64(text).alias("text_hash"))
+
+
+def _stored(words: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(text.as_buffer(), dtype=np.int32) for text in words)
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    known = Buckets()
     for batch in batches:
-        for text in batch.column(0):
-            yield buckets_of(text.as_py(), known)
+        yield from _stored(batch["words"])
 
 
 def passages(text: np.ndarray, count: int = 8, size: int = 128) -> np.ndarray:
@@ -264,7 +328,8 @@ def fit(docs: DataFrame, text_col: str = "text", first_docs: int = 1000) -> tupl
     all over that many texts. Each task then trains on all words of its documents, and Spark averages the tasks'
     weights in two steps, so that no task receives a block from every other one.
     """
-    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
+    split = with_words(docs.select(text_col), text_col) if text_col in docs.columns else docs.select("words", "text_hash")
+    texts = split.select("words")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, dtype=np.int64)
@@ -279,15 +344,14 @@ def fit(docs: DataFrame, text_col: str = "text", first_docs: int = 1000) -> tupl
     vocabulary = Vocabulary.of_counts(counts)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Buckets()
         for batch in batches:
-            words = [passages(buckets_of(text.as_py(), known)) for text in batch["text"]]
+            words = [passages(text) for text in _stored(batch["words"])]
             yield pa.RecordBatch.from_arrays([batch["order"], pa.array(words, pa.list_(pa.int32()))], names=["order", "words"])
 
     # the sample is chosen by hashes alone, so that only its own passages travel
-    keyed = texts.withColumn("order", F.xxhash64("text"))
+    keyed = split.withColumnRenamed("text_hash", "order")
     chosen = keyed.select("order").distinct().orderBy("order").limit(first_docs)
-    first = (keyed.join(F.broadcast(chosen), "order").select("order", "text").mapInArrow(sample, "order bigint, words array<int>")
+    first = (keyed.join(F.broadcast(chosen), "order").select("order", "words").mapInArrow(sample, "order bigint, words array<int>")
              .groupBy("order").agg(F.min("words").alias("words")).orderBy("order").toArrow())
     start, _, _ = train(new_weights(), (vocabulary.leaf[words.values.to_numpy()] for words in first["words"]), vocabulary, size=512)
 
@@ -316,13 +380,13 @@ def score(docs: DataFrame, model: tuple[list[np.ndarray], Vocabulary], id_col: s
 
     @F.arrow_udf("struct<n: bigint, total: double>")
     def of(texts: pa.Array) -> pa.Array:
-        known, sizes, totals = Buckets(), [], []
-        for k in range(0, len(texts), 64):
-            words = [buckets_of(text.as_py(), known) for text in texts[k:k + 64]]
+        sizes, totals = [], []
+        for words in batched(_stored(texts), 64):
             sizes += [w.size for w in words]
             totals += log_likelihoods(weights, words, vocabulary).tolist()
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(totals, pa.float64())], names=["n", "total"])
 
-    return docs.select(F.col(id_col), of(F.col(text_col)).alias("_score")).select(
+    split = with_words(docs.select(id_col, text_col), text_col) if text_col in docs.columns else docs
+    return split.select(F.col(id_col), of(F.col("words")).alias("_score")).select(
         id_col, F.col("_score.n").alias("n_words"), F.col("_score.total").alias("log_likelihood"),
         F.when(F.col("_score.n") > 0, F.col("_score.total") / F.col("_score.n")).alias("per_word"))

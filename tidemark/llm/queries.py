@@ -103,7 +103,8 @@ def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: str = SU
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on all of them."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    ensure_checkpoint_dir(spark)
+    docs = pseudo_likelihood.with_words(_table(spark, tables_dir, "documents").select("doc_id", "text")).checkpoint()
     return pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs))
 
 
