@@ -103,3 +103,17 @@ def test_order_history_does_not_depend_on_arrival_in_runs(spark, tmp_path):
     assert results[0] == results[1] == [(1, 1, 5.0, 1, False), (1, 2, 7.0, 1, False), (1, 3, 5.0, 2, True), (2, 1, 100.0, 1, True)]
     past = as_of(history, DAY + dt.timedelta(seconds=90)).collect()
     assert [(r.order_id, r.amount) for r in past] == [(1, 7.0)]
+
+
+def test_events_are_parsed_once_and_rejects_are_never_late(spark, tmp_path):
+    bronze, root, cp = str(tmp_path / "bronze"), str(tmp_path / "silver"), str(tmp_path / "cp")
+    late = event("late", event_time="2026-03-05T09:00:00Z")
+    rejected = event("bad", event_time="2026-03-05T09:00:00Z", amount=-1)
+    _bronze_batch(spark, bronze, 0, [event("a", event_time="2026-03-05T12:00:00Z"), rejected, rejected, "junk"])
+    clickstream.refine_events(spark, bronze, root, cp)
+    _bronze_batch(spark, bronze, 1, [late, rejected, "junk", event("a", event_time="2026-03-05T12:00:00Z")])
+    query = clickstream.refine_events(spark, bronze, root, cp)
+    # "junk" isn't JSON; it is made up for the test
+    assert sorted(str(r.event_id) for r in clickstream.read_quarantine(spark, root).collect()) == ["None", "None", "bad", "bad", "bad"]
+    assert [r.event_id for r in clickstream.read_silver(spark, root).collect()] == ["a"]
+    assert max(p.numInputRows for p in query.recentProgress) == 4  # each message is read by one branch only

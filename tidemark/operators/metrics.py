@@ -49,17 +49,16 @@ def product_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
-def user_metrics(silver: DataFrame, relative_sd: float = 0.03) -> DataFrame:
-    """Per user: events, estimated distinct sessions (HyperLogLog++) and spend over all types.
+def user_metrics(silver: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Per user: events, estimated distinct sessions (HyperLogLog) and spend over all types.
 
-    The estimate keeps a fixed-size sketch per user, so it also runs as a streaming
-    aggregate where exact distinct counts are not available. At a relative error of 0.03 the
-    sketch holds 2^11 registers (about 1.6 KB of state per user); small counts are counted
-    almost exactly by linear counting.
+    The estimate keeps a bounded sketch per user, so it also runs as a streaming aggregate where exact
+    distinct counts are not available. The sketch of a user with few sessions is a short list of them (under
+    100 bytes of state for up to 7); it grows to 2^12 registers, with a relative error of about 0.016.
     """
     return silver.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.approx_count_distinct("session_id", relative_sd).alias("total_sessions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", log_registers)).alias("total_sessions"),
         money_total("amount").alias("total_spend"),
     )
 
